@@ -69,10 +69,6 @@ class Profile:
         return tuple(name for name, _ in self.checks)
 
 
-def _c(name: str) -> Callable[[], Column]:
-    return lambda: F.col(name)
-
-
 def _empty(name: str) -> Column:
     return F.col(name) == F.lit("")
 
@@ -168,6 +164,19 @@ PROFILES: dict[str, Profile] = {
     ),
 }
 
+# Records of exactly seven fields after trimming, with typed amounts and flag:
+# the reading of the parsed-log table and of the flag consistency check.
+SEVEN_FIELDS = Profile(
+    "seven_fields",
+    trims_record=True,
+    checks=(_FIELD_COUNT,),
+    typed=(
+        ("used", lambda: ascii_integer(F.col("used_text"))),
+        ("returned", lambda: ascii_integer(F.col("returned_text"))),
+        ("is_returned", lambda: F.coalesce(F.lower(F.col("flag_text")) == F.lit("true"), F.lit(False))),
+    ),
+)
+
 # Counter group of a check when it is not DATA_QUALITY.
 COUNTER_GROUPS = {"INVALID_NUMBER": "STATS"}
 

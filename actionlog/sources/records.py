@@ -51,11 +51,24 @@ def log_records(log: DataFrame, line_sep: str = DEFAULT) -> DataFrame:
         return log.select("stored_name", "line_no", F.lit(1).alias("piece"), line.alias("record"))
     if line_sep != DEFAULT:
         raise ValueError(f"line_sep must be {DEFAULT!r} or {LF!r}, not {line_sep!r}")
-    return log.select(
-        "stored_name", "line_no", F.posexplode(_cr_pieces(line)).alias("pos", "record")
+    return _explode_pieces(log.select("stored_name", "line_no", line.alias("line")))
+
+
+def _explode_pieces(lines: DataFrame) -> DataFrame:
+    return lines.select(
+        "stored_name", "line_no", F.posexplode(_cr_pieces(F.col("line"))).alias("pos", "record")
     ).select("stored_name", "line_no", (F.col("pos") + 1).cast("int").alias("piece"), "record")
 
 
+def split_at_cr(lf_records: DataFrame) -> DataFrame:
+    """Re-read LF-ended records (for example a filter's kept lines) at CR.
+
+    Each record is split at every CR, a final CR only ending it, as the
+    default rule reads a line.  The byte-order mark was already dropped.
+    """
+    return _explode_pieces(lf_records.select("stored_name", "line_no", F.col("record").alias("line")))
+
+
 def read_log_text(spark: SparkSession, path: str, line_sep: str | None = None) -> DataFrame:
     """Records of text files (a file, folder or glob), blank records kept.
 
