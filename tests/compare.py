@@ -22,7 +22,7 @@ def duckdb_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
 
 def _norm(v):
     if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 9)
+        return None if math.isnan(v) else float(f"{v:.9g}")
     if hasattr(v, "isoformat") and not isinstance(v, str):
         return v.isoformat()
     return v
