@@ -93,8 +93,14 @@ def field(fields: Column, i: int) -> Column:
 
 
 def utf16_length(c: Column) -> Column:
-    """Length in UTF-16 code units: supplementary characters count twice."""
-    return F.length(c) + F.regexp_count(c, F.lit("[\\x{10000}-\\x{10FFFF}]"))
+    """Length in UTF-16 code units: supplementary characters count twice.
+
+    Pure ASCII text (the common case) skips the regular expression.
+    """
+    n = F.length(c)
+    return F.when(F.octet_length(c) == n, n).otherwise(
+        n + F.regexp_count(c, F.lit("[\\x{10000}-\\x{10FFFF}]"))
+    )
 
 
 def symbol_count(c: Column) -> Column:

@@ -30,7 +30,21 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 def read_action_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The landed log: one row per stored line (stored_name, line_no, line)."""
-    return read_table(spark, tables_dir, "action_log")
+    return spread(read_table(spark, tables_dir, "action_log"))
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin a scan that yields fewer partitions than the cluster has cores.
+
+    Parsing costs far more than reading, so a log stored in a few large
+    unsplittable files (one Parquet row group, a gzip file) would otherwise be
+    parsed by a few tasks.  A scan with enough partitions is left untouched:
+    on a large log this adds no shuffle.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
 
 
 def _cr_pieces(line: Column) -> Column:
