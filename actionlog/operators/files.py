@@ -61,9 +61,11 @@ def stored_file_copies(log: DataFrame) -> DataFrame:
 
     A file's content is its set of distinct (line_no, line).  Each file is
     reduced to a 128-bit fingerprint (two independent 64-bit hash sums over
-    its distinct lines) plus its line count; files are grouped on that.  The
-    grouping never pairs files, so a group of many copies costs one row per
-    file.  Columns: stored_name, first_stored_name, copies, lines.
+    its distinct lines) plus its line and character counts; files are
+    grouped on that, and each candidate is then verified line by line against
+    its group's first file.  Nothing pairs files within a group, so a group
+    of many copies costs one row per file.  Columns: stored_name,
+    first_stored_name, copies, lines.
     """
     lines = distinct_lines(log)
     per_file = lines.groupBy("stored_name").agg(
@@ -73,14 +75,29 @@ def stored_file_copies(log: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("lines"),
     )
     w = Window.partitionBy("_h1", "_h2", "_chars", "lines")
+    groups = per_file.select(
+        "stored_name",
+        "lines",
+        F.min("stored_name").over(w).alias("first_stored_name"),
+        F.count(F.lit(1)).over(w).alias("copies"),
+    ).where(F.col("copies") >= 2)
+    # Exact check: every line of a candidate must equal the line of the same
+    # number in its group's first file.  One join per candidate file against
+    # one representative, never all pairs of a group.
+    mine = lines.select("stored_name", "line_no", "line").join(
+        groups.select("stored_name", "first_stored_name"), "stored_name"
+    )
+    first = lines.select(
+        F.col("stored_name").alias("first_stored_name"), "line_no", F.col("line").alias("_first_line")
+    )
+    matched = (
+        mine.join(first, ["first_stored_name", "line_no"], "left")
+        .groupBy("stored_name")
+        .agg(F.count_if(F.col("line") == F.col("_first_line")).alias("_same"))
+    )
     return (
-        per_file.select(
-            "stored_name",
-            "lines",
-            F.min("stored_name").over(w).alias("first_stored_name"),
-            F.count(F.lit(1)).over(w).alias("copies"),
-        )
-        .where(F.col("copies") >= 2)
+        groups.join(matched, "stored_name")
+        .where(F.col("_same") == F.col("lines"))
         .select("stored_name", "first_stored_name", "copies", "lines")
     )
 
