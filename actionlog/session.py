@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -32,21 +32,31 @@ def local_session(app_name: str = "actionlog", cores: int | str = "*", partition
     )
 
 
-def shared_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder under the cluster's shared ``spark.checkpoint.dir``.
+def shared_root(spark: SparkSession) -> str:
+    """The folder for files that the driver and all executors share.
 
-    Stream checkpoints, landing tables and lineage cuts live there.  When the
-    setting is absent on a local session, a new temporary folder is made and
-    recorded as the setting; a cluster session without it is an error, since a
-    machine-local folder is not visible to every executor.
+    It is the cluster's ``spark.checkpoint.dir``, whatever file system that names.
+    A local session without it gets one new temporary folder for as long as it
+    runs; a cluster session without it is an error, since other machines would
+    not see a temporary folder.
     """
-    base = spark.conf.get(CHECKPOINT_KEY, None)
+    context = spark.sparkContext
+    base = spark.conf.get(CHECKPOINT_KEY, None) or context.getCheckpointDir()
     if not base:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not context.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_KEY} to a shared folder for this cluster")
         base = tempfile.mkdtemp(prefix="actionlog-")
-        spark.conf.set(CHECKPOINT_KEY, base)
-        spark.sparkContext.setCheckpointDir(base)
-    path = tempfile.mkdtemp(prefix=f"{name}-", dir=base) if base.startswith("/") else f"{base.rstrip('/')}/{name}-{os.urandom(6).hex()}"
-    return path
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(base)
+    return base.rstrip("/")
+
+
+def shared_dir(spark: SparkSession, name: str) -> str:
+    """A path under the shared folder that nothing uses yet; whoever writes there first creates it."""
+    return f"{shared_root(spark)}/{name}-{uuid.uuid4().hex}"
+
+
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """The rows, computed once and kept in the shared folder, so that a lost executor costs nothing before them."""
+    shared_root(rows.sparkSession)
+    return rows.checkpoint()
