@@ -72,34 +72,35 @@ def _gathered(lists: list) -> np.ndarray:
     return np.frombuffer(b"".join(lists or []), np.uint32).astype(np.int64)
 
 
-def _runs(texts: DataFrame, length: int, buckets: int, kind: type, around: int = 0) -> DataFrame:
+def _runs(texts: DataFrame, doc: str, text: str, length: int, buckets: int, kind: type, around: int = 0, anchors: str = "") -> DataFrame:
     """Packed hashes of runs of length words: all of them, or those with an anchor in their first around + 1 words."""
+    of_doc, of_text, of_anchors = (texts.columns.index(x) if x else -1 for x in (doc, text, anchors))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = [x.split()[0] for x in _PACKED.split(",")]
         for batch in batches:
-            for lo, hi in slices(batch.column(1), 8 << 20):
+            for lo, hi in slices(batch.column(of_text), 8 << 20):
                 part = batch.slice(lo, hi - lo)
-                parts = [split_words(part.column(1).slice(a, b - a)) for a, b in slices(part.column(1))]
+                parts = [split_words(part.column(of_text).slice(a, b - a)) for a, b in slices(part.column(of_text))]
                 first = np.concatenate([[0], np.cumsum(np.concatenate([np.diff(x.first) for x in parts]))])
                 word = np.concatenate([x.hashes for x in parts])
                 del parts
                 inside = full_runs(first, length, len(word))
                 if around:
                     hit = np.zeros(len(word) + around + 1, bool)
-                    for i, found in enumerate(part.column(2).to_pylist()):
+                    for i, found in enumerate(part.column(of_anchors).to_pylist()):
                         hit[first[i] + _gathered(found)] = True
                     total = np.concatenate([[0], np.cumsum(hit)])
                     inside &= total[around + 1 :][: len(inside)] > total[: len(inside)]
                 at = np.flatnonzero(inside)
-                docs = part.column(0).to_numpy(zero_copy_only=False).astype(np.int64)
+                docs = part.column(of_doc).to_numpy(zero_copy_only=False).astype(np.int64)
                 for row in pack(ngrams(word, length)[at], at, docs, first[:-1], buckets, kind):
                     yield pa.RecordBatch.from_arrays([pa.array(row[:1], pa.int32())] + [pa.array([x], pa.binary()) for x in row[1:]], names=names)
 
     return texts.mapInArrow(run, _PACKED)
 
 
-def repeated_passages(documents: DataFrame, name: str, doc_id: str = "doc_id", text: str = "text", length: int = 20, task_words: int = 8_000_000) -> DataFrame:
+def repeated_passages(documents: DataFrame, name: str, doc_id: str = "doc_id", text: str = "text", length: int = 20, task_words: int = 5_000_000) -> DataFrame:
     """Adds what an earlier passage repeats, as a struct column called name.
 
     Words are parted by ASCII white space and compared as they are. A window of
@@ -111,10 +112,9 @@ def repeated_passages(documents: DataFrame, name: str, doc_id: str = "doc_id", t
     neither repeats the other.
     """
     block = length // 2
-    unique = fresh_name(documents, "doc")
-    documents = documents.withColumn(unique, F.coalesce(F.col(doc_id).cast("bigint"), F.lit(_LAST)))
-    texts = documents.select(F.col(unique).alias("doc"), F.col(text).alias("text"))
-    size = texts.agg(F.sum(F.length("text"))).first()[0] or 0
+    doc = fresh_name(documents, "doc")
+    documents = documents.withColumn(doc, F.coalesce(F.col(doc_id).cast("bigint"), F.lit(_LAST)))
+    size = documents.agg(F.sum(F.length(text))).first()[0] or 0
     buckets = max(12, -(-size // (6 * task_words)))
 
     def anchors(table: pa.Table) -> pa.Table:
@@ -135,17 +135,18 @@ def repeated_passages(documents: DataFrame, name: str, doc_id: str = "doc_id", t
         again = (doc != np.repeat(doc[begin], size)) | (position != np.repeat(position[begin], size))
         return places(doc[again], position[again])
 
-    def by_document(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("doc").agg(F.collect_list("places").alias("places")).hint("shuffle_hash")
+    other, marks = fresh_name(documents, "other"), fresh_name(documents, "places")
 
-    found = _runs(texts, block, buckets, np.uint32).groupBy("bucket").applyInArrow(anchors, "doc bigint, places binary")
-    near = texts.join(by_document(found), "doc")
-    repeats = _runs(near, length, buckets, np.uint64, length - block).groupBy("bucket").applyInArrow(later, "doc bigint, places binary")
-    marked = by_document(repeats)
-    places_, doc = fresh_name(documents, "places"), fresh_name(documents, "other")
-    joined = documents.join(marked.select(F.col("doc").alias(doc), F.col("places").alias(places_)), F.col(unique) == F.col(doc), "left").drop(unique, doc)
+    def beside(rows: DataFrame, how: str) -> DataFrame:
+        """The documents with their places. Both joins deal out the same columns, so Spark moves the texts once."""
+        gathered = rows.groupBy(F.col("doc").alias(other)).agg(F.collect_list("places").alias(marks))
+        return documents.join(gathered.hint("shuffle_hash"), F.col(doc) == F.col(other), how)
 
-    return cut_out(joined, text, places_, name, length).drop(places_)
+    texts = documents.select(F.col(doc).alias("doc"), F.col(text).alias("text"))
+    found = _runs(texts, "doc", "text", block, buckets, np.uint32).groupBy("bucket").applyInArrow(anchors, "doc bigint, places binary")
+    near = _runs(beside(found, "inner"), doc, text, length, buckets, np.uint64, length - block, marks)
+    repeats = near.groupBy("bucket").applyInArrow(later, "doc bigint, places binary")
+    return cut_out(beside(repeats, "left"), text, marks, name, length).drop(doc, other, marks)
 
 
 def cut_out(documents: DataFrame, text: str, starts: str, name: str, length: int) -> DataFrame:
