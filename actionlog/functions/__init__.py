@@ -1,7 +1,7 @@
 """Column expressions shared by the operators (all JVM-side, no Python UDFs)."""
 
 from actionlog.functions.text import (
-    ascii_integer,
+    integer,
     field,
     field_count,
     hour_text,
@@ -10,12 +10,11 @@ from actionlog.functions.text import (
     java_trim,
     strip_bom,
     symbol_count,
-    unicode_integer,
     utf16_length,
 )
 
 __all__ = [
-    "ascii_integer",
+    "integer",
     "field",
     "field_count",
     "hour_text",
@@ -24,6 +23,5 @@ __all__ = [
     "java_trim",
     "strip_bom",
     "symbol_count",
-    "unicode_integer",
     "utf16_length",
 ]

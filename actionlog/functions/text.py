@@ -8,7 +8,7 @@ ways, so each rule is spelled out here once:
   only drops spaces);
 * splitting at commas drops trailing empty fields (Spark keeps them);
 * lengths are counted in UTF-16 code units (Spark counts code points);
-* an integer is an optional sign and decimal digits within the target range,
+* an integer is an optional sign and Unicode decimal digits within the target range,
   nothing else (Spark's cast also accepts padding and some control bytes).
 
 All functions return ``Column`` objects and stay inside whole-stage codegen.
@@ -51,7 +51,7 @@ _WIDE_DIGITS, _ASCII_DIGITS = _non_ascii_decimal_digits()
 def strip_bom(line: Column, line_no: Column) -> Column:
     """Drop a leading U+FEFF from the first line of a file only."""
     return F.when(
-        (line_no == F.lit(1)) & line.startswith("\ufeff"), F.substring(line, 2, 1 << 30)
+        (line_no == F.lit(1)) & line.startswith("\ufeff"), F.substr(line, F.lit(2))
     ).otherwise(line)
 
 
@@ -108,27 +108,16 @@ def symbol_count(c: Column) -> Column:
     return F.length(F.regexp_replace(c, "[^0-9l-q]", ""))
 
 
-def _integer(c: Column, type_name: str, unicode_digits: bool) -> Column:
-    if unicode_digits:
-        return F.when(
-            c.rlike("^[+-]?\\p{Nd}+\\z"),
-            F.translate(c, _WIDE_DIGITS, _ASCII_DIGITS).try_cast(type_name),
-        )
-    return F.when(c.rlike("^[+-]?[0-9]+\\z"), c.try_cast(type_name))
+def integer(c: Column, bits: int = 64) -> Column:
+    """Optional sign and decimal digits within ``bits`` (32 or 64), else NULL.
 
-
-def ascii_integer(c: Column, bits: int = 64) -> Column:
-    """Optional sign and ASCII digits within ``bits`` (32 or 64), else NULL."""
-    return _integer(c, "bigint" if bits == 64 else "int", unicode_digits=False)
-
-
-def unicode_integer(c: Column, bits: int = 64) -> Column:
-    """Optional sign and any Unicode decimal digits within ``bits``, else NULL.
-
-    Full-width and other non-ASCII decimal digits read as their value, the
-    way the JVM's integer parsers read them.
+    Full-width and other Unicode decimal digits read as their value, the way
+    the JVM's integer parsers read them; only texts that hold some are translated.
     """
-    return _integer(c, "bigint" if bits == 64 else "int", unicode_digits=True)
+    kind = "bigint" if bits == 64 else "int"
+    return F.when(c.rlike("^[+-]?[0-9]+\\z"), c.try_cast(kind)).when(
+        c.rlike("^[+-]?\\p{Nd}+\\z"), F.translate(c, _WIDE_DIGITS, _ASCII_DIGITS).try_cast(kind)
+    )
 
 
 def hour_text(time: Column) -> Column:
@@ -138,5 +127,5 @@ def hour_text(time: Column) -> Column:
 
 def is_valid_hour(hour: Column) -> Column:
     """Two characters that read as an integer 0-23; a sign is allowed (+5, -0)."""
-    value = ascii_integer(hour, 32)
+    value = integer(hour, 32)
     return F.coalesce((utf16_length(hour) == 2) & value.between(0, 23), F.lit(False))

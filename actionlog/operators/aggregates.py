@@ -111,7 +111,7 @@ def symbol_pair_counts(records: DataFrame) -> DataFrame:
 
     A record adds at most once to a pair.  Codes are counted first, then each
     distinct code is expanded to its (at most three) pairs, so the explode
-    runs over at most 43,680 codes per task instead of every record.
+    runs over at most 65,536 codes per task instead of every record.
     Columns: first_symbol, second_symbol, n.
     """
     codes = action_code_counts(records)

@@ -143,7 +143,7 @@ def out_of_order_records(records: DataFrame, chunk_lines: int = CHUNK_LINES) ->
         "piece",
         F.concat_ws(" ", "event_date", "event_time").alias("stamp"),
         F.floor(F.col("line_no") / F.lit(chunk_lines)).alias("chunk"),
-    )
+    ).where("stored_name is not null and chunk is not null")  # so that both branches below read one scan
     order = Window.partitionBy("stored_name", "chunk").orderBy("line_no", "piece")
     prev_key = F.lag(F.struct("line_no", "piece")).over(order)
     unique = kept.select("*", prev_key.alias("_prev")).where(
@@ -202,7 +202,7 @@ def file_reconciliation(log: DataFrame, uploads: DataFrame) -> DataFrame:
     return per_file.join(up, "stored_name", "left").select(
         "stored_name",
         upload_epoch(F.col("stored_name")).alias("batch_epoch"),
-        F.substring(F.col("stored_name"), F.instr(F.col("stored_name"), "_") + 1, 1 << 30).alias("source_name"),
+        F.substr(F.col("stored_name"), F.instr(F.col("stored_name"), "_") + 1).alias("source_name"),
         "lines",
         F.col("repeated_rows").cast("bigint").alias("repeated_rows"),
         F.col("file_bytes").cast("bigint").alias("file_bytes"),
@@ -241,15 +241,9 @@ def upload_outcomes_daily(uploads: DataFrame) -> DataFrame:
     Columns: upload_date, client_host, attempts, stored, failed, empty,
     other, bytes.
     """
-    once = uploads.groupBy("upload_id").agg(
-        F.first("uploaded_at").alias("uploaded_at"),
-        F.first("client_host").alias("client_host"),
-        F.first("status").alias("status"),
-        F.first("content_length").alias("content_length"),
-    )
     status = F.col("status")
     return (
-        once.select("*", utc_date(F.unix_seconds("uploaded_at")).alias("upload_date"))
+        uploads.select("*", utc_date(F.unix_seconds("uploaded_at")).alias("upload_date"))
         .groupBy("upload_date", "client_host")
         .agg(
             F.count(F.lit(1)).alias("attempts"),

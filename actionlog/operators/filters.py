@@ -74,7 +74,7 @@ def watched_sequence_daily_counts(records: DataFrame, watch: DataFrame) -> DataF
     """Valid dated records per watch entry and date whose code holds the sequence.
 
     Records are first counted per (date, code), so the substring expansion and
-    the join run over at most dates x 43,680 rows, not over records.
+    the join run over at most dates x 65,536 rows, not over records.
     Columns: seq_id, sequence, event_date, n.
     """
     valid = validate(records, "code_dated", keep=("event_date", "action_code")).where(

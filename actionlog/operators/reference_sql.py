@@ -26,13 +26,9 @@ def _u16(x: str) -> str:
 
 
 def _int(x: str, t: str = "BIGINT") -> str:
-    return f"(CASE WHEN regexp_full_match({x}, '[+-]?[0-9]+') THEN TRY_CAST({x} AS {t}) END)"
-
-
-def _uint(x: str) -> str:
     return (
         f"(CASE WHEN regexp_full_match({x}, '[+-]?\\p{{Nd}}+') "
-        f"THEN TRY_CAST(translate({x}, {_q(_WIDE_DIGITS)}, {_q(_ASCII_DIGITS)}) AS BIGINT) END)"
+        f"THEN TRY_CAST(translate({x}, {_q(_WIDE_DIGITS)}, {_q(_ASCII_DIGITS)}) AS {t}) END)"
     )
 
 
@@ -107,7 +103,7 @@ _PROFILE_SQL = {
     ),
     "daily": (
         False,
-        f"{_uint('used_text')} AS used, CASE WHEN lower(flag_text) = 'true' THEN {_uint('returned_text')} "
+        f"{_int('used_text')} AS used, CASE WHEN lower(flag_text) = 'true' THEN {_int('returned_text')} "
         "ELSE CAST(0 AS BIGINT) END AS returned",
         "CASE WHEN n_fields <> 7 THEN 'INVALID_FIELD_COUNT' "
         "WHEN used IS NULL OR returned IS NULL THEN 'INVALID_NUMBER' END",
@@ -266,7 +262,8 @@ LOG_RECORDS = f"WITH {_records(False)} SELECT stored_name, line_no, piece, recor
 PARSE_LOG = f"WITH {_records(False)}, {_fields(True)} " + (
     "SELECT stored_name, line_no, piece, record AS line, "
     "CAST(CASE WHEN text = '' THEN 0 ELSE n_fields END AS INTEGER) AS n_fields, "
-    f"user_id, event_date, event_time, action_code, {_int('used_text')} AS used, "
+    "CASE WHEN text <> '' AND n_fields > 0 THEN user_id END AS user_id, "
+    f"event_date, event_time, action_code, {_int('used_text')} AS used, "
     "CASE WHEN flag_text IS NULL THEN NULL ELSE lower(flag_text) = 'true' END AS is_returned, "
     f"{_int('returned_text')} AS returned FROM flds"
 )

@@ -37,7 +37,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from actionlog.functions.text import (
-    ascii_integer,
+    integer,
     field,
     field_count,
     hour_text,
@@ -45,7 +45,6 @@ from actionlog.functions.text import (
     java_split,
     java_trim,
     symbol_count,
-    unicode_integer,
     utf16_length,
 )
 
@@ -123,8 +122,8 @@ PROFILES: dict[str, Profile] = {
         ),
         typed=(
             ("event_hour", lambda: hour_text(F.col("event_time"))),
-            ("used", lambda: ascii_integer(F.col("used_text"))),
-            ("returned", lambda: ascii_integer(F.col("returned_text"))),
+            ("used", lambda: integer(F.col("used_text"))),
+            ("returned", lambda: integer(F.col("returned_text"))),
         ),
     ),
     "daily": Profile(
@@ -139,12 +138,12 @@ PROFILES: dict[str, Profile] = {
         ),
         typed=(
             ("is_returned", lambda: F.lower(F.col("flag_text")) == F.lit("true")),
-            ("used", lambda: unicode_integer(F.col("used_text"))),
+            ("used", lambda: integer(F.col("used_text"))),
             (
                 "returned",
                 lambda: F.when(
                     F.lower(F.col("flag_text")) == F.lit("true"),
-                    unicode_integer(F.col("returned_text")),
+                    integer(F.col("returned_text")),
                 ).otherwise(F.lit(0).cast("bigint")),
             ),
         ),
@@ -158,8 +157,8 @@ PROFILES: dict[str, Profile] = {
             ("INVALID_RESOURCE_RATIO", lambda: F.col("used") < F.col("returned")),
         ),
         typed=(
-            ("used", lambda: ascii_integer(F.col("used_text"), 32)),
-            ("returned", lambda: ascii_integer(F.col("returned_text"), 32)),
+            ("used", lambda: integer(F.col("used_text"), 32)),
+            ("returned", lambda: integer(F.col("returned_text"), 32)),
         ),
     ),
 }
@@ -171,8 +170,8 @@ SEVEN_FIELDS = Profile(
     trims_record=True,
     checks=(_FIELD_COUNT,),
     typed=(
-        ("used", lambda: ascii_integer(F.col("used_text"))),
-        ("returned", lambda: ascii_integer(F.col("returned_text"))),
+        ("used", lambda: integer(F.col("used_text"))),
+        ("returned", lambda: integer(F.col("returned_text"))),
         ("is_returned", lambda: F.coalesce(F.lower(F.col("flag_text")) == F.lit("true"), F.lit(False))),
     ),
 )

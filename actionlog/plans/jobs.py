@@ -25,6 +25,11 @@ def _records(spark: SparkSession, tables: str) -> DataFrame:
     return log_records(read_action_log(spark, tables))
 
 
+def _written(rows: DataFrame, name: str, partition_by: str | None = None) -> DataFrame:
+    """Writes a result as a table in a new shared folder and returns what was written."""
+    return sinks.write_table(rows, shared_dir(rows.sparkSession, name), partition_by)
+
+
 def _lf_records(spark: SparkSession, tables: str) -> DataFrame:
     return log_records(read_action_log(spark, tables), LF)
 
@@ -126,28 +131,28 @@ def cleaning_counters(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def quarantine_code(spark: SparkSession, tables: str) -> DataFrame:
-    return quality.quarantine(_records(spark, tables), "code")
+    return _written(quality.quarantine(_records(spark, tables), "code"), "quarantine-code")
 
 
 def quarantine_code_dated(spark: SparkSession, tables: str) -> DataFrame:
-    return quality.quarantine(_records(spark, tables), "code_dated")
+    return _written(quality.quarantine(_records(spark, tables), "code_dated"), "quarantine-code_dated")
 
 
 def quarantine_visitor(spark: SparkSession, tables: str) -> DataFrame:
-    return quality.quarantine(_records(spark, tables), "visitor")
+    return _written(quality.quarantine(_records(spark, tables), "visitor"), "quarantine-visitor")
 
 
 def quarantine_hourly(spark: SparkSession, tables: str) -> DataFrame:
-    return quality.quarantine(_records(spark, tables), "hourly")
+    return _written(quality.quarantine(_records(spark, tables), "hourly"), "quarantine-hourly")
 
 
 def quarantine_daily(spark: SparkSession, tables: str) -> DataFrame:
-    return quality.quarantine(_records(spark, tables), "daily")
+    return _written(quality.quarantine(_records(spark, tables), "daily"), "quarantine-daily")
 
 
 def quarantine_clean(spark: SparkSession, tables: str) -> DataFrame:
     q = quality.quarantine(_lf_records(spark, tables), "clean")
-    return q.select("stored_name", "line_no", "line", "reject_reason")
+    return _written(q.select("stored_name", "line_no", "line", "reject_reason"), "quarantine-clean")
 
 
 def file_quality_report(spark: SparkSession, tables: str) -> DataFrame:
@@ -189,7 +194,9 @@ def watched_sequence_daily_counts(spark: SparkSession, tables: str) -> DataFrame
 
 
 def watchlist_sequence_filter(spark: SparkSession, tables: str) -> DataFrame:
-    return filters.watchlist_sequence_filter(_lf_records(spark, tables), read_table(spark, tables, "watch_sequences"))
+    """Raw lines that hold each watched sequence, written with a folder for each watch entry."""
+    kept = filters.watchlist_sequence_filter(_lf_records(spark, tables), read_table(spark, tables, "watch_sequences"))
+    return _written(kept, "watched-lines", "seq_id").select("seq_id", "line")
 
 
 def hourly_unique_visitors(spark: SparkSession, tables: str) -> DataFrame:
@@ -259,9 +266,10 @@ def approx_daily_used_quantiles(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def hourly_report_export(spark: SparkSession, tables: str) -> DataFrame:
-    """The hourly totals as the TAB-separated lines the export writes."""
-    totals = agg.hourly_resource_totals(_records(spark, tables))
-    return sinks.report_lines(totals, ["event_date", "event_hour"], num_files=6)
+    """Writes the hourly totals as TAB-separated lines to at most 6 files and returns the lines written."""
+    path = shared_dir(spark, "hourly-report")
+    sinks.write_report(agg.hourly_resource_totals(_records(spark, tables)), path, ["event_date", "event_hour"], num_files=6)
+    return spark.read.option("lineSep", "\n").text(path).withColumnRenamed("value", "text")
 
 
 # Files, uploads and hosts ------------------------------------------------------
@@ -297,7 +305,7 @@ def log_ingest(spark: SparkSession, tables: str) -> DataFrame:
     log = read_action_log(spark, tables)
     path = shared_dir(spark, "landing")
     landing.land_batch(log, path)
-    landed = spark.read.parquet(path).select("stored_name", "line_no", "line")
+    landed = landing.read_landing(spark, path).select("stored_name", "line_no", "line")
     per_file = log.groupBy("stored_name").agg(F.count(F.lit(1)).alias("_rows"))
     rec = files.file_reconciliation(landed, read_table(spark, tables, "uploads"))
     return rec.join(per_file, "stored_name").select(
@@ -313,10 +321,9 @@ def log_ingest(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def landing_merge(spark: SparkSession, tables: str) -> DataFrame:
-    """Upsert the whole log into a landing table twice; the second is a no-op."""
+    """Upsert the whole log into a landing table and return the table."""
     log = read_action_log(spark, tables)
     path = shared_dir(spark, "landing-merge")
-    landing.merge_into_landing(spark, log, path)
     table = landing.merge_into_landing(spark, log, path)
     return table.select("stored_name", "line_no", "line")
 
@@ -328,14 +335,10 @@ def log_table_publish(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def visitor_profile_upsert(spark: SparkSession, tables: str) -> DataFrame:
-    """Merge all stored files into a profile store, then merge them again.
-
-    The second merge finds every file merged already and changes nothing.
-    """
+    """Merge all stored files into a profile table and return the table."""
     log = read_action_log(spark, tables)
     store = shared_dir(spark, "profiles")
     profiles.merge_visitor_batch(spark, log, store)
-    profiles.merge_visitor_batch(spark, log, store)
     return profiles.visitor_profiles(spark, store)
 
 
@@ -353,13 +356,13 @@ def _source(tables: str) -> str:
 def stream_hourly_resource_totals(spark: SparkSession, tables: str) -> DataFrame:
     out, ckpt = _stream_dirs(spark, "stream-hourly")
     streams.hourly_totals_stream(spark, _source(tables), out, ckpt).awaitTermination()
-    return streams.latest_values(spark, out, ["event_date", "event_hour"])
+    return streams.latest_values(spark, out, ["event_date", "event_hour"], streams.HOURLY_SCHEMA)
 
 
 def stream_daily_unique_visitors(spark: SparkSession, tables: str) -> DataFrame:
     out, ckpt = _stream_dirs(spark, "stream-visitors")
     streams.daily_visitors_stream(spark, _source(tables), out, ckpt).awaitTermination()
-    return streams.latest_values(spark, out, ["event_date"])
+    return streams.latest_values(spark, out, ["event_date"], streams.VISITOR_SCHEMA)
 
 
 def stream_hourly_quality_counters(spark: SparkSession, tables: str) -> DataFrame:
@@ -377,10 +380,10 @@ def stream_sequence_filter(spark: SparkSession, tables: str) -> DataFrame:
 def stream_log_ingest(spark: SparkSession, tables: str) -> DataFrame:
     out, ckpt = _stream_dirs(spark, "stream-ingest")
     streams.log_ingest_stream(spark, _source(tables), out, ckpt).awaitTermination()
-    return spark.read.parquet(out).select("stored_name", "line_no", "line")
+    return landing.read_landing(spark, out).select("stored_name", "line_no", "line")
 
 
 def stream_event_time_usage(spark: SparkSession, tables: str) -> DataFrame:
     out, ckpt = _stream_dirs(spark, "stream-windows")
     streams.event_time_usage_stream(spark, _source(tables), out, ckpt).awaitTermination()
-    return spark.read.parquet(out)
+    return spark.read.schema(streams.USAGE_SCHEMA).parquet(out)

@@ -1,14 +1,11 @@
 """A per-user profile table maintained by merging batches of stored files.
 
-The store keeps an append-only table of per-file contributions, one row per
-(stored_name, user_id, event_date).  Merging a batch appends the
-contributions of its files that are not in the store yet, so the store also
-remembers which files were merged: merging a batch twice, or batches in any
-order, gives the same profiles.  Each append is one Spark job whose output
-becomes visible on commit, so a failed merge leaves no partial batch.
-
-The profile of a user is an aggregate of that user's contributions:
-first and last timestamp, record count, active days and total used.
+The table has one row per user.  A merge reads the current version, adds the
+records of files that are not merged yet, and writes the next version beside it
+with the list of merged files.  A version counts once its number is appended to
+``versions``, so a merge that fails halfway changes nothing, a batch merged twice
+changes nothing, and the order of batches does not matter.  Older versions stay
+where they are until whoever owns the folder removes them.
 """
 
 from __future__ import annotations
@@ -23,39 +20,56 @@ from actionlog.sources.landing import read_landing
 from actionlog.sources.records import log_records
 
 CLOCK = "^[0-9]{2}:[0-9]{2}:[0-9]{2}\\z"
+PROFILE = "user_id string, first_seen timestamp_ntz, last_seen timestamp_ntz, records bigint, days array<string>, total_used bigint"
 
 
-def _contributions(log_batch: DataFrame) -> DataFrame:
+def _stamp(date, time):
+    """Date and clock texts as a timestamp without zone; NULL unless both are real."""
+    text = F.concat_ws(" ", date, time)
+    parts = [F.substring(text, start, n).cast("int") for start, n in ((1, 4), (6, 2), (9, 2), (12, 2), (15, 2), (18, 2))]
+    real = calendar_date(date).isNotNull() & time.rlike(CLOCK) & parts[3].between(0, 23) & parts[4].between(0, 59) & parts[5].between(0, 59)
+    return F.when(real, F.try_make_timestamp_ntz(*parts))
+
+
+def _batch_profiles(log_batch: DataFrame) -> DataFrame:
     lines = distinct_lines(log_batch).select("stored_name", "line_no", "line")
-    v = hourly_accepted(log_records(lines), ("stored_name", "user_id", "event_date", "event_time", "used"))
-    v = v.where(
-        (F.col("user_id") != "")
-        & calendar_date(F.col("event_date")).isNotNull()
-        & F.col("event_time").rlike(CLOCK)
-    )
-    return v.groupBy("stored_name", "user_id", "event_date").agg(
+    v = hourly_accepted(log_records(lines), ("user_id", "event_date", "event_time", "used"))
+    v = v.select("user_id", "event_date", _stamp(F.col("event_date"), F.col("event_time")).alias("seen"), "used")
+    return v.where("user_id <> '' and seen is not null").groupBy("user_id").agg(
+        F.min("seen").alias("first_seen"),
+        F.max("seen").alias("last_seen"),
         F.count(F.lit(1)).alias("records"),
-        F.sum("used").alias("total_used"),
-        F.min("event_time").alias("first_time"),
-        F.max("event_time").alias("last_time"),
+        F.collect_set("event_date").alias("days"),
+        F.sum("used").cast("bigint").alias("total_used"),
     )
 
 
+def _current(spark: SparkSession, store: str) -> int:
+    versions = read_landing(spark, f"{store}/versions", "version int")
+    return (versions.agg(F.max("version")).first()[0] or 0) if versions is not None else 0
+
+
+def _table(spark: SparkSession, store: str, version: int, name: str, schema: str) -> DataFrame:
+    return spark.read.schema(schema).parquet(f"{store}/{name}-{version}") if version else spark.createDataFrame([], schema)
+
+
 def merge_visitor_batch(spark: SparkSession, log_batch: DataFrame, store: str) -> None:
-    """Merge the stored files of ``log_batch`` (action_log rows) into ``store``."""
-    path = f"{store.rstrip('/')}/contributions"
-    batch = log_batch
-    existing = read_landing(spark, path)
-    if existing is not None:
-        merged_files = existing.select("stored_name").distinct()
-        batch = batch.join(merged_files, "stored_name", "left_anti")
-    _contributions(batch).write.mode("append").parquet(path)
-
-
-def _stamp(text):
-    """``YYYY-MM-DD HH:MM:SS`` text as a timestamp without zone; NULL if invalid."""
-    parts = [F.substring(text, start, n).cast("int") for start, n in ((1, 4), (6, 2), (9, 2), (12, 2), (15, 2), (18, 2))]
-    return F.try_make_timestamp_ntz(*parts)
+    """Merge the stored files of ``log_batch`` (action_log rows) into ``store``; one merge at a time."""
+    store = store.rstrip("/")
+    version = _current(spark, store)
+    merged = _table(spark, store, version, "files", "stored_name string")
+    new = log_batch.join(merged, "stored_name", "left_anti")
+    profiles = _table(spark, store, version, "profiles", PROFILE).unionByName(_batch_profiles(new))
+    profiles = profiles.groupBy("user_id").agg(
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
+        F.sum("records").alias("records"),
+        F.array_distinct(F.flatten(F.collect_list("days"))).alias("days"),
+        F.sum("total_used").alias("total_used"),
+    )
+    profiles.write.mode("overwrite").parquet(f"{store}/profiles-{version + 1}")
+    merged.union(new.select("stored_name").distinct()).write.mode("overwrite").parquet(f"{store}/files-{version + 1}")
+    spark.range(1).select(F.lit(version + 1).alias("version")).write.mode("append").parquet(f"{store}/versions")
 
 
 def visitor_profiles(spark: SparkSession, store: str) -> DataFrame:
@@ -64,19 +78,6 @@ def visitor_profiles(spark: SparkSession, store: str) -> DataFrame:
     Columns: user_id, first_seen, last_seen (timestamp without zone),
     records, active_days, total_used.
     """
-    c = spark.read.parquet(f"{store.rstrip('/')}/contributions")
-    agg = c.groupBy("user_id").agg(
-        F.min(F.concat_ws(" ", "event_date", "first_time")).alias("_first"),
-        F.max(F.concat_ws(" ", "event_date", "last_time")).alias("_last"),
-        F.sum("records").cast("bigint").alias("records"),
-        F.count_distinct("event_date").alias("active_days"),
-        F.sum("total_used").cast("bigint").alias("total_used"),
-    )
-    return agg.select(
-        "user_id",
-        _stamp(F.col("_first")).alias("first_seen"),
-        _stamp(F.col("_last")).alias("last_seen"),
-        "records",
-        "active_days",
-        "total_used",
-    )
+    store = store.rstrip("/")
+    rows = _table(spark, store, _current(spark, store), "profiles", PROFILE)
+    return rows.select("user_id", "first_seen", "last_seen", "records", F.size("days").cast("bigint").alias("active_days"), "total_used")

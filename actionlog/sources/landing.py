@@ -19,8 +19,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from actionlog.operators.files import distinct_lines, upload_epoch
+from actionlog.session import checkpointed
 
 KEY = ["stored_name", "line_no"]
+SCHEMA = "stored_name string, line_no bigint, line string, batch_epoch bigint"
 
 
 def landing_rows(log: DataFrame) -> DataFrame:
@@ -29,28 +31,43 @@ def landing_rows(log: DataFrame) -> DataFrame:
     return lines.select(*KEY, "line", upload_epoch(F.col("stored_name")).alias("batch_epoch"))
 
 
-def read_landing(spark: SparkSession, path: str) -> DataFrame | None:
-    """The landing table at ``path``, or None when nothing was landed yet."""
+def read_landing(spark: SparkSession, path: str, schema: str = SCHEMA) -> DataFrame | None:
+    """The landing table at ``path``, or None when nothing was written there yet."""
     try:
-        return spark.read.parquet(path)
+        return spark.read.schema(schema).parquet(path)
     except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+        if "PATH_NOT_FOUND" in str(err):
             return None
         raise
 
 
-def _overwrite_partitions(df: DataFrame, path: str) -> None:
+def _write(df: DataFrame, path: str, mode: str) -> None:
+    """Write rows so that an epoch gets as many files as its size calls for, and no more."""
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", F.col("batch_epoch"))
+        .write.mode(mode)
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("batch_epoch")
         .parquet(path)
     )
 
 
+def _of_epochs(existing: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Landed rows of the incoming epochs; names without an epoch form a partition of their own.
+
+    The smallest and largest epoch become literals, so only those partitions are listed and read.
+    """
+    epochs = incoming.select(F.col("batch_epoch").alias("_epoch")).distinct()
+    low, high, nameless = epochs.agg(F.min("_epoch"), F.max("_epoch"), F.max(F.col("_epoch").isNull())).first()
+    wanted = F.lit(False) if low is None else F.col("batch_epoch").between(low, high)
+    if nameless:
+        wanted = wanted | F.col("batch_epoch").isNull()
+    return existing.where(wanted).join(epochs, F.col("batch_epoch").eqNullSafe(F.col("_epoch")), "left_semi")
+
+
 def land_batch(log: DataFrame, path: str) -> None:
     """Land a batch of stored files, replacing their partitions if present."""
-    _overwrite_partitions(landing_rows(log), path)
+    _write(landing_rows(log), path, "overwrite")
 
 
 def merge_into_landing(spark: SparkSession, log: DataFrame, path: str) -> DataFrame:
@@ -62,17 +79,13 @@ def merge_into_landing(spark: SparkSession, log: DataFrame, path: str) -> DataFr
     Running the same merge twice leaves the table unchanged.  Returns the
     table after the merge.
     """
-    incoming = landing_rows(log)
+    merged = landing_rows(log)
     existing = read_landing(spark, path)
-    if existing is None:
-        merged = incoming
-    else:
-        epochs = incoming.select("batch_epoch").distinct()
-        touched = existing.join(epochs, "batch_epoch", "left_semi")
-        kept = touched.join(incoming.select(*KEY), KEY, "left_anti")
-        merged = kept.select(*KEY, "line", "batch_epoch").unionByName(incoming).checkpoint(eager=True)
-    _overwrite_partitions(merged, path)
-    return spark.read.parquet(path)
+    if existing is not None:
+        kept = _of_epochs(existing, merged).join(merged.select(*KEY), KEY, "left_anti")
+        merged = checkpointed(kept.select(*KEY, "line", "batch_epoch").unionByName(merged))
+    _write(merged, path, "overwrite")
+    return read_landing(spark, path)
 
 
 def append_new_lines(spark: SparkSession, rows: DataFrame, path: str) -> None:
@@ -83,7 +96,5 @@ def append_new_lines(spark: SparkSession, rows: DataFrame, path: str) -> None:
     incoming = landing_rows(rows)
     existing = read_landing(spark, path)
     if existing is not None:
-        epochs = incoming.select("batch_epoch").distinct()
-        landed = existing.join(epochs, "batch_epoch", "left_semi").select(*KEY)
-        incoming = incoming.join(landed, KEY, "left_anti")
-    incoming.write.mode("append").partitionBy("batch_epoch").parquet(path)
+        incoming = incoming.join(_of_epochs(existing, incoming).select(*KEY), KEY, "left_anti")
+    _write(incoming, path, "append")

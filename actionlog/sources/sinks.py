@@ -36,25 +36,25 @@ def write_log_lines(df: DataFrame, path: str) -> None:
     df.select("line").write.mode("errorifexists").text(path)
 
 
-def write_table(df: DataFrame, path: str) -> None:
-    """Write a quarantine or other result table as Parquet; fails when present."""
-    df.write.mode("errorifexists").parquet(path)
+def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+    """Write a quarantine or other result table as Parquet and return it as written; fails when present."""
+    writer = df.write.mode("errorifexists")
+    (writer.partitionBy(partition_by) if partition_by else writer).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def publish_log_table(
-    spark: SparkSession, rows: DataFrame, name: str, path: str, files_per_date: int = 16
+    spark: SparkSession, rows: DataFrame, name: str, path: str
 ) -> DataFrame:
     """Publish parsed log rows as catalog table ``name`` at ``path``.
 
     Partitioned by ``event_date`` so date filters prune files.  Rows are
-    spread over ``files_per_date`` writers per date (a hash of the whole row
-    salts the date), so no single task writes a whole date.  Returns the
-    table as read back through the catalog, with an empty date restored from
-    the NULL the partition path stores for it.
+    rebalanced by date, so that a date gets as many writers as its size calls
+    for.  Returns the table as read back through the catalog, with an empty
+    date restored from the NULL the partition path stores for it.
     """
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in rows.columns]), F.lit(files_per_date))
     (
-        rows.repartition(F.col("event_date"), salt)
+        rows.hint("rebalance", F.col("event_date"))
         .write.mode("overwrite")
         .format("parquet")
         .partitionBy("event_date")

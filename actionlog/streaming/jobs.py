@@ -22,13 +22,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from actionlog.operators.aggregates import hourly_accepted
+from actionlog.operators.files import upload_epoch
 from actionlog.operators.filters import sequence_filter
 from actionlog.operators.validate import PROFILES, validate
 from actionlog.operators.visitors import visitor_records
-from actionlog.sources.landing import append_new_lines
+from actionlog.sources.landing import append_new_lines, read_landing
 from actionlog.sources.records import LF, log_records
 
 LOG_SCHEMA = "stored_name string, line_no bigint, line string"
+HOURLY_SCHEMA = "event_date string, event_hour string, total_used bigint, total_returned bigint"
+VISITOR_SCHEMA = "event_date string, unique_visitors bigint"
+COUNTER_SCHEMA = "counter string, value bigint"
+USAGE_SCHEMA = "window_start timestamp, window_end timestamp, records bigint, total_used bigint"
 
 
 def _is_file(spark: SparkSession, path: str) -> bool:
@@ -74,9 +79,14 @@ def _start(df: DataFrame, out: str, checkpoint: str, once: bool, mode: str = "up
     return writer.start()
 
 
-def latest_values(spark: SparkSession, out: str, keys: list[str]) -> DataFrame:
-    """Current value of every key of a changelog: its row of the latest batch."""
-    log = spark.read.parquet(out)
+def latest_values(spark: SparkSession, out: str, keys: list[str], schema: str) -> DataFrame:
+    """Current value of every key of a changelog with columns ``schema``: its row of the latest batch.
+
+    No row when no batch was written yet.
+    """
+    log = read_landing(spark, out, f"{schema}, batch_id bigint")
+    if log is None:
+        return spark.createDataFrame([], schema)
     values = [c for c in log.columns if c not in keys and c != "batch_id"]
     latest = log.groupBy(*keys).agg(
         F.max_by(F.struct(*values), F.col("batch_id")).alias("_v")
@@ -85,10 +95,10 @@ def latest_values(spark: SparkSession, out: str, keys: list[str]) -> DataFrame:
 
 
 def hourly_totals_stream(
-    spark: SparkSession, source: str, out: str, checkpoint: str, once: bool = True
+    spark: SparkSession, source: str, out: str, checkpoint: str, once: bool = True, files_per_trigger: int | None = None
 ) -> StreamingQuery:
     """Running hourly used and returned totals; ends equal to the batch job."""
-    rows = log_records(log_stream(spark, source, max_files_per_trigger=1))
+    rows = log_records(log_stream(spark, source, files_per_trigger))
     v = hourly_accepted(rows, ("event_date", "event_hour", "used", "returned"))
     agg = v.groupBy("event_date", "event_hour").agg(
         F.sum("used").alias("total_used"), F.sum("returned").alias("total_returned")
@@ -97,23 +107,23 @@ def hourly_totals_stream(
 
 
 def daily_visitors_stream(
-    spark: SparkSession, source: str, out: str, checkpoint: str, once: bool = True
+    spark: SparkSession, source: str, out: str, checkpoint: str, once: bool = True, files_per_trigger: int | None = None
 ) -> StreamingQuery:
     """Exact distinct users per date; a user seen again later is not recounted.
 
     The (date, user) pairs already seen are the de-duplication state.
     """
-    rows = log_records(log_stream(spark, source, max_files_per_trigger=1))
+    rows = log_records(log_stream(spark, source, files_per_trigger))
     pairs = visitor_records(rows).dropDuplicates(["event_date", "user_id"])
     agg = pairs.groupBy("event_date").agg(F.count(F.lit(1)).alias("unique_visitors"))
     return _start(agg, out, checkpoint, once)
 
 
 def hourly_quality_stream(
-    spark: SparkSession, source: str, out: str, checkpoint: str, once: bool = True
+    spark: SparkSession, source: str, out: str, checkpoint: str, once: bool = True, files_per_trigger: int | None = None
 ) -> StreamingQuery:
     """Running counts of the hourly job's rejection reasons and valid records."""
-    rows = log_records(log_stream(spark, source, max_files_per_trigger=1))
+    rows = log_records(log_stream(spark, source, files_per_trigger))
     v = validate(rows, "hourly", keep=())
     name = F.coalesce(F.col("reject_reason"), F.lit("VALID_RECORDS"))
     agg = v.groupBy(name.alias("counter")).agg(F.count(F.lit(1)).alias("value"))
@@ -123,7 +133,7 @@ def hourly_quality_stream(
 def hourly_quality_counters(spark: SparkSession, out: str) -> DataFrame:
     """Final counters of ``hourly_quality_stream``, zeros included, plus RECORDS."""
     names = [*PROFILES["hourly"].counters, "VALID_RECORDS"]
-    current = latest_values(spark, out, ["counter"])
+    current = latest_values(spark, out, ["counter"], COUNTER_SCHEMA)
     all_names = spark.createDataFrame([(n,) for n in names], "counter string")
     counts = all_names.join(current, "counter", "left").select(
         "counter", F.coalesce(F.col("value"), F.lit(0)).cast("bigint").alias("value")
@@ -135,13 +145,13 @@ def hourly_quality_counters(spark: SparkSession, out: str) -> DataFrame:
 
 
 def sequence_filter_stream(
-    spark: SparkSession, source: str, out: str, checkpoint: str, sequence: str = "01", once: bool = True
+    spark: SparkSession, source: str, out: str, checkpoint: str, sequence: str = "01", once: bool = True, files_per_trigger: int | None = None
 ) -> StreamingQuery:
-    """Append kept raw lines to a text folder (exactly once via the file sink)."""
-    rows = log_records(log_stream(spark, source, max_files_per_trigger=1), LF)
+    """Append kept raw lines to a folder, exactly once; Parquet keeps each byte of a line, marks at its start too."""
+    rows = log_records(log_stream(spark, source, files_per_trigger), LF)
     kept = sequence_filter(rows, sequence)
     writer = (
-        kept.writeStream.format("text")
+        kept.writeStream.format("parquet")
         .outputMode("append")
         .option("path", out)
         .option("checkpointLocation", checkpoint)
@@ -151,12 +161,12 @@ def sequence_filter_stream(
 
 
 def read_kept_lines(spark: SparkSession, out: str) -> DataFrame:
-    """Lines written by ``sequence_filter_stream``, CRs kept.  Columns: line."""
-    return spark.read.option("lineSep", "\n").text(out).select(F.col("value").alias("line"))
+    """Lines written by ``sequence_filter_stream``, as they were.  Columns: line."""
+    return spark.read.schema("line string").parquet(out)
 
 
 def log_ingest_stream(
-    spark: SparkSession, source: str, landing: str, checkpoint: str, once: bool = True
+    spark: SparkSession, source: str, landing: str, checkpoint: str, once: bool = True, files_per_trigger: int | None = None
 ) -> StreamingQuery:
     """Land arriving rows into the landing table, each key once.
 
@@ -164,7 +174,7 @@ def log_ingest_stream(
     the partitions of the batch's upload epochs.  A replayed batch adds
     nothing, so restarts neither lose nor repeat lines.
     """
-    rows = log_stream(spark, source, max_files_per_trigger=1)
+    rows = log_stream(spark, source, files_per_trigger)
 
     def land(batch: DataFrame, batch_id: int) -> None:
         append_new_lines(batch.sparkSession, batch, landing)
@@ -182,19 +192,23 @@ def event_time_usage_stream(
     window: str = "10 minutes",
     watermark: str = "1 hour",
     once: bool = True,
+    files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Ten-minute event-time windows of used amounts, finalised by a watermark.
 
     Records are those the hourly totals job accepts with a ``YYYY-MM-DD`` date
     and ``HH:MM:SS`` time.  A window is written once, when the watermark
     (latest event time seen minus ``watermark``) passes its end; records
-    older than the watermark are dropped.  Output columns: window_start,
+    older than the watermark are dropped.  A record dated over a day after its
+    file was uploaded is left out, since it would move the watermark past all
+    others.  Output columns: window_start,
     window_end, records, total_used.
     """
-    rows = log_records(log_stream(spark, source, max_files_per_trigger=1))
-    v = hourly_accepted(rows, ("event_date", "event_time", "used"))
+    rows = log_records(log_stream(spark, source, files_per_trigger))
+    v = hourly_accepted(rows, ("stored_name", "event_date", "event_time", "used"))
     ts = F.try_to_timestamp(F.concat_ws(" ", "event_date", "event_time"), F.lit("yyyy-MM-dd HH:mm:ss"))
-    timed = v.select(ts.alias("event_ts"), "used").where(F.col("event_ts").isNotNull())
+    latest = F.timestamp_seconds(upload_epoch(F.col("stored_name")) + 86_400)
+    timed = v.select(ts.alias("event_ts"), "used", latest.alias("latest")).where("event_ts <= coalesce(latest, event_ts)")
     agg = (
         timed.withWatermark("event_ts", watermark)
         .groupBy(F.window("event_ts", window))

@@ -3,6 +3,8 @@
 import golden
 from actionlog.operators import aggregates as A
 from actionlog.operators import filters, quality
+from actionlog.operators.parsing import parse_log
+from actionlog.plans import jobs
 from actionlog.sources.records import log_records
 
 
@@ -30,6 +32,17 @@ def test_filters_do_not_shuffle(spark):
         assert "Exchange" not in plan(df)
 
 
+def test_registered_filters_do_not_shuffle(spark, data_dir):
+    for job in (jobs.sequence_filter, jobs.resource_cleaning):
+        assert "Exchange" not in plan(job(spark, f"{data_dir}/sf0.001"))
+
+
+def test_blank_records_have_no_fields(spark):
+    log = spark.createDataFrame([("1_f", n, text) for n, text in enumerate(["", "  ", ",,,"], 2)], "stored_name string, line_no bigint, line string")
+    for r in parse_log(log_records(log)).collect():
+        assert (r.n_fields, r.user_id, r.event_date, r.used, r.returned, r.is_returned) == (0, None, None, None, None, None)
+
+
 def test_aggregation_is_partial_before_the_shuffle(spark):
     recs = log_records(golden.golden_log(spark))
     text = plan(A.hourly_resource_totals(recs))

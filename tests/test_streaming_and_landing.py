@@ -35,9 +35,9 @@ def test_streams_restart_and_equal_batch(spark, data_dir, scratch):
         S.hourly_quality_stream(spark, src + "/*", *outs["quality"]).awaitTermination()
         S.log_ingest_stream(spark, src + "/*", *outs["ingest"]).awaitTermination()
     recs = log_records(log)
-    assert rows(S.latest_values(spark, outs["hourly"][0], ["event_date", "event_hour"])) == rows(
+    assert rows(S.latest_values(spark, outs["hourly"][0], ["event_date", "event_hour"], S.HOURLY_SCHEMA)) == rows(
         A.hourly_resource_totals(recs))
-    assert rows(S.latest_values(spark, outs["visitors"][0], ["event_date"])) == rows(A.daily_unique_visitors(recs))
+    assert rows(S.latest_values(spark, outs["visitors"][0], ["event_date"], S.VISITOR_SCHEMA)) == rows(A.daily_unique_visitors(recs))
     assert rows(S.read_kept_lines(spark, outs["filter"][0])) == rows(filters.sequence_filter(log_records(log, "lf")))
     counters = dict(rows(S.hourly_quality_counters(spark, outs["quality"][0])))
     assert counters["RECORDS"] == recs.count()
@@ -73,3 +73,60 @@ def test_profiles_merge_in_any_order(spark, data_dir, scratch):
     profiles.merge_visitor_batch(spark, log, whole)
     p1, p2, p3 = (rows(profiles.visitor_profiles(spark, s)) for s in (one, two, whole))
     assert p1 == p2 == p3
+
+
+LOG = "stored_name string, line_no bigint, line string"
+
+
+def test_names_without_an_epoch_land_once(spark, scratch):
+    path = os.path.join(scratch, "landing")
+    a, b = (spark.createDataFrame([(name, 1, "x")], LOG) for name in ("a.log", "b.log"))
+    for part in (a, b, a):
+        landing.merge_into_landing(spark, part, path)
+    landing.append_new_lines(spark, a, path)
+    assert [r[0] for r in rows(landing.read_landing(spark, path))] == ["a.log", "b.log"]
+
+
+def test_merge_reads_and_writes_only_what_it_needs(spark, scratch):
+    path = os.path.join(scratch, "landing")
+    log = spark.createDataFrame([(f"{epoch}_f", n, "x" * 20) for epoch in (100, 200, 300) for n in range(500)], LOG)
+    landing.land_batch(log.repartition(8), path)
+    for folder in os.listdir(path):
+        if folder.startswith("batch_epoch="):
+            assert len([x for x in os.listdir(os.path.join(path, folder)) if x.endswith(".parquet")]) == 1
+    incoming = landing.landing_rows(log.where("stored_name = '200_f'"))
+    touched = landing._of_epochs(landing.read_landing(spark, path), incoming)
+    assert "batch_epoch#" in (plan := touched._jdf.queryExecution().toString()) and ">= 200" in plan[plan.index("PartitionFilters"):]
+    assert touched.count() == 500
+
+
+def test_an_empty_log_lands_and_streams(spark, scratch):
+    log = spark.createDataFrame([], LOG)
+    assert landing.merge_into_landing(spark, log, os.path.join(scratch, "landing")).count() == 0
+    src = os.path.join(scratch, "src")
+    log.write.parquet(src)
+    out = os.path.join(scratch, "quality")
+    S.hourly_quality_stream(spark, src, out, out + "-ckpt").awaitTermination()
+    counters = rows(S.hourly_quality_counters(spark, out))
+    assert len(counters) == 8 and all(value == 0 for _, value in counters)
+
+
+def test_a_record_from_the_future_keeps_windows_open(spark, scratch):
+    """The record of 2099 is made up for the test."""
+    src, out = os.path.join(scratch, "src"), os.path.join(scratch, "windows")
+    name = "1772440000_f"  # uploaded on 2026-03-02
+    lines = [("2099-01-01", 1), ("2026-03-02", 2)], [("2026-03-02", 3)], [("2026-03-03", 4)]
+    for i, part in enumerate(lines):
+        records = [(name, n, f"012345,{day},08:00:0{n},01lm,5,False,0") for day, n in part]
+        spark.createDataFrame(records, LOG).write.parquet(f"{src}/batch={i}")
+        S.event_time_usage_stream(spark, src + "/*", out, out + "-ckpt").awaitTermination()
+    assert [r[2:] for r in rows(spark.read.schema(S.USAGE_SCHEMA).parquet(out))] == [(2, 10)]
+
+
+def test_profiles_remember_files_and_need_real_times(spark, scratch):
+    store = os.path.join(scratch, "profiles")
+    log = spark.createDataFrame([("1_a", 1, "012345,2026-03-02,10:75:00,01lm,5,False,0"), ("1_b", 1, "012345,2026-03-02,10:15:00,01lm,5,False,0")], LOG)
+    for part in (log.where("stored_name = '1_a'"), log, log):
+        profiles.merge_visitor_batch(spark, part, store)
+    assert [(r.user_id, r.first_seen == r.last_seen, r.records, r.active_days) for r in profiles.visitor_profiles(spark, store).collect()] == [("012345", True, 1, 1)]
+    assert rows(spark.read.parquet(f"{store}/files-3")) == [("1_a",), ("1_b",)]

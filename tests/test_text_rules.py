@@ -4,13 +4,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from actionlog.functions.text import (
-    ascii_integer,
     field_count,
     hour_text,
+    integer,
     is_valid_hour,
     java_split,
     java_trim,
-    unicode_integer,
     utf16_length,
 )
 
@@ -41,21 +40,21 @@ def test_field_count(spark, value, want):
 @pytest.mark.parametrize("value,want", [
     ("12", 12), ("+5", 5), ("-0", 0), ("007", 7), ("1.5", None), ("1e3", None), (" 1", None),
     ("9223372036854775807", 9223372036854775807), ("9223372036854775808", None), ("", None),
-    ("+", None), ("０１", None), ("0x10", None), ("1_000", None),
+    ("+", None), ("０１", 1), ("0x10", None), ("1_000", None),
 ])
-def test_ascii_integer(spark, value, want):
-    assert one(spark, ascii_integer, value) == want
+def test_integer(spark, value, want):
+    assert one(spark, integer, value) == want
 
 
 def test_int32_range(spark):
-    assert one(spark, lambda c: ascii_integer(c, 32), "2147483647") == 2147483647
-    assert one(spark, lambda c: ascii_integer(c, 32), "2147483648") is None
-    assert one(spark, lambda c: ascii_integer(c, 32), "-2147483648") == -2147483648
+    assert one(spark, lambda c: integer(c, 32), "2147483647") == 2147483647
+    assert one(spark, lambda c: integer(c, 32), "2147483648") is None
+    assert one(spark, lambda c: integer(c, 32), "-2147483648") == -2147483648
 
 
 @pytest.mark.parametrize("value,want", [("５１３", 513), ("-٣", -3), ("12", 12), ("1.5", None)])
-def test_unicode_integer(spark, value, want):
-    assert one(spark, unicode_integer, value) == want
+def test_integer_of_unicode_digits(spark, value, want):
+    assert one(spark, integer, value) == want
 
 
 @pytest.mark.parametrize("value,want", [("abcd", 4), ("ab😀", 4), ("7ol😀", 5), ("é", 1)])
