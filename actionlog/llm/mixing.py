@@ -33,10 +33,10 @@ def target_sizes(sources: DataFrame, weights: tuple[float, ...] = (5, 2, 1), mos
         sources.withColumn("weight", F.element_at(F.array(*[F.lit(float(w)) for w in weights]), (order % len(weights) + 1).cast("int")))
         .withColumn("cap", full)
         .withColumn("level", level)
-        .withColumn("open", F.col("cap") > F.col("level") * F.col("weight"))
-        .withColumn("rest", F.min(F.when(F.col("open"), F.struct(F.col("cap") / F.col("weight"), F.col("level")))).over(everything)["level"])
-        .withColumn("target", F.when(F.col("open"), F.col("rest") * F.col("weight")).otherwise(F.col("cap")))
-        .drop("cap", "level", "open", "rest")
+        .withColumn("at", F.row_number().over(by_fill))
+        .withColumn("open", F.min(F.when(F.col("cap") > F.col("level") * F.col("weight"), F.struct("at", "level"))).over(everything))
+        .withColumn("target", F.when(F.col("at") >= F.col("open.at"), F.col("open.level") * F.col("weight")).otherwise(F.col("cap")))
+        .drop("cap", "level", "open", "at")
     )
 
 
@@ -49,12 +49,12 @@ def apportion(rows: DataFrame, claim: str, seats: Column, key: list[str], group:
     quotients in that range are ranked, about 5 * n of them.
     """
     whole = Window.partitionBy(*group) if group else Window.partitionBy(F.lit(0))
-    share = F.col(claim) / F.sum(claim).over(whole)
+    share = F.coalesce(F.try_divide(F.col(claim), F.sum(claim).over(whole)), F.lit(0.0))
     reach = F.ceil(share * F.count(F.lit(1)).over(whole)) + 1
     ranged = (
         rows.withColumn("_seats", seats.cast("bigint"))
-        .withColumn("_share", F.coalesce(share, F.lit(0.0)))
-        .withColumn("_reach", F.coalesce(reach, F.lit(1)))
+        .withColumn("_share", share)
+        .withColumn("_reach", reach)
         .withColumn("_low", F.greatest(F.lit(0), F.floor(F.col("_share") * F.col("_seats")) - F.col("_reach")))
         .withColumn("_left", F.col("_seats") - F.sum("_low").over(whole))
     )

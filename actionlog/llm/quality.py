@@ -130,7 +130,7 @@ def learn_quality(documents: DataFrame, labels: DataFrame, most: int = 20_000) -
 
     def features(rows: DataFrame) -> np.ndarray:
         table = annotate(rows, "text", "features", "x array<float>", lambda texts: [pa.array(list(text_features(texts)), pa.list_(pa.float32()))]).select("features.x").toArrow()
-        return np.array(table.column("x").to_pylist(), np.float32).reshape(len(table), -1)
+        return np.array(table.column("x").to_pylist() or np.zeros((0, 1)), np.float32)
 
     positive = features(texts.join(F.broadcast(positives), "doc_id", "left_semi"))
     unlabelled = features(texts.where(order < int(min(1, most / max(total, 1)) * (1 << 30))))

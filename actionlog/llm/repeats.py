@@ -64,7 +64,7 @@ def places(doc: np.ndarray, position: np.ndarray) -> pa.Table:
     order = np.lexsort((position, doc))
     doc, position = doc[order], position[order].astype(np.uint32)
     names, begin = np.unique(doc, return_index=True)
-    ends = np.append(begin[1:], len(doc))
+    ends = np.append(begin, len(doc))[1:]
     return pa.table({"doc": names, "places": pa.array([position[a:b].tobytes() for a, b in zip(begin, ends, strict=True)], pa.binary())})
 
 
