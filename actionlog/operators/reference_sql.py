@@ -27,7 +27,8 @@ def _u16(x: str) -> str:
 
 def _int(x: str, t: str = "BIGINT") -> str:
     return (
-        f"(CASE WHEN regexp_full_match({x}, '[+-]?\\p{{Nd}}+') "
+        f"(CASE WHEN regexp_full_match({x}, '[+-]?[0-9]+') THEN TRY_CAST({x} AS {t}) "
+        f"WHEN regexp_full_match({x}, '[+-]?\\p{{Nd}}+') "
         f"THEN TRY_CAST(translate({x}, {_q(_WIDE_DIGITS)}, {_q(_ASCII_DIGITS)}) AS {t}) END)"
     )
 
