@@ -56,16 +56,21 @@ def watched_sequences(watch: DataFrame) -> DataFrame:
 def watchlist_sequence_filter(records: DataFrame, watch: DataFrame) -> DataFrame:
     """The sequence filter run once per watch-list entry, tagged with its id.
 
-    Containment becomes an equi-join on the code's substrings, so Spark picks
-    a broadcast hash join while the watch list is small (its size is known
-    from the scan) and a shuffle join beyond that; no nested-loop join.
+    The watch list is matched to the distinct codes, at most 65,536, by an
+    equi-join on their substrings. Lines then join on their code, so a line is
+    copied only for the entries that keep it.
     Columns: seq_id, line.
     """
     valid = validate(records, "code", keep=("record", "action_code")).where(
         F.col("reject_reason").isNull()
     )
-    exploded = valid.select("record", F.explode(code_substrings(F.col("action_code"))).alias("sequence"))
-    return exploded.join(watched_sequences(watch), "sequence").select(
+    codes = valid.select(F.col("action_code").alias("watched_code")).distinct()
+    matches = (
+        codes.withColumn("sequence", F.explode(code_substrings(F.col("watched_code"))))
+        .join(watched_sequences(watch), "sequence")
+        .select("seq_id", "watched_code")
+    )
+    return valid.join(matches, F.col("action_code") == F.col("watched_code")).select(
         "seq_id", F.col("record").alias("line")
     )
 
