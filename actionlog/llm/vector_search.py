@@ -156,8 +156,10 @@ def nearest(vectors: DataFrame, queries: DataFrame, vec_id: str = "vec_id", vect
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*found, strict=True)], names=["query_id", "vec_id", "score"])
 
     bases, questions = (checkpointed(_packed(x, block, name)) for x, name in ((rows, "base"), (asked.dropDuplicates(["vec_id"]), "question")))
-    numbers = {name: F.lit([r[0] for r in x.select(name).collect()] or [0]) for x, name in ((bases, "base"), (questions, "question"))}
-    pairs = questions.withColumn("base", F.explode(numbers["base"])).withColumnsRenamed({"ids": "query_ids", "vectors": "query_vectors"}).join(bases.withColumn("question", F.explode(numbers["question"])), ["base", "question"])
+    # Each side is dealt to as many bins as it has blocks, and every pair of bins meets.
+    size = {"base": max(bases.count(), 1), "question": max(questions.count(), 1)}
+    dealt = lambda rows, own, other: rows.select("ids", "vectors", F.pmod(F.xxhash64(own), F.lit(size[own])).alias(own), F.explode(F.sequence(F.lit(0), F.lit(size[other] - 1))).alias(other))
+    pairs = dealt(questions, "question", "base").withColumnsRenamed({"ids": "query_ids", "vectors": "query_vectors"}).join(dealt(bases, "base", "question"), ["base", "question"])
     found = pairs.select("query_ids", "query_vectors", "ids", "vectors").mapInArrow(search, "query_id bigint, vec_id bigint, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
