@@ -4,7 +4,8 @@ Each batch of documents is one shard of the index: the postings (positions in
 order) of every word that any item uses. An item window is looked up from its
 rarest word in the shard, and the postings of its other words, shifted by
 their offsets, thin out the candidates. The windows go to every shard, the
-documents never move, so there is no shuffle.
+documents never move, so there is no shuffle. Items too large to go to every
+task at once are searched in several passes.
 """
 
 from __future__ import annotations
@@ -13,11 +14,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from actionlog.llm.batches import annotate, fresh_name
 from actionlog.llm.words import ASCII_PUNCTUATION, split_words
+from actionlog.session import checkpointed
 
 FOUND = "n_words bigint, n_hit bigint, item_ids array<string>, spans array<struct<begin: int, end: int>>"
 
@@ -37,8 +39,8 @@ class Phrases:
 def item_phrases(items: DataFrame, item_id: str, text: str, window: int) -> Phrases:
     """All windows of consecutive words of the items; an item with fewer words is one window.
 
-    The items are the small side of the search and come to the driver; they
-    take about 100 bytes for each of their words there and in each task.
+    The items come to the driver, so there must not be too many; they take
+    about 100 bytes for each of their words there and in each task.
     """
     table = items.select(F.col(item_id).cast("string").alias("item"), F.col(text).alias("text")).where("text is not null").toArrow()
     words = split_words(table.column("text").combine_chunks().cast(pa.string()), ASCII_PUNCTUATION, lower=True) if len(table) else split_words(pa.array([], pa.string()))
@@ -91,7 +93,7 @@ def occurrences(term: np.ndarray, phrases: Phrases, slack: int = 0) -> tuple[np.
     return live[row], start
 
 
-def contamination(documents: DataFrame, items: DataFrame, name: str, window: int = 13, slack: int = 0, text: str = "text", item_id: str = "item_id", item_text: str = "text") -> DataFrame:
+def contamination(documents: DataFrame, items: DataFrame, name: str, window: int = 13, slack: int = 0, text: str = "text", item_id: str = "item_id", item_text: str = "text", pass_chars: int = 10_000_000) -> DataFrame:
     """Adds what each document shares with the items, as a struct column called name.
 
     Words are runs of letters, digits and non-ASCII characters, with A-Z as
@@ -99,10 +101,35 @@ def contamination(documents: DataFrame, items: DataFrame, name: str, window: int
     item_ids, sorted names of the items with an occurrence (null ids have no
     name); spans, the hit stretches as word positions, end exclusive. A null
     or empty text has no words and no hits; repeated items count once.
-    """
-    phrases = item_phrases(items, item_id, item_text, window)
 
-    def search(texts: pa.Array) -> list:
+    A pass over the documents takes about pass_chars characters of items. If
+    there are more, each pass keeps its finds in the shared folder before the
+    next one begins, and the finds of all are merged.
+    """
+    passes = -(-(items.agg(F.sum(F.length(item_text))).first()[0] or 0) // pass_chars)
+    if passes <= 1:
+        return search(documents, item_phrases(items, item_id, item_text, window), name, text, slack)
+    columns, found = documents.columns, []
+    for k in range(passes):
+        some = items.where(F.pmod(F.xxhash64(item_text), F.lit(passes)) == k)
+        found.append(fresh_name(documents, f"{name}_{k}"))
+        documents = checkpointed(search(documents, item_phrases(some, item_id, item_text, window), found[-1], text, slack))
+    return documents.select(*columns, merged(found).alias(name))
+
+
+def merged(found: list[str]) -> Column:
+    """What several searches of the same texts found, as one struct."""
+    every = lambda field: F.flatten(F.array(*[F.col(x)[field] for x in found]))
+    hit = F.array_sort(F.array_distinct(F.flatten(F.transform(every("spans"), lambda x: F.sequence(x["begin"], x["end"] - 1)))))
+    after = F.transform(hit, lambda x: x + 1)
+    spans = F.arrays_zip(F.array_except(hit, after), F.array_except(after, hit)).cast("array<struct<begin: int, end: int>>")
+    return F.struct(F.col(found[0])["n_words"].alias("n_words"), F.size(hit).cast("bigint").alias("n_hit"), F.array_sort(F.array_distinct(every("item_ids"))).alias("item_ids"), spans.alias("spans"))
+
+
+def search(documents: DataFrame, phrases: Phrases, name: str, text: str, slack: int) -> DataFrame:
+    """One pass of contamination()."""
+
+    def find(texts: pa.Array) -> list:
         words = split_words(texts, ASCII_PUNCTUATION, lower=True)
         total = len(words.hashes)
         place = np.searchsorted(phrases.vocabulary, words.hashes)
@@ -136,7 +163,7 @@ def contamination(documents: DataFrame, items: DataFrame, name: str, window: int
             pa.ListArray.from_arrays(pa.array(np.searchsorted(of, np.arange(len(texts) + 1)).astype(np.int32)), spans),
         ]
 
-    return annotate(documents, text, name, FOUND, search)
+    return annotate(documents, text, name, FOUND, find)
 
 
 def is_contaminated(found: str):

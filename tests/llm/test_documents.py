@@ -5,6 +5,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -97,17 +98,27 @@ def test_repeats_are_removed_word_by_word(spark, texts):
     assert next(r for r in got if r.doc_id == 0).text is None
 
 
+def test_copies_in_a_slice_send_one_hash_for_all():
+    hashes = np.tile(np.arange(50, dtype=np.uint64), 1000)
+    doc, position = np.repeat(np.arange(1000)[::-1], 50), np.tile(np.arange(50), 1000)
+    still, again = repeats.settle(hashes, doc, position, 0)
+    assert set(doc[still]) == {0} and len(still) == 50 and len(again) == 50 * 999
+    still, anchors = repeats.settle(hashes, doc, position, 10)
+    assert len(still) == 50 and len(anchors) == 50 * 1000
+
+
 def test_rows_with_equal_ids_repeat_nothing_of_each_other(spark):
     text = " ".join(map(str, range(30)))
     rows = spark.createDataFrame([(1, text), (1, text), (None, text)], "doc_id bigint, text string")
     assert sorted(repeats.repeated_passages(rows, "cut").select("cut.n_removed").toPandas().n_removed) == [0, 0, 30]
 
 
-def test_contamination_against_search_by_words(spark, texts):
+@pytest.mark.parametrize("pass_chars", [10_000_000, 60])
+def test_contamination_against_search_by_words(spark, texts, pass_chars):
     split = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lower(t))
     long = next(t for t in texts if t and len(split(t)) > 85)
     items = [(1, " ".join(split(long)[20:40])), (10, "one"), (2, "A-b c"), (3, None), (4, "..."), (2, "a b c"), (None, "x"), (5, "no such words here")]
-    got = decontamination.contamination(frame(spark, texts), spark.createDataFrame(items, "item_id bigint, text string"), "hits").select("doc_id", "hits.*")
+    got = decontamination.contamination(frame(spark, texts), spark.createDataFrame(items, "item_id bigint, text string"), "hits", pass_chars=pass_chars).select("doc_id", "hits.*")
     want = {}
     for i, t in enumerate(texts):
         w, hit, names = split(t), set(), set()
