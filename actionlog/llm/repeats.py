@@ -7,8 +7,10 @@ such an anchor. Only windows around anchors are then followed to their full
 length, and each that isn't the first of its wording marks its words.
 
 Hashes travel in packed arrays, one row for each task's slice and bucket, and
-their rows are dealt to buckets by hash: a passage that stands in a third of all
-documents spreads over as many buckets as it has windows.
+their rows are dealt to buckets by hash. Equal windows within a slice find each
+other there, and one of them speaks for all in the bucket. So a passage that
+stands in a third of all documents takes no more room there than one hash for
+each slice and window.
 """
 
 from __future__ import annotations
@@ -37,26 +39,57 @@ def _numbers(planes: bytes, kind: type) -> np.ndarray:
     return np.frombuffer(planes, np.uint8).reshape(size, -1).T.copy().view(kind).reshape(-1)
 
 
-def pack(hashes: np.ndarray, word: np.ndarray, docs: np.ndarray, first: np.ndarray, buckets: int, kind: type) -> Iterator[tuple]:
-    """Rows of _PACKED for hashes that begin at word of texts docs, whose words begin at first."""
-    bucket = ((hashes >> np.uint64(40)) % np.uint64(buckets)).astype(np.int32)
-    key = hashes.astype(kind)
+def settle(hashes: np.ndarray, doc: np.ndarray, position: np.ndarray, block: int) -> tuple[np.ndarray, np.ndarray]:
+    """(open, settled) hashes of a slice, as indices: what the buckets still have to compare, and what is marked already.
+
+    block 0: of equal hashes the earliest stays open, and the others repeat it.
+    Otherwise: equal hashes are all anchors; one of them stays open, at the
+    begin of a block if any is.
+    """
+    order = np.argsort(hashes, kind="stable")
+    same = np.diff(hashes[order]) == 0
+    copies = order[np.append(same, False) | np.insert(same, 0, False)] if len(order) else order
+    own, of, at = hashes[copies], doc[copies], position[copies]
+    rank = np.lexsort((at, of, at % block != 0, own) if block else (at, of, own))
+    copies, own, of, at = copies[rank], own[rank], of[rank], at[rank]
+    leads = np.diff(own, prepend=own[:1] ^ np.uint64(1)) != 0
+    lead = np.flatnonzero(leads)[np.cumsum(leads) - 1]
+    still = np.ones(len(hashes), bool)
+    still[copies[~leads]] = False
+    return np.flatnonzero(still), copies if block else copies[(of != of[lead]) | (at != at[lead])]
+
+
+def pack(hashes: np.ndarray, word: np.ndarray, docs: np.ndarray, first: np.ndarray, buckets: int, kind: type, block: int) -> Iterator[tuple]:
+    """Rows of _PACKED for hashes that begin at word of texts docs, whose words begin at first.
+
+    Settled hashes have no keys and go to buckets of their own, from number buckets on.
+    """
+    text = np.searchsorted(first, word, "right") - 1
+
+    def row(bucket: int, keys: bytes | None, own: np.ndarray) -> tuple:
+        used = np.unique(text[own])
+        return bucket, keys, _planes(word[own].astype(np.uint32)), _planes(docs[used]), _planes(first[used].astype(np.uint32))
+
+    open_, settled = settle(hashes, docs[text], word - first[text], block)
+    if len(settled):
+        yield row(buckets + int((hashes.sum() + np.uint64(word[-1])) % np.uint64(buckets)), None, np.sort(settled))
+    bucket = ((hashes[open_] >> np.uint64(40)) % np.uint64(buckets)).astype(np.int32)
+    key = hashes[open_].astype(kind)
     order = np.lexsort((key, bucket))
-    edges = np.searchsorted(bucket[order], np.arange(buckets + 1))
-    for b in range(buckets):
-        own = order[edges[b] : edges[b + 1]]
-        if len(own):
-            yield b, _planes(key[own]), _planes(word[own].astype(np.uint32)), _planes(docs), _planes(first.astype(np.uint32))
+    names, begin = np.unique(bucket[order], return_index=True)
+    for b, lo, hi in zip(names.tolist(), begin, np.append(begin, len(order))[1:], strict=True):
+        yield row(b, _planes(key[order[lo:hi]]), open_[order[lo:hi]])
 
 
-def unpack(table: pa.Table, kind: type) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(key, document, position in it) of all hashes in the rows."""
+def unpack(table: pa.Table, kind: type) -> tuple[np.ndarray | None, np.ndarray, np.ndarray]:
+    """(key, document, position in it) of all hashes in the rows of a bucket; no keys if they are settled."""
     parts = []
     for row in table.select(["keys", "words", "docs", "first"]).to_pylist():
         word, first = _numbers(row["words"], np.uint32), _numbers(row["first"], np.uint32)
         at = np.searchsorted(first, word, "right") - 1
-        parts.append((_numbers(row["keys"], kind), _numbers(row["docs"], np.int64)[at], word - first[at]))
-    return tuple(np.concatenate(x) for x in zip(*parts, strict=True))
+        parts.append((_numbers(row["keys"] or b"", kind), _numbers(row["docs"], np.int64)[at], word - first[at]))
+    key, doc, position = (np.concatenate(x) for x in zip(*parts, strict=True))
+    return key if len(key) else None, doc, position
 
 
 def places(doc: np.ndarray, position: np.ndarray) -> pa.Table:
@@ -94,7 +127,9 @@ def _runs(texts: DataFrame, doc: str, text: str, length: int, buckets: int, kind
                     inside &= total[around + 1 :][: len(inside)] > total[: len(inside)]
                 at = np.flatnonzero(inside)
                 docs = part.column(of_doc).to_numpy(zero_copy_only=False).astype(np.int64)
-                for row in pack(ngrams(word, length)[at], at, docs, first[:-1], buckets, kind):
+                if not len(at):
+                    continue
+                for row in pack(ngrams(word, length)[at], at, docs, first[:-1], buckets, kind, 0 if around else length):
                     yield pa.RecordBatch.from_arrays([pa.array(row[:1], pa.int32())] + [pa.array([x], pa.binary()) for x in row[1:]], names=names)
 
     return texts.mapInArrow(run, _PACKED)
@@ -119,6 +154,8 @@ def repeated_passages(documents: DataFrame, name: str, doc_id: str = "doc_id", t
 
     def anchors(table: pa.Table) -> pa.Table:
         key, doc, position = unpack(table, np.uint32)
+        if key is None:
+            return places(doc, position)
         order = np.argsort(key, kind="stable")
         begin = np.flatnonzero(np.diff(key[order], prepend=key[order[0]] ^ 1) != 0)
         size = np.diff(np.append(begin, len(key)))
@@ -128,6 +165,8 @@ def repeated_passages(documents: DataFrame, name: str, doc_id: str = "doc_id", t
 
     def later(table: pa.Table) -> pa.Table:
         key, doc, position = unpack(table, np.uint64)
+        if key is None:
+            return places(doc, position)
         order = np.lexsort((position, doc, key))
         key, doc, position = key[order], doc[order], position[order]
         begin = np.flatnonzero(np.diff(key, prepend=key[0] ^ np.uint64(1)) != 0)
