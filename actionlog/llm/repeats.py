@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from actionlog.llm.batches import fresh_name
-from actionlog.llm.words import full_runs, ngrams, slices, split_words
+from actionlog.llm.words import full_runs, mixed, ngrams, slices, split_words
 
 _PACKED = "bucket int, keys binary, words binary, docs binary, first binary"
 _LAST = (1 << 63) - 1
@@ -92,17 +92,33 @@ def unpack(table: pa.Table, kind: type) -> tuple[np.ndarray | None, np.ndarray,
     return key if len(key) else None, doc, position
 
 
-def places(doc: np.ndarray, position: np.ndarray) -> pa.Table:
-    """One row for each document with its positions, packed."""
+_PLACES = "bin int, docs binary, places binary"
+
+
+def places(doc: np.ndarray, position: np.ndarray, bins: int) -> pa.Table:
+    """Rows of _PLACES: positions in documents, packed for the bin of each document."""
+    bin_ = (mixed(doc.view(np.uint64)) % np.uint64(bins)).astype(np.int32)
+    order = np.lexsort((position, doc, bin_))
+    names, begin = np.unique(bin_[order], return_index=True)
+    parts = [order[lo:hi] for lo, hi in zip(begin, np.append(begin, len(order))[1:], strict=True)]
+    return pa.table({
+        "bin": names, "docs": pa.array([_planes(doc[x]) for x in parts], pa.binary()),
+        "places": pa.array([_planes(position[x].astype(np.uint32)) for x in parts], pa.binary()),
+    })
+
+
+def by_document(table: pa.Table) -> pa.Table:
+    """One row for each document of a bin, with its positions."""
+    doc, position = (np.concatenate([_numbers(x, kind) for x in table.column(name).to_pylist()]) for name, kind in (("docs", np.int64), ("places", np.uint32)))
     order = np.lexsort((position, doc))
-    doc, position = doc[order], position[order].astype(np.uint32)
+    doc, position = doc[order], position[order]
     names, begin = np.unique(doc, return_index=True)
     ends = np.append(begin, len(doc))[1:]
     return pa.table({"doc": names, "places": pa.array([position[a:b].tobytes() for a, b in zip(begin, ends, strict=True)], pa.binary())})
 
 
-def _gathered(lists: list) -> np.ndarray:
-    return np.frombuffer(b"".join(lists or []), np.uint32).astype(np.int64)
+def _positions(packed: bytes | None) -> np.ndarray:
+    return np.frombuffer(packed or b"", np.uint32).astype(np.int64)
 
 
 def _runs(texts: DataFrame, doc: str, text: str, length: int, buckets: int, kind: type, around: int = 0, anchors: str = "") -> DataFrame:
@@ -122,7 +138,7 @@ def _runs(texts: DataFrame, doc: str, text: str, length: int, buckets: int, kind
                 if around:
                     hit = np.zeros(len(word) + around + 1, bool)
                     for i, found in enumerate(part.column(of_anchors).to_pylist()):
-                        hit[first[i] + _gathered(found)] = True
+                        hit[first[i] + _positions(found)] = True
                     total = np.concatenate([[0], np.cumsum(hit)])
                     inside &= total[around + 1 :][: len(inside)] > total[: len(inside)]
                 at = np.flatnonzero(inside)
@@ -155,36 +171,36 @@ def repeated_passages(documents: DataFrame, name: str, doc_id: str = "doc_id", t
     def anchors(table: pa.Table) -> pa.Table:
         key, doc, position = unpack(table, np.uint32)
         if key is None:
-            return places(doc, position)
+            return places(doc, position, buckets)
         order = np.argsort(key, kind="stable")
         begin = np.flatnonzero(np.diff(key[order], prepend=key[order[0]] ^ 1) != 0)
         size = np.diff(np.append(begin, len(key)))
         blocks = np.add.reduceat((position[order] % block == 0).astype(np.int64), begin)
         hit = order[np.repeat((size > 1) & (blocks > 0), size)]
-        return places(doc[hit], position[hit])
+        return places(doc[hit], position[hit], buckets)
 
     def later(table: pa.Table) -> pa.Table:
         key, doc, position = unpack(table, np.uint64)
         if key is None:
-            return places(doc, position)
+            return places(doc, position, buckets)
         order = np.lexsort((position, doc, key))
         key, doc, position = key[order], doc[order], position[order]
         begin = np.flatnonzero(np.diff(key, prepend=key[0] ^ np.uint64(1)) != 0)
         size = np.diff(np.append(begin, len(key)))
         again = (doc != np.repeat(doc[begin], size)) | (position != np.repeat(position[begin], size))
-        return places(doc[again], position[again])
+        return places(doc[again], position[again], buckets)
 
     other, marks = fresh_name(documents, "other"), fresh_name(documents, "places")
 
     def beside(rows: DataFrame, how: str) -> DataFrame:
         """The documents with their places. Both joins deal out the same columns, so Spark moves the texts once."""
-        gathered = rows.groupBy(F.col("doc").alias(other)).agg(F.collect_list("places").alias(marks))
+        gathered = rows.groupBy("bin").applyInArrow(by_document, "doc bigint, places binary").select(F.col("doc").alias(other), F.col("places").alias(marks))
         return documents.join(gathered.hint("shuffle_hash"), F.col(doc) == F.col(other), how)
 
     texts = documents.select(F.col(doc).alias("doc"), F.col(text).alias("text"))
-    found = _runs(texts, "doc", "text", block, buckets, np.uint32).groupBy("bucket").applyInArrow(anchors, "doc bigint, places binary")
+    found = _runs(texts, "doc", "text", block, buckets, np.uint32).groupBy("bucket").applyInArrow(anchors, _PLACES)
     near = _runs(beside(found, "inner"), doc, text, length, buckets, np.uint64, length - block, marks)
-    repeats = near.groupBy("bucket").applyInArrow(later, "doc bigint, places binary")
+    repeats = near.groupBy("bucket").applyInArrow(later, _PLACES)
     return cut_out(beside(repeats, "left"), text, marks, name, length).drop(doc, other, marks)
 
 
@@ -201,7 +217,7 @@ def cut_out(documents: DataFrame, text: str, starts: str, name: str, length: int
                 change = np.zeros(len(words.hashes) + length + 1, np.int64)
                 for i, x in enumerate(found):
                     if x:
-                        start = words.first[i] + np.unique(_gathered(x))
+                        start = words.first[i] + np.unique(_positions(x))
                         change[start] += 1
                         change[start + length] -= 1
                 removed = np.cumsum(change)[: len(words.hashes)] > 0
