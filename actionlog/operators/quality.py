@@ -8,10 +8,11 @@ unpivoted to ``(counter_group, counter, value)`` rows, zeros included.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from actionlog.operators.validate import COUNTER_GROUPS, PROFILES, validate
+from actionlog.operators.visitors import calendar_date
 
 # Which rule set each job applies, and how the job counts bad code symbols:
 # "units" adds one per bad symbol and keeps the record's good symbols, "record"
@@ -77,6 +78,24 @@ def quarantine(records: DataFrame, profile: str) -> DataFrame:
     )
 
 
+def daily_quality_trend(records: DataFrame, lf_records: DataFrame) -> DataFrame:
+    """Rejected records per rule set, date and first failed check.
+
+    The clean rule set reads ``lf_records``, the others ``records``.  A date that
+    is no real calendar day written YYYY-MM-DD counts as NULL.  Columns: rule_set,
+    event_date, reject_reason, rejected, records (all that were read of that date).
+    """
+    verdicts = None
+    for name in PROFILES:
+        v = validate(lf_records if name == "clean" else records, name, keep=("event_date",))
+        v = v.select(F.lit(name).alias("rule_set"), "event_date", "reject_reason")
+        verdicts = v if verdicts is None else verdicts.union(v)
+    date = F.when(calendar_date(F.col("event_date")).isNotNull(), F.col("event_date")).alias("event_date")
+    cells = verdicts.groupBy("rule_set", date, "reject_reason").agg(F.count(F.lit(1)).alias("rejected"))
+    every = F.sum("rejected").over(Window.partitionBy("rule_set", "event_date"))
+    return cells.withColumn("records", every).where(F.col("reject_reason").isNotNull())
+
+
 def symbol_count_report(records: DataFrame) -> DataFrame:
     """Report of the per-date symbol count job.
 

@@ -258,6 +258,18 @@ QUARANTINE_HOURLY = _quarantine("hourly")
 QUARANTINE_DAILY = _quarantine("daily")
 QUARANTINE_CLEAN = _quarantine("clean", lf=True)
 
+DAILY_QUALITY_TREND = (
+    "WITH " + ", ".join(_validated(name, name == "clean", f"{name}_", with_=False) for name in _PROFILE_SQL)
+    + ", verdicts AS ("
+    + " UNION ALL ".join(f"SELECT '{name}' AS rule_set, event_date, reason FROM {name}_v" for name in _PROFILE_SQL)
+    + "), dated AS (SELECT rule_set, CASE WHEN regexp_full_match(event_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') "
+    "AND TRY_CAST(event_date AS DATE) IS NOT NULL THEN event_date END AS day, reason FROM verdicts), "
+    "cells AS (SELECT rule_set, day, reason, count(*) AS rejected FROM dated GROUP BY 1, 2, 3), "
+    "sums AS (SELECT *, sum(rejected) OVER (PARTITION BY rule_set, day) AS records FROM cells) "
+    "SELECT rule_set, day AS event_date, reason AS reject_reason, CAST(rejected AS BIGINT) AS rejected, "
+    "CAST(records AS BIGINT) AS records FROM sums WHERE reason IS NOT NULL"
+)
+
 LOG_RECORDS = f"WITH {_records(False)} SELECT stored_name, line_no, piece, record FROM recs"
 
 PARSE_LOG = f"WITH {_records(False)}, {_fields(True)} " + (
@@ -350,6 +362,27 @@ CUMULATIVE_UNIQUE_VISITORS = _DATED_VISITORS + (
     "JOIN f ON f.first_date <= days.event_date GROUP BY 1"
 )
 
+VISITOR_RETENTION_COHORTS = _DATED_VISITORS + (
+    ", c AS (SELECT first_date, CAST(count(*) AS BIGINT) AS cohort_users FROM f GROUP BY 1) "
+    "SELECT first_date AS cohort_date, CAST(CAST(event_date AS DATE) - CAST(first_date AS DATE) AS INTEGER) AS days_later, "
+    "cohort_users, CAST(count(DISTINCT user_id) AS BIGINT) AS active_users, "
+    "count(DISTINCT user_id) / cohort_users AS active_share "
+    "FROM d JOIN f USING (user_id) JOIN c USING (first_date) GROUP BY 1, 2, 3"
+)
+
+USER_SESSIONS = _HOURLY + (
+    ", d AS (SELECT DISTINCT text, user_id, event_date, event_time, used, returned FROM v WHERE reason IS NULL "
+    "AND user_id <> '' AND regexp_full_match(event_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') "
+    "AND regexp_full_match(event_time, '([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]')), "
+    "e AS (SELECT *, TRY_CAST(event_date || ' ' || event_time AS TIMESTAMP) AS moment FROM d), "
+    "g AS (SELECT *, moment - lag(moment) OVER (PARTITION BY user_id ORDER BY moment) > INTERVAL 30 MINUTE AS late "
+    "FROM e WHERE moment IS NOT NULL), "
+    "s AS (SELECT *, count(*) FILTER (late) OVER (PARTITION BY user_id ORDER BY moment) AS session FROM g) "
+    "SELECT user_id, min(moment) AS session_start, max(moment) AS session_end, CAST(count(*) AS BIGINT) AS records, "
+    "CAST(sum(used) AS BIGINT) AS total_used, CAST(sum(returned) AS BIGINT) AS total_returned "
+    "FROM s GROUP BY user_id, session"
+)
+
 APPROX_DAILY_UNIQUE_VISITORS = _validated("visitor") + (
     "SELECT event_date, CAST(count(DISTINCT user_id) AS DOUBLE) AS approx_visitors FROM v "
     "WHERE reason IS NULL GROUP BY 1"
@@ -554,6 +587,8 @@ QUERIES = {
     "daily_dominant_user": DAILY_DOMINANT_USER,
     "daily_new_visitors": DAILY_NEW_VISITORS,
     "cumulative_unique_visitors": CUMULATIVE_UNIQUE_VISITORS,
+    "visitor_retention_cohorts": VISITOR_RETENTION_COHORTS,
+    "user_sessions": USER_SESSIONS,
     "clean_daily_resource_totals": CLEAN_DAILY_RESOURCE_TOTALS,
     "clean_hourly_resource_totals": CLEAN_HOURLY_RESOURCE_TOTALS,
     "dedup_hourly_resource_totals": DEDUP_HOURLY_RESOURCE_TOTALS,
@@ -563,6 +598,7 @@ QUERIES = {
     "duplicate_records": DUPLICATE_RECORDS,
     "late_records": LATE_RECORDS,
     "file_quality_report": FILE_QUALITY_REPORT,
+    "daily_quality_trend": DAILY_QUALITY_TREND,
     "upload_outcomes_daily": UPLOAD_OUTCOMES_DAILY,
     "per_host_daily_totals": PER_HOST_DAILY_TOTALS,
     "log_ingest": LOG_INGEST,

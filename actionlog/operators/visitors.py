@@ -108,7 +108,8 @@ def daily_dominant_user(records: DataFrame) -> DataFrame:
     )
 
 
-def _dated_visitors(records: DataFrame) -> DataFrame:
+def dated_visitors(records: DataFrame) -> DataFrame:
+    """Visitor records whose date is a real calendar day, with that day as ``_day``."""
     v = visitor_records(records)
     return v.select("user_id", "event_date", calendar_date(F.col("event_date")).alias("_day")).where(
         F.col("_day").isNotNull()
@@ -123,7 +124,7 @@ def daily_new_visitors(records: DataFrame) -> DataFrame:
     one per date; joined on the date.  Columns: event_date, unique_visitors,
     new_visitors.
     """
-    v = _dated_visitors(records)
+    v = dated_visitors(records)
     daily = v.groupBy("event_date").agg(F.count_distinct("user_id").alias("unique_visitors"))
     first = v.groupBy("user_id").agg(F.min("_day").alias("_day"))
     new = first.groupBy("_day").agg(F.count(F.lit(1)).alias("new_visitors"))
@@ -140,7 +141,7 @@ def cumulative_unique_visitors(records: DataFrame) -> DataFrame:
     window over the per-date result (one row per date), not over records.
     Columns: event_date, cumulative_visitors.
     """
-    v = _dated_visitors(records)
+    v = dated_visitors(records)
     first = v.groupBy("user_id").agg(F.min("_day").alias("_day"))
     new = first.groupBy("_day").agg(F.count(F.lit(1)).alias("_new"))
     days = v.groupBy("event_date").agg(F.first("_day").alias("_day"))

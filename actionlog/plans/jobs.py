@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from actionlog.operators import aggregates as agg
-from actionlog.operators import files, filters, parsing, quality, resources, visitors
+from actionlog.operators import files, filters, parsing, quality, resources, sessions, visitors
 from actionlog.plans import profiles
 from actionlog.session import shared_dir
 from actionlog.sources import landing, sinks
@@ -155,6 +155,11 @@ def quarantine_clean(spark: SparkSession, tables: str) -> DataFrame:
     return _written(q.select("stored_name", "line_no", "line", "reject_reason"), "quarantine-clean")
 
 
+def daily_quality_trend(spark: SparkSession, tables: str) -> DataFrame:
+    """Rejected records of every rule set per date and first failed check."""
+    return quality.daily_quality_trend(_records(spark, tables), _lf_records(spark, tables))
+
+
 def file_quality_report(spark: SparkSession, tables: str) -> DataFrame:
     return quality.file_quality_report(_records(spark, tables))
 
@@ -219,6 +224,16 @@ def daily_new_visitors(spark: SparkSession, tables: str) -> DataFrame:
     return visitors.daily_new_visitors(_records(spark, tables))
 
 
+def visitor_retention_cohorts(spark: SparkSession, tables: str) -> DataFrame:
+    """Which share of the users first seen on a date is active again on later dates."""
+    return sessions.visitor_retention_cohorts(_records(spark, tables))
+
+
+def user_sessions(spark: SparkSession, tables: str) -> DataFrame:
+    """Each user's sessions, parted by more than 30 minutes without a record."""
+    return sessions.user_sessions(_records(spark, tables))
+
+
 def cumulative_unique_visitors(spark: SparkSession, tables: str) -> DataFrame:
     return visitors.cumulative_unique_visitors(_records(spark, tables))
 
