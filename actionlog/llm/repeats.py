@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from actionlog.llm.batches import fresh_name
 from actionlog.llm.words import full_runs, mixed, ngrams, slices, split_words
 
-_PACKED = "bucket int, keys binary, words binary, docs binary, first binary"
+_PACKED = "bucket int, keys binary, words binary, docs binary, versions binary, first binary"
 _LAST = (1 << 63) - 1
 
 
@@ -59,8 +59,24 @@ def settle(hashes: np.ndarray, doc: np.ndarray, position: np.ndarray, block: int
     return np.flatnonzero(still), copies if block else copies[(of != of[lead]) | (at != at[lead])]
 
 
-def pack(hashes: np.ndarray, word: np.ndarray, docs: np.ndarray, first: np.ndarray, buckets: int, kind: type, block: int) -> Iterator[tuple]:
-    """Rows of _PACKED for hashes that begin at word of texts docs, whose words begin at first.
+def in_order(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(order, begin): the order of rows by their keys, and where in it each group of equal keys begins."""
+    order = np.lexsort(keys[::-1])
+    new = np.ones(len(order), bool)
+    new[1:] = np.logical_or.reduce([np.diff(x[order]) != 0 for x in keys])
+    return order, np.flatnonzero(new)
+
+
+def ranks(*keys: np.ndarray) -> np.ndarray:
+    """Numbers that sort like the keys and are equal where all keys are."""
+    order, begin = in_order(*keys)
+    rank = np.empty(len(order), np.int64)
+    rank[order] = np.repeat(np.arange(len(begin)), np.diff(np.append(begin, len(order))))
+    return rank
+
+
+def pack(hashes: np.ndarray, word: np.ndarray, docs: np.ndarray, versions: np.ndarray, first: np.ndarray, buckets: int, kind: type, block: int) -> Iterator[tuple]:
+    """Rows of _PACKED for hashes that begin at word of texts (docs, versions), whose words begin at first.
 
     Settled hashes have no keys and go to buckets of their own, from number buckets on.
     """
@@ -68,9 +84,9 @@ def pack(hashes: np.ndarray, word: np.ndarray, docs: np.ndarray, first: np.ndarr
 
     def row(bucket: int, keys: bytes | None, own: np.ndarray) -> tuple:
         used = np.unique(text[own])
-        return bucket, keys, _planes(word[own].astype(np.uint32)), _planes(docs[used]), _planes(first[used].astype(np.uint32))
+        return bucket, keys, _planes(word[own].astype(np.uint32)), _planes(docs[used]), _planes(versions[used]), _planes(first[used].astype(np.uint32))
 
-    open_, settled = settle(hashes, docs[text], word - first[text], block)
+    open_, settled = settle(hashes, ranks(docs, versions)[text], word - first[text], block)
     if len(settled):
         yield row(buckets + int((hashes.sum() + np.uint64(word[-1])) % np.uint64(buckets)), None, np.sort(settled))
     bucket = ((hashes[open_] >> np.uint64(40)) % np.uint64(buckets)).astype(np.int32)
@@ -81,49 +97,51 @@ def pack(hashes: np.ndarray, word: np.ndarray, docs: np.ndarray, first: np.ndarr
         yield row(b, _planes(key[order[lo:hi]]), open_[order[lo:hi]])
 
 
-def unpack(table: pa.Table, kind: type) -> tuple[np.ndarray | None, np.ndarray, np.ndarray]:
-    """(key, document, position in it) of all hashes in the rows of a bucket; no keys if they are settled."""
+def unpack(table: pa.Table, kind: type) -> tuple[np.ndarray | None, np.ndarray, np.ndarray, np.ndarray]:
+    """(key, document, version, position in it) of all hashes in the rows of a bucket; no keys if they are settled."""
     parts = []
-    for row in table.select(["keys", "words", "docs", "first"]).to_pylist():
+    for row in table.select(["keys", "words", "docs", "versions", "first"]).to_pylist():
         word, first = _numbers(row["words"], np.uint32), _numbers(row["first"], np.uint32)
         at = np.searchsorted(first, word, "right") - 1
-        parts.append((_numbers(row["keys"] or b"", kind), _numbers(row["docs"], np.int64)[at], word - first[at]))
-    key, doc, position = (np.concatenate(x) for x in zip(*parts, strict=True))
-    return key if len(key) else None, doc, position
+        parts.append((_numbers(row["keys"] or b"", kind), _numbers(row["docs"], np.int64)[at], _numbers(row["versions"], np.int64)[at], word - first[at]))
+    key, doc, version, position = (np.concatenate(x) for x in zip(*parts, strict=True))
+    return key if len(key) else None, doc, version, position
 
 
-_PLACES = "bin int, docs binary, places binary"
+_PLACES = "bin int, docs binary, versions binary, places binary"
 
 
-def places(doc: np.ndarray, position: np.ndarray, bins: int) -> pa.Table:
+def places(doc: np.ndarray, version: np.ndarray, position: np.ndarray, bins: int) -> pa.Table:
     """Rows of _PLACES: positions in documents, packed for the bin of each document."""
-    bin_ = (mixed(doc.view(np.uint64)) % np.uint64(bins)).astype(np.int32)
-    order = np.lexsort((position, doc, bin_))
+    bin_ = (mixed(doc.view(np.uint64) ^ version.view(np.uint64)) % np.uint64(bins)).astype(np.int32)
+    order = np.lexsort((position, version, doc, bin_))
     names, begin = np.unique(bin_[order], return_index=True)
     parts = [order[lo:hi] for lo, hi in zip(begin, np.append(begin, len(order))[1:], strict=True)]
     return pa.table({
-        "bin": names, "docs": pa.array([_planes(doc[x]) for x in parts], pa.binary()),
+        "bin": names, "docs": pa.array([_planes(doc[x]) for x in parts], pa.binary()), "versions": pa.array([_planes(version[x]) for x in parts], pa.binary()),
         "places": pa.array([_planes(position[x].astype(np.uint32)) for x in parts], pa.binary()),
     })
 
 
 def by_document(table: pa.Table) -> pa.Table:
-    """One row for each document of a bin, with its positions."""
-    doc, position = (np.concatenate([_numbers(x, kind) for x in table.column(name).to_pylist()]) for name, kind in (("docs", np.int64), ("places", np.uint32)))
-    order = np.lexsort((position, doc))
-    doc, position = doc[order], position[order]
-    names, begin = np.unique(doc, return_index=True)
+    """One row for each version of a document in a bin, with its positions."""
+    kinds = {"docs": np.int64, "versions": np.int64, "places": np.uint32}
+    doc, version, position = (np.concatenate([_numbers(x, kind) for x in table.column(name).to_pylist()]) for name, kind in kinds.items())
+    order, begin = in_order(doc, version)
     ends = np.append(begin, len(doc))[1:]
-    return pa.table({"doc": names, "places": pa.array([position[a:b].tobytes() for a, b in zip(begin, ends, strict=True)], pa.binary())})
+    return pa.table({
+        "doc": doc[order[begin]], "version": version[order[begin]],
+        "places": pa.array([np.sort(position[order[a:b]]).tobytes() for a, b in zip(begin, ends, strict=True)], pa.binary()),
+    })
 
 
 def _positions(packed: bytes | None) -> np.ndarray:
     return np.frombuffer(packed or b"", np.uint32).astype(np.int64)
 
 
-def _runs(texts: DataFrame, doc: str, text: str, length: int, buckets: int, kind: type, around: int = 0, anchors: str = "") -> DataFrame:
+def _runs(texts: DataFrame, doc: str, version: str, text: str, length: int, buckets: int, kind: type, around: int = 0, anchors: str = "") -> DataFrame:
     """Packed hashes of runs of length words: all of them, or those with an anchor in their first around + 1 words."""
-    of_doc, of_text, of_anchors = (texts.columns.index(x) if x else -1 for x in (doc, text, anchors))
+    of_doc, of_version, of_text, of_anchors = (texts.columns.index(x) if x else -1 for x in (doc, version, text, anchors))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = [x.split()[0] for x in _PACKED.split(",")]
@@ -142,10 +160,10 @@ def _runs(texts: DataFrame, doc: str, text: str, length: int, buckets: int, kind
                     total = np.concatenate([[0], np.cumsum(hit)])
                     inside &= total[around + 1 :][: len(inside)] > total[: len(inside)]
                 at = np.flatnonzero(inside)
-                docs = part.column(of_doc).to_numpy(zero_copy_only=False).astype(np.int64)
+                docs, versions = (part.column(x).to_numpy(zero_copy_only=False).astype(np.int64) for x in (of_doc, of_version))
                 if not len(at):
                     continue
-                for row in pack(ngrams(word, length)[at], at, docs, first[:-1], buckets, kind, 0 if around else length):
+                for row in pack(ngrams(word, length)[at], at, docs, versions, first[:-1], buckets, kind, 0 if around else length):
                     yield pa.RecordBatch.from_arrays([pa.array(row[:1], pa.int32())] + [pa.array([x], pa.binary()) for x in row[1:]], names=names)
 
     return texts.mapInArrow(run, _PACKED)
@@ -159,49 +177,54 @@ def repeated_passages(documents: DataFrame, name: str, doc_id: str = "doc_id", t
     with a smaller id, or before it in its own. Each word in such a window is
     removed. Fields: n_words, n_removed, and text without the removed words
     and the space after each. A null text stays null and has no words. Null
-    ids come after all others; rows with equal ids count as one place, so
-    neither repeats the other.
+    ids come after all others. Texts that share an id, or have none, are
+    versions in order of their hash, and a later one repeats an earlier one.
+    Rows equal in id and text count as one place, so neither repeats the other.
     """
     block = length // 2
     doc = fresh_name(documents, "doc")
     documents = documents.withColumn(doc, F.coalesce(F.col(doc_id).cast("bigint"), F.lit(_LAST)))
+    version = fresh_name(documents, "version")
+    shared_ids = not documents.groupBy(doc).count().where("count > 1").isEmpty()
+    # hashes don't compress, so they only travel where ids alone don't tell texts apart
+    documents = documents.withColumn(version, F.xxhash64(text) if shared_ids else F.lit(0).cast("bigint"))
     size = documents.agg(F.sum(F.length(text))).first()[0] or 0
     buckets = max(12, -(-size // (6 * task_words)))
 
     def anchors(table: pa.Table) -> pa.Table:
-        key, doc, position = unpack(table, np.uint32)
+        key, doc, version, position = unpack(table, np.uint32)
         if key is None:
-            return places(doc, position, buckets)
+            return places(doc, version, position, buckets)
         order = np.argsort(key, kind="stable")
         begin = np.flatnonzero(np.diff(key[order], prepend=key[order[0]] ^ 1) != 0)
         size = np.diff(np.append(begin, len(key)))
         blocks = np.add.reduceat((position[order] % block == 0).astype(np.int64), begin)
         hit = order[np.repeat((size > 1) & (blocks > 0), size)]
-        return places(doc[hit], position[hit], buckets)
+        return places(doc[hit], version[hit], position[hit], buckets)
 
     def later(table: pa.Table) -> pa.Table:
-        key, doc, position = unpack(table, np.uint64)
+        key, doc, version, position = unpack(table, np.uint64)
         if key is None:
-            return places(doc, position, buckets)
-        order = np.lexsort((position, doc, key))
-        key, doc, position = key[order], doc[order], position[order]
+            return places(doc, version, position, buckets)
+        order = np.lexsort((position, version, doc, key))
+        key, doc, version, position = key[order], doc[order], version[order], position[order]
         begin = np.flatnonzero(np.diff(key, prepend=key[0] ^ np.uint64(1)) != 0)
         size = np.diff(np.append(begin, len(key)))
-        again = (doc != np.repeat(doc[begin], size)) | (position != np.repeat(position[begin], size))
-        return places(doc[again], position[again], buckets)
+        again = np.logical_or.reduce([x != np.repeat(x[begin], size) for x in (doc, version, position)])
+        return places(doc[again], version[again], position[again], buckets)
 
-    other, marks = fresh_name(documents, "other"), fresh_name(documents, "places")
+    other, other_version, marks = (fresh_name(documents, x) for x in ("other", "other_version", "places"))
 
     def beside(rows: DataFrame, how: str) -> DataFrame:
         """The documents with their places. Both joins deal out the same columns, so Spark moves the texts once."""
-        gathered = rows.groupBy("bin").applyInArrow(by_document, "doc bigint, places binary").select(F.col("doc").alias(other), F.col("places").alias(marks))
-        return documents.join(gathered.hint("shuffle_hash"), F.col(doc) == F.col(other), how)
+        gathered = rows.groupBy("bin").applyInArrow(by_document, "doc bigint, version bigint, places binary").select(F.col("doc").alias(other), F.col("version").alias(other_version), F.col("places").alias(marks))
+        return documents.join(gathered.hint("shuffle_hash"), (F.col(doc) == F.col(other)) & (F.col(version) == F.col(other_version)), how)
 
-    texts = documents.select(F.col(doc).alias("doc"), F.col(text).alias("text"))
-    found = _runs(texts, "doc", "text", block, buckets, np.uint32).groupBy("bucket").applyInArrow(anchors, _PLACES)
-    near = _runs(beside(found, "inner"), doc, text, length, buckets, np.uint64, length - block, marks)
+    texts = documents.select(F.col(doc).alias("doc"), F.col(version).alias("version"), F.col(text).alias("text"))
+    found = _runs(texts, "doc", "version", "text", block, buckets, np.uint32).groupBy("bucket").applyInArrow(anchors, _PLACES)
+    near = _runs(beside(found, "inner"), doc, version, text, length, buckets, np.uint64, length - block, marks)
     repeats = near.groupBy("bucket").applyInArrow(later, _PLACES)
-    return cut_out(beside(repeats, "left"), text, marks, name, length).drop(doc, other, marks)
+    return cut_out(beside(repeats, "left"), text, marks, name, length).drop(doc, version, other, other_version, marks)
 
 
 def cut_out(documents: DataFrame, text: str, starts: str, name: str, length: int) -> DataFrame:

@@ -113,6 +113,17 @@ def test_rows_with_equal_ids_repeat_nothing_of_each_other(spark):
     assert sorted(repeats.repeated_passages(rows, "cut").select("cut.n_removed").toPandas().n_removed) == [0, 0, 30]
 
 
+def test_texts_that_share_an_id_keep_their_own_words(spark):
+    """Repeats of the long texts lie beyond the end of the short ones."""
+    words = lambda a, b: " ".join(map(str, range(a, b)))
+    rows = [(0, words(0, 30))] + [x for i in (1, None) for x in ((i, words(100, 200) + " " + words(0, 30)), (i, words(500, 525)), (i, "short"))] + [(None, words(300, 340) + " x"), (None, "y " + words(300, 340))]
+    got = repeats.repeated_passages(spark.createDataFrame(rows, "doc_id bigint, text string"), "cut").select("doc_id", "text", "cut.n_removed", F.col("cut.text").alias("kept")).collect()
+    gone = {(r.doc_id, r.text): r.n_removed for r in got}
+    assert [gone[x] for x in rows[:7]] == [0, 30, 0, 0, 130, 25, 0]
+    assert sorted(gone[x] for x in rows[7:]) == [0, 40]
+    assert next(r.kept for r in got if r.n_removed == 30) == words(100, 200)
+
+
 @pytest.mark.parametrize("pass_chars", [10_000_000, 60])
 def test_contamination_against_search_by_words(spark, texts, pass_chars):
     split = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lower(t))
