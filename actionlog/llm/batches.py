@@ -5,7 +5,8 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from actionlog.llm.words import slices
@@ -19,6 +20,23 @@ def fresh_name(rows: DataFrame, name: str) -> str:
     return name
 
 
+def row_hash(rows: DataFrame) -> Column:
+    """A hash of all columns of a row but maps, which have no order."""
+    return F.xxhash64(*[c for c, kind in rows.dtypes if "map<" not in kind])
+
+
+def join_once(rows: DataFrame, found: DataFrame, name: str) -> DataFrame:
+    """The rows whose hash is in found, with its value as a column called name.
+
+    found has (row, copies, value): a row_hash, how many rows have it, and what
+    belongs to them. Rows that are equal in all columns become one.
+    """
+    key = fresh_name(rows, "row")
+    joined = rows.join(found.select(F.col("row").alias(key), F.col("value").alias(name)), row_hash(rows) == F.col(key))
+    repeated = not found.where("copies > 1").isEmpty()
+    return (joined.dropDuplicates([key]) if repeated else joined).drop(key)
+
+
 def annotate(rows: DataFrame, text: str, name: str, schema: str, function: Callable[[pa.Array], list]) -> DataFrame:
     """Adds a struct column computed from a text column, keeping rows and their other columns.
 

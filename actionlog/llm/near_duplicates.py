@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from actionlog.llm.batches import annotate, fresh_name
+from actionlog.llm.batches import annotate, fresh_name, join_once, row_hash
 from actionlog.llm.components import connected_components
 from actionlog.llm.words import mixed, ngrams, split_words
 from actionlog.session import checkpointed
@@ -195,12 +195,18 @@ def similarity_groups(documents: DataFrame, doc_id: str = "doc_id", text: str =
     with what this left outside the cluster's largest group.
     """
     texts = documents.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
+    return grouped_rows(texts, length, percent, task_shingles).select("doc_id", "n_shingles", "component_id")
+
+
+def grouped_rows(texts: DataFrame, length: int = 5, percent: int = 75, task_shingles: int = 4_000_000) -> DataFrame:
+    """similarity_groups() of (doc_id, text, ...) with all columns but the text, and with group, which tells groups apart even if they share an id."""
+    others = [c for c in texts.columns if c != "text"]
 
     def describe(texts: pa.Array) -> list:
         sets = list(shingle_sets(texts, length))
         return [pa.array([len(s) for s in sets], pa.int64()), pa.array([set_digest(s) for s in sets], pa.int64()), pa.array([min_hash_keys(s) if len(s) else None for s in sets], pa.list_(pa.int64()))]
 
-    sets = checkpointed(annotate(texts, "text", "set", "n bigint, node bigint, keys array<bigint>", describe).select("doc_id", "set.*"))
+    sets = checkpointed(annotate(texts, "text", "set", "n bigint, node bigint, keys array<bigint>", describe).select(*others, "set.*"))
     classes = sets.where("n > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("n").alias("n"), F.first("keys").alias("keys"))
     keyed = classes.select("node", F.explode("keys").alias("key"))
     shared = keyed.groupBy("key").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub <> last").select("key", "hub")
@@ -217,7 +223,7 @@ def similarity_groups(documents: DataFrame, doc_id: str = "doc_id", text: str =
         sets = list(shingle_sets(texts, length))
         return [pa.array([set_digest(s) for s in sets], pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary())]
 
-    wanted = texts.join(members.withColumnRenamed("doc_id", "_doc_id"), F.col("doc_id").eqNullSafe(F.col("_doc_id"))).drop("_doc_id")
+    wanted = texts.select("doc_id", "text").join(members.withColumnRenamed("doc_id", "_doc_id"), F.col("doc_id").eqNullSafe(F.col("_doc_id"))).drop("_doc_id")
     spelled = annotate(wanted, "text", "set", "digest bigint, shingles binary", spell).where("set.digest = node")
     spelled = spelled.select("node", "root", "part", "block", "blocks", "n", F.col("set.shingles").alias("shingles"), F.col("node").alias("label"))
     large = members.where("blocks > 1").limit(1).count() > 0
@@ -241,13 +247,23 @@ def similarity_groups(documents: DataFrame, doc_id: str = "doc_id", text: str =
 
     ids = classes.select("node", "doc_id").join(groups.withColumnRenamed("node", "_node"), F.col("node") == F.col("_node"), "left").select("node", "doc_id", F.coalesce("root", "node").alias("root"))
     smallest = ids.groupBy("root").agg(F.min("doc_id").alias("component_id")).withColumnRenamed("root", "_root")
-    named = ids.join(smallest, F.col("root") == F.col("_root")).select(F.col("node").alias("_node"), "component_id")
+    named = ids.join(smallest, F.col("root") == F.col("_root")).select(F.col("node").alias("_node"), "root", "component_id")
     key = F.when(F.col("n") > 0, F.col("node")).otherwise(F.xxhash64("doc_id", F.lit("empty")))
-    return sets.select("doc_id", "n", key.alias("key")).join(named, F.col("key") == F.col("_node"), "left").select("doc_id", F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
+    return sets.select(*others, "n", key.alias("key")).join(named, F.col("key") == F.col("_node"), "left").select(
+        *others, F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"),
+        F.when(F.col("n") > 0, F.col("root")).alias("group"),
+    )
 
 
-def one_of_each_group(documents: DataFrame, doc_id: str = "doc_id") -> DataFrame:
-    """The documents that have the smallest id of their similarity group, with their columns as they are."""
-    first = similarity_groups(documents, doc_id).where("doc_id <=> component_id").select(F.col("doc_id").alias("_kept")).distinct()
+def one_of_each_group(documents: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """One document of each similarity group, with its columns as they are.
+
+    It is the one with the smallest id, and of several with that id, or if none
+    has one, the one with the smallest hash. Documents without words are in no
+    group and stay; rows that are equal in all columns count as one.
+    """
+    rows = grouped_rows(documents.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), row_hash(documents).alias("row")))
+    counted = rows.groupBy(F.coalesce("group", "row").alias("group"), "doc_id", "row").agg(F.count(F.lit(1)).alias("copies"))
+    first = counted.groupBy("group").agg(F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row", "copies")).alias("first"))
     kept = fresh_name(documents, "kept")
-    return documents.join(first.withColumnRenamed("_kept", kept), F.col(doc_id).eqNullSafe(F.col(kept)), "left_semi")
+    return join_once(documents, checkpointed(first.select("first.row", "first.copies", F.lit(True).alias("value"))), kept).drop(kept)

@@ -81,6 +81,14 @@ def test_one_document_of_each_group_stays(spark, texts):
     assert {r.doc_id for r in kept.collect()} == {root for _, root in similarity_by_pairs(texts).values()}
 
 
+def test_copies_with_equal_or_no_ids_go(spark):
+    a, b, c = ("one two three four five six " + x for x in ("a a a a a", "b b b b b", "c c c c c"))
+    rows = [(1, a), (1, a), (1, b), (None, b), (None, c), (None, c), (None, c + " c"), (None, None), (None, "alone"), (2, ""), (3, ""), (3, "")]
+    kept = near_duplicates.one_of_each_group(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    got = Counter((r.doc_id, (r.text or "-").replace(c + " c", c)) for r in kept)
+    assert got == Counter([(1, a), (1, b), (None, c), (None, "-"), (None, "alone"), (2, "-"), (3, "-")])
+
+
 def test_repeats_are_removed_word_by_word(spark, texts):
     seen, want = set(), {}
     for i, t in enumerate(texts):
