@@ -9,9 +9,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from actionlog.llm.batches import fresh_name, join_once, row_hash
 from actionlog.session import checkpointed
 
 WORD = r"[^\x20\x09-\x0D]+"
+_SPAN = "struct<begin: bigint, end: bigint>"
 
 
 def target_sizes(sources: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most: float = 3) -> DataFrame:
@@ -64,8 +66,12 @@ def apportion(rows: DataFrame, claim: str, seats: Column, key: list[str], group:
     return ranked.groupBy(*rows.columns, "_low").agg(won.alias("_won")).withColumn("quota", F.col("_low") + F.col("_won")).drop("_low", "_won")
 
 
-def mix(documents: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str = "source", weights: tuple[float, ...] = (5, 2, 1), most: int = 3, shard_words: int = 4_000_000, seed: int = 17) -> DataFrame:
-    """How many words the mix takes of each document: doc_id, size, source_size, target, taken.
+def taken_words(documents: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str = "source", weights: tuple[float, ...] = (5, 2, 1), most: int = 3, shard_words: int = 4_000_000, seed: int = 17) -> DataFrame:
+    """Which words the mix takes of each document: row, doc_id, size, source_size, target, taken, repeats, spans.
+
+    The entire text is taken repeats times, and each of spans (begin, end), in
+    words, once more; taken is the number of all these words. row is the
+    row_hash of the document.
 
     Documents of a source are dealt to shards of about shard_words words by a
     seeded hash of their id. Blocks of equal length (a thousandth of the mean
@@ -77,7 +83,7 @@ def mix(documents: DataFrame, doc_id: str = "doc_id", text: str = "text", source
     A null or empty text has size 0 and takes nothing; a null source is a source
     of its own; documents with equal ids stay separate rows.
     """
-    sized = checkpointed(documents.select(F.col(doc_id).alias("doc_id"), F.col(source).cast("string").alias("source"), F.coalesce(F.regexp_count(F.col(text), F.lit(WORD)), F.lit(0)).cast("bigint").alias("size")))
+    sized = checkpointed(documents.select(row_hash(documents).alias("row"), F.col(doc_id).alias("doc_id"), F.col(source).cast("string").alias("source"), F.coalesce(F.regexp_count(F.col(text), F.lit(WORD)), F.lit(0)).cast("bigint").alias("size")))
     targets = target_sizes(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, most)
     whole = Window.partitionBy(F.lit(0))
     block = F.greatest(F.lit(1), F.least(F.lit(256), F.floor(F.sum("source_size").over(whole) / (1000 * F.count(F.lit(1)).over(whole)))))
@@ -87,7 +93,7 @@ def mix(documents: DataFrame, doc_id: str = "doc_id", text: str = "text", source
 
     dealt = sized.join(quotas.select(F.col("source").alias("_source"), "shards"), F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
     dealt = dealt.withColumn("order", F.xxhash64("doc_id", F.lit(seed))).withColumn("shard", F.pmod("order", "shards")).drop("shards")
-    within = Window.partitionBy("source", "shard").orderBy("order", "doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
+    within = Window.partitionBy("source", "shard").orderBy("order", "doc_id", "size", "row").rowsBetween(Window.unboundedPreceding, -1)
     placed = dealt.withColumn("start", F.coalesce(F.sum("size").over(within), F.lit(0)))
 
     shards = dealt.groupBy("source", "shard").agg(F.sum("size").alias("shard_size")).join(quotas.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
@@ -102,8 +108,35 @@ def mix(documents: DataFrame, doc_id: str = "doc_id", text: str = "text", source
     joined = placed.join(shards, F.col("source").eqNullSafe(F.col("_source")) & (F.col("shard") == F.col("_shard")))
 
     def overlap(begin: Column, end: Column) -> Column:
-        return F.greatest(F.lit(0), F.least(end, F.col("start") + F.col("size")) - F.greatest(begin, F.col("start")))
+        first = F.greatest(begin - F.col("start"), F.lit(0)).cast("bigint")
+        return F.struct(first.alias("begin"), F.greatest(first, F.least(end - F.col("start"), F.col("size"))).cast("bigint").alias("end"))
 
     stop = F.col("from") + F.col("rest")
-    partly = overlap(F.col("from"), F.least(stop, F.col("shard_size"))) + overlap(F.lit(0), stop - F.col("shard_size"))
-    return joined.select("doc_id", "size", "source_size", "target", (F.col("rounds") * F.col("size") + partly).cast("bigint").alias("taken"))
+    length = lambda x: x["end"] - x["begin"]
+    spans = F.array(overlap(F.lit(0), stop - F.col("shard_size")), overlap(F.col("from"), F.least(stop, F.col("shard_size"))))
+    found = joined.withColumn("spans", F.filter(spans, lambda x: length(x) > 0))
+    entire = F.exists("spans", lambda x: length(x) == F.col("size"))
+    found = found.withColumn("repeats", (F.col("rounds") + entire.cast("int")).cast("bigint")).withColumn("spans", F.when(entire, F.array().cast(f"array<{_SPAN}>")).otherwise(F.col("spans")))
+    taken = F.col("repeats") * F.col("size") + F.aggregate("spans", F.lit(0).cast("bigint"), lambda n, x: n + length(x))
+    return found.select("row", "doc_id", "size", "source_size", "target", taken.alias("taken"), "repeats", "spans")
+
+
+def mix(documents: DataFrame, *args, **kwargs) -> DataFrame:
+    """How many words the mix takes of each document: doc_id, size, source_size, target, taken. Arguments are those of taken_words()."""
+    return taken_words(documents, *args, **kwargs).select("doc_id", "size", "source_size", "target", "taken")
+
+
+def mixed_documents(documents: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str = "source", **kwargs) -> DataFrame:
+    """The mix itself: a row for each time that a text, or a span of it, is taken, with the document's other columns.
+
+    Documents of which nothing is taken have no row. Further arguments are those of taken_words().
+    """
+    taken = taken_words(documents, doc_id, text, source, **kwargs).where("taken > 0")
+    entire = F.array_repeat(F.lit(None).cast(_SPAN), F.col("repeats").cast("int"))
+    found = taken.select("row", F.concat(entire, "spans").alias("spans")).groupBy("row").agg(F.count(F.lit(1)).alias("copies"), F.flatten(F.collect_list("spans")).alias("value"))
+    span = fresh_name(documents, "span")
+    rows = join_once(documents, checkpointed(found), span).withColumn(span, F.explode(span))
+    begin, end = F.col(span)["begin"].cast("int"), F.col(span)["end"].cast("int")
+    words = F.regexp_extract_all(text, F.lit(WORD + r"[\x20\x09-\x0D]*"), F.lit(0))
+    part = F.rtrim(F.array_join(F.slice(words, begin + 1, end - begin), ""), F.lit(" \t\n\x0b\x0c\r"))
+    return rows.withColumn(text, F.when(F.col(span).isNull(), F.col(text)).otherwise(part)).drop(span)

@@ -36,8 +36,8 @@ def decontamination_stage(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def mixing_stage(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """How many words of each document the training mix takes."""
-    return mixing.mix(docs)
+    """The texts and parts of texts that the training mix takes, each as often as it does."""
+    return mixing.mixed_documents(docs).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 STAGES = [

@@ -185,6 +185,25 @@ def test_mix_reaches_its_targets(spark, sizes):
         assert abs(own.taken.sum() - target[i]) <= 2
 
 
+def test_the_mix_holds_the_words_it_takes(spark):
+    """Every word is another, so each can be counted in the mix; two rows are equal, and two more share an id."""
+    sizes = [40, 3, 0, 25, 7, 60, 1, 12]
+    rows = [(i, "\n ".join(f"w{i}.{k}" for k in range(n)), "ab"[i % 2], {}) for i, n in enumerate(sizes)]
+    rows += [rows[0], (3, "x y\tz", "b", {}), (None, None, None, {})]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string, span map<string, int>")
+    for weights in ((5, 2, 1), (1, 9)):
+        plan = mixing.taken_words(docs, weights=weights, shard_words=50).collect()
+        got = mixing.mixed_documents(docs, weights=weights, shard_words=50)
+        assert got.columns == docs.columns
+        want = Counter()
+        for p in plan:
+            text = next(t for i, t, _, _ in rows if i == p.doc_id and len(words_of(t)) == p["size"])
+            for a, b in [(0, p["size"])] * p.repeats + [tuple(x) for x in p.spans]:
+                want.update((p.doc_id, w) for w in words_of(text)[a:b])
+        assert sum(want.values()) == sum(p.taken for p in plan) > 100 and any(p.spans for p in plan)
+        assert Counter((r.doc_id, w) for r in got.collect() for w in words_of(r.text)) == want
+
+
 def test_seats_go_to_highest_quotients(spark):
     claims = [53, 24, 23, 1, 1]
     won = Counter()
