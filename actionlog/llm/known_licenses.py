@@ -34,12 +34,79 @@ LICENSES = [
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
 ]
 
+#: (identifier, SHA-256 of the canonical text) of long licences, with and without what follows their terms.
+LONG_LICENSES = [
+    ("Apache-2.0", "ef36af97727268b60fb709836c24580bed9887f649dba6f0fd9ef4b18232fd25"),
+    ("Apache-2.0", "119e2da0e9ec849d113a40405b338c1bbbd2ef9194c22bf2740fa4e195411c40"),
+    ("Apache-2.0", "824065d72ca31b7c727341396be4cf76f464b15d9bef680a3638007ce92a009f"),
+    ("Artistic-1.0-Perl", "08f1dc258c8f9e175155356aa1dd0dead8cfdec586bc1bb4c8b1452699a91702"),
+    ("BSD-3-Clause", "21ce5e311a0ef74591e636cf6d0a236029bcaa0ee86324ac68d5748657aa8651"),
+    ("CC0-1.0", "96bdc7f63190fb4bd1ae584b890300ed7517d858b34c945642a3b9b2f1612a5f"),
+    ("GFDL-1.2-only", "15f6a8d360ffdecc988c29279c00f23e20de17f14f2a06572ab0d41de6e98b7b"),
+    ("GFDL-1.3-only", "2d36daeff2ad303badb6dee8149748be25e22974dd468e1e8a55cf40f16fc01d"),
+    ("GPL-1.0-only", "8f586b09c093668e2db772bdcfc1d5dc0b03e0e862fccbff035e1bf134e9b224"),
+    ("GPL-1.0-only", "6375a768fd262bf5281905a9585411d2d0fb4ea15cb08cfcba49f73fedb82abc"),
+    ("GPL-1.0-only", "89f75ffda938e788be38679f9f83e317c2a03398fccf03ee60505d44d1bf9f70"),
+    ("GPL-2.0-only", "efe73660e5476cf0368fc0fc143f624ff9d1b73c4484b14a9969dd20c5786821"),
+    ("GPL-2.0-only", "e1270b653c300290e7c039142bccb8776f9b5d14e8a05bc4e87dc7d1614a3b34"),
+    ("GPL-2.0-only", "6d332dc4c3c5293a73c6c9da402f9bbc970b3bb1eb472f577e00580573469808"),
+    ("GPL-3.0-only", "eaab5d82fdcca441d83a1913bbf07e4de3a739e190578c0bffde24f84e93bb2a"),
+    ("GPL-3.0-only", "ac6b52d57c0104e687039148f7b8e370e04c9bb5705bb786f8ef814eb65e8636"),
+    ("GPL-3.0-only", "092a7f3b82e6c22949b46388bca99e725b6e756f1c2b1e3f575447fbd44b6191"),
+    ("LGPL-2.0-only", "61af4dcea4e412e8ccfb8877fd2762bd6d962f8d42a9fa2c06cf7b4613f2c908"),
+    ("LGPL-2.0-only", "504542bce5421b0f5a7e63ddb55443ccb300b27a65ba6bfc1370fed16a3af260"),
+    ("LGPL-2.0-only", "430627da7218a92ab4a6d75d5140cdb70ee750be7a53f913299b37e0d1b0eea2"),
+    ("LGPL-2.1-only", "4d55922bdeafabde164d75448bbfb0b474bf952bbb541325364010900acd9891"),
+    ("LGPL-2.1-only", "48d2010e70a815a564f914b0c7c1e80d7a6843793348fed3684c957112fe0aa4"),
+    ("LGPL-2.1-only", "bf2f0c6bf1c47b3b1e3cbedeefecddd1e7db21d1919858d45c2f918efaf426df"),
+    ("LGPL-3.0-only", "aae2b222477171fb64e298e7965e768a9a6f85320646b266c94399ac029d42be"),
+    ("MPL-1.1", "cbbde7eeab9b4d180dc00b34252f800e97fb1cddbab38ed8c0c73b956dc2cbf6"),
+    ("MPL-2.0", "6fedd8db6adb0e102fc0f69b9e1501d2edaf25940e34910831cab46f9f5d4e4d"),
+]
+
+#: Names by which a line states a licence; case, punctuation and the article before them don't matter.
+NAMES = {
+    "MIT": ["MIT", "MIT License", "Expat License"],
+    "ISC": ["ISC", "ISC License"],
+    "0BSD": ["0BSD", "Zero-Clause BSD License", "BSD Zero Clause License"],
+    "BSD-2-Clause": ["BSD-2-Clause", "BSD 2-Clause License", "2-Clause BSD License", "Simplified BSD License"],
+    "BSD-3-Clause": ["BSD-3-Clause", "BSD 3-Clause License", "3-Clause BSD License", "New BSD License", "Modified BSD License"],
+    "Apache-2.0": ["Apache-2.0", "Apache 2.0 License", "Apache License 2.0", "Apache License v2.0", "Apache License, Version 2.0", "Apache License Version 2.0 (Apache-2.0)"],
+    "CC0-1.0": ["CC0", "CC0-1.0", "CC0 1.0 License", "CC0 1.0 Universal", "Creative Commons Zero v1.0 Universal", "Creative Commons CC0 1.0 Universal"],
+    "Unlicense": ["Unlicense"],
+    "Artistic-2.0": ["Artistic-2.0", "Artistic License 2.0"],
+    "BSL-1.0": ["BSL-1.0", "Boost Software License 1.0", "Boost Software License, Version 1.0"],
+}
+for _version in ("1.1", "2.0"):
+    NAMES[f"MPL-{_version}"] = [f"MPL-{_version}", f"MPL {_version} License"] + [f"Mozilla Public License{x}{_version}" for x in (" ", " v", ", version ")]
+for _version in ("1.0", "2.0"):
+    NAMES[f"EPL-{_version}"] = [f"EPL-{_version}"] + [f"Eclipse Public License{x}{_version}" for x in (" ", " v", ", version ")]
+for _short, _long, _versions in (
+    ("GPL", "General Public License", ("1.0", "2.0", "3.0")), ("LGPL", "Lesser General Public License", ("2.1", "3.0")),
+    ("LGPL", "Library General Public License", ("2.0",)), ("AGPL", "Affero General Public License", ("3.0",)), ("GFDL", "Free Documentation License", ("1.1", "1.2", "1.3")),
+):
+    for _version in _versions:
+        _names = [
+            f"{name}{between}{number}" for name in (_short, f"GNU {_short}", f"GNU {_long}", f"GNU {_long} ({_short})")
+            for between in (" ", " v", "v", " version ") for number in {_version, _version.removesuffix(".0")}
+        ]
+        NAMES[f"{_short}-{_version}-only"] = _names + [f"{x} only" for x in _names]
+        NAMES[f"{_short}-{_version}-or-later"] = [x + y for x in _names for y in (" or later", " or any later version", " or (at your option) any later version")]
+_TERMS = {"BY": "Attribution", "SA": "ShareAlike", "NC": "NonCommercial", "ND": "NoDerivatives"}
+for _terms in ("BY", "BY-SA", "BY-NC", "BY-ND", "BY-NC-SA", "BY-NC-ND"):
+    for _version, _area in (("2.0", "Generic"), ("2.5", "Generic"), ("3.0", "Unported"), ("4.0", "International")):
+        _short, _long = f"CC {_terms} {_version}", f"Creative Commons {'-'.join(_TERMS[x] for x in _terms.split('-'))} {_version}"
+        _names = [_short, f"Creative Commons {_terms} {_version}", _long, f"{_long} {_area}"]
+        _names += [f"{x} License" for x in _names]
+        NAMES[f"CC-{_terms}-{_version}"] = _names + [f"{x} ({_short})" for x in _names[2:]]
+
 #: Spellings that mean the same in a licence: (variant, spelling used for comparison), lower case.
 EQUIVALENT_SPELLINGS = [
     ("licence", "license"),
     ("sub-license", "sublicense"),
     ("non-infringement", "noninfringement"),
     ("non-commercial", "noncommercial"),
+    ("share-alike", "sharealike"),
     ("copyright owner", "copyright holder"),
     ("organisation", "organization"),
     ("authorisation", "authorization"),

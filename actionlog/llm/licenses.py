@@ -9,11 +9,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from actionlog.llm.known_licenses import EQUIVALENT_SPELLINGS, LICENSES
+from actionlog.llm.known_licenses import EQUIVALENT_SPELLINGS, LICENSES, LONG_LICENSES, NAMES
 
 #: A line that states whose copyright it is, and not what a licence says about copyright.
 _COPYRIGHT_LINE = r"(?m)^[^\p{L}\p{N}\n]*(?:copyright[^\p{L}\n]*(?:\(c\)|©|\d)|\(c\)[^\p{L}\n]*\d|©|all rights reserved).*$"
 
+#: What stands before the name of a licence in a line that states it, in canonical form.
+_LEAD_IN = (
+    r"(?m)^ ?(?:(?:(?:this|these|the|all|our) (?:\p{L}+ ){1,3}(?:is|are) )?(?:hereby )?(?:made )?(?:dual )?"
+    r"(?:licensed|released|distributed|published|available|provided|shared|covered) (?:under|by) (?:the )?(?:terms of )?(?:(?:the|an?) )?"
+    r"|(?:spdx license identifier|license) )"
+)
+
 
 def canonical_lines(text: Column) -> Column:
     """A text in lower case with usual spellings, without copyright lines and punctuation, its lines kept apart."""
@@ -29,8 +36,10 @@ def canonical(lines: Column) -> Column:
 
 
 def known_licenses(spark: SparkSession) -> DataFrame:
-    """The licences and notices that come with this package: license_id, text."""
-    return spark.createDataFrame(LICENSES, "license_id string, text string")
+    """The licences and notices that come with this package: license_id, and either text or the sha256 of the canonical text."""
+    notices = [(license_id, f"Licensed under {name}") for license_id, names in NAMES.items() for name in names]
+    rows = [(*x, None) for x in LICENSES + notices] + [(license_id, None, sha256) for license_id, sha256 in LONG_LICENSES]
+    return spark.createDataFrame(rows, "license_id string, text string, sha256 string")
 
 
 def license_matches(documents: DataFrame, licenses: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -38,17 +47,23 @@ def license_matches(documents: DataFrame, licenses: DataFrame, doc_id: str = "do
 
     license_id names the licence that the entire text is, null if it is none;
     notices lists, sorted, the licences that a line of the text states on its
-    own. text_sha256 digests the canonical text, which groups unknown licences
+    own, after any usual lead-in. text_sha256 digests the canonical text, which groups unknown licences
     that differ in form alone. A null text counts as empty and matches nothing.
     If two licences have the same canonical text, the first by name is taken.
+    licenses has license_id and text, and may have the sha256 of canonical texts
+    that it doesn't hold; those are only found as entire documents.
     """
     known = licenses.select("license_id", canonical(canonical_lines(F.col("text"))).alias("known")).where("known <> ''")
-    known = known.groupBy("known").agg(F.min("license_id").alias("license_id"))
-    lengths = [r[0] for r in known.select(F.length("known")).distinct().collect()]
+    known = known.select("license_id", F.explode(F.array_distinct(F.array("known", F.regexp_replace("known", _LEAD_IN, "licensed under ")))).alias("known"))
+    bounds = known.select(F.length("known"), F.left("known", F.lit(8))).distinct().collect()
+    lengths, starts = ({r[i] for r in bounds} for i in (0, 1))
     digests = known.select(F.sha2("known", 256).alias("sha256"), "license_id")
+    if "sha256" in licenses.columns:
+        digests = digests.union(licenses.where("sha256 is not null").select("sha256", "license_id"))
+    digests = digests.groupBy("sha256").agg(F.min("license_id").alias("license_id"))
 
     lines = documents.select(F.monotonically_increasing_id().alias("row"), F.col(doc_id).alias("doc_id"), canonical_lines(F.coalesce(F.col(text), F.lit(""))).alias("lines"))
-    possible = F.filter(F.transform(F.split("lines", "\n"), lambda x: F.trim(x)), lambda x: F.length(x).isin(lengths))
+    possible = F.filter(F.transform(F.split(F.regexp_replace("lines", _LEAD_IN, "licensed under "), "\n"), lambda x: F.trim(x)), lambda x: F.left(x, F.lit(8)).isin(starts) & F.length(x).isin(lengths))
     parts = lines.select("row", "doc_id", F.sha2(canonical(F.col("lines")), 256).alias("whole"), F.transform(possible, lambda x: F.sha2(x, 256)).alias("stated"))
     parts = parts.select("row", "doc_id", "whole", F.posexplode(F.concat(F.array("whole"), F.array_distinct("stated"))).alias("at", "sha256"))
     found = parts.join(digests, "sha256", "left")

@@ -4,6 +4,7 @@ import hashlib
 import random
 import re
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -246,6 +247,20 @@ def test_licenses_are_found_in_other_spellings(spark):
     assert got[2].text_sha256 == hashlib.sha256(b"").hexdigest()
 
 
+def test_long_licenses_and_their_notices_are_found(spark):
+    whole = {"Apache-2.0": "Apache-2.0", "GPL-3": "GPL-3.0-only", "LGPL-2.1": "LGPL-2.1-only", "MPL-2.0": "MPL-2.0", "CC0-1.0": "CC0-1.0"}
+    lines = {
+        "Released under the Apache License, Version 2.0.": "Apache-2.0", "This work is licensed under CC BY 4.0.": "CC-BY-4.0", "# SPDX-License-Identifier: MPL-2.0": "MPL-2.0",
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": "CC-BY-SA-4.0",
+        "Distributed under the terms of the GNU GPL v3 or later": "GPL-3.0-or-later", "This software is licensed under the GNU General Public License, version 2.": "GPL-2.0-only", "Licensed under the sun.": None,
+    }
+    folder = Path("/usr/share/common-licenses")
+    texts = [(folder / x).read_text() for x in whole if (folder / x).exists()] + [f"Some words.\n{x}\nMore." for x in lines]
+    got = licenses.license_matches(frame(spark, texts), licenses.known_licenses(spark)).orderBy("doc_id").collect()
+    assert [r.license_id for r in got] == [x for name, x in whole.items() if (folder / name).exists()] + [None] * len(lines)
+    assert [r.notices for r in got[-len(lines) :]] == [[x] if x else [] for x in lines.values()]
+
+
 def test_no_operator_minds_an_empty_table(spark):
     none = frame(spark, [])
     items = spark.createDataFrame([], "item_id bigint, text string")
