@@ -37,15 +37,17 @@ def join_once(rows: DataFrame, found: DataFrame, name: str) -> DataFrame:
     return (joined.dropDuplicates([key]) if repeated else joined).drop(key)
 
 
-def annotate(rows: DataFrame, text: str, name: str, schema: str, function: Callable[[pa.Array], list]) -> DataFrame:
+def annotate(rows: DataFrame, text: str, name: str, schema: str, function: Callable[[pa.Array], list], keep_text: bool = True) -> DataFrame:
     """Adds a struct column computed from a text column, keeping rows and their other columns.
 
     function gets texts as an Arrow array (about a megabyte of them, or one
     longer text) and returns a list with an array for each field of schema.
+    Without keep_text the texts themselves don't travel back from Python.
     """
     fields = T._parse_datatype_string(schema)
     at = rows.columns.index(text)
-    out = T.StructType([*rows.schema.fields, T.StructField(name, fields)])
+    kept = [i for i in range(len(rows.columns)) if keep_text or i != at]
+    out = T.StructType([*(rows.schema.fields[i] for i in kept), T.StructField(name, fields)])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -53,6 +55,6 @@ def annotate(rows: DataFrame, text: str, name: str, schema: str, function: Calla
                 part = batch.slice(lo, hi - lo)
                 found = [x if isinstance(x, pa.Array) else pa.array(x) for x in function(part.column(at))]
                 added = pa.StructArray.from_arrays(found, names=fields.names)
-                yield pa.RecordBatch.from_arrays([*part.columns, added], names=[*part.schema.names, name])
+                yield pa.RecordBatch.from_arrays([*(part.column(i) for i in kept), added], names=[*(part.schema.names[i] for i in kept), name])
 
     return rows.mapInArrow(run, out)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from actionlog.llm import archives, decontamination, language, licenses, main_text, mixing, near_duplicates, quality, repeats, vector_search
+from actionlog.llm import archives, decontamination, filter_audit, language, licenses, main_text, mixing, near_duplicates, quality, repeats, secret_scan, vector_search
 from actionlog.session import shared_dir
 
 
@@ -87,3 +87,24 @@ def license_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every page."""
     return main_text.main_text(read(spark, tables_dir, "pages")).withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where every document holds passwords, keys or tokens.
+
+    The digest covers the kinds found by pattern alone; spans lists all kinds.
+    """
+    rows = secret_scan.find_secrets(read(spark, tables_dir, "documents").select("doc_id", "text"), "found", keep_text=False)
+    plain = F.filter("found.spans", lambda s: s["kind"].isin("assign", "access", "hex"))
+    count = lambda kind: F.size(F.filter("found.spans", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+    return rows.select("doc_id", count("assign"), count("access"), count("hex"), F.sha2(listed(plain), 256).alias("base_sha256"), listed(F.col("found.spans")).alias("spans"))
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each of five filters removes from each language, for every order in which they can run."""
+    faults = filter_audit.text_faults(read(spark, tables_dir, "documents").select("doc_id", "lang", "text"))
+    labels = read(spark, tables_dir, "labels").groupBy(F.col("doc_id").alias("_doc_id")).agg(F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic"))
+    rows = faults.join(labels, F.col("doc_id") == F.col("_doc_id"), "left")
+    losses = {"good_lost": F.col("good"), "toxic_lost": F.col("toxic")}
+    return filter_audit.filter_orders(rows, "lang", {name: F.col(name) for name in "ABCDE"}, losses)
