@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from actionlog.functions.amounts import total
 from actionlog.functions.text import SYMBOLS
 from actionlog.operators.validate import validate
 
@@ -152,7 +153,7 @@ def daily_resource_totals(records: DataFrame) -> DataFrame:
         F.col("reject_reason").isNull()
     )
     return valid.groupBy("event_date").agg(
-        F.sum("used").alias("total_used"), F.sum("returned").alias("total_returned")
+        total("used").alias("total_used"), total("returned").alias("total_returned")
     )
 
 
@@ -169,5 +170,5 @@ def hourly_resource_totals(records: DataFrame) -> DataFrame:
     """
     valid = hourly_accepted(records, ("event_date", "event_hour", "used", "returned"))
     return valid.groupBy("event_date", "event_hour").agg(
-        F.sum("used").alias("total_used"), F.sum("returned").alias("total_returned")
+        total("used").alias("total_used"), total("returned").alias("total_returned")
     )

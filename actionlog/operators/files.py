@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from actionlog.functions.amounts import exact_sum, total
 from actionlog.functions.text import java_trim
 from actionlog.operators.aggregates import hourly_accepted
 from actionlog.operators.visitors import calendar_date
@@ -18,6 +19,9 @@ from actionlog.operators.visitors import calendar_date
 # Lines per chunk of a stored file in the parallel in-file scan.
 CHUNK_LINES = 1 << 20
 
+# Days from 1970-01-01 to 9999-12-31, the last date there is.
+LAST_DAY = 2_932_896
+
 
 def upload_epoch(stored_name: Column) -> Column:
     """Epoch seconds written before the first underscore of a stored name."""
@@ -25,8 +29,9 @@ def upload_epoch(stored_name: Column) -> Column:
 
 
 def utc_date(epoch_seconds: Column) -> Column:
-    """The UTC calendar date of epoch seconds, whatever the session time zone."""
-    return F.date_from_unix_date(F.floor(epoch_seconds / F.lit(86400)).cast("int"))
+    """The UTC calendar date of epoch seconds, whatever the session time zone; NULL after the year 9999."""
+    day = F.floor(epoch_seconds / F.lit(86400))
+    return F.date_from_unix_date(F.when(day <= LAST_DAY, day).cast("int"))
 
 
 def duplicate_records(records: DataFrame) -> DataFrame:
@@ -185,19 +190,20 @@ def stored_uploads(uploads: DataFrame) -> DataFrame:
     )
 
 
-def file_reconciliation(log: DataFrame, uploads: DataFrame) -> DataFrame:
+def file_reconciliation(log: DataFrame, landed: DataFrame, uploads: DataFrame) -> DataFrame:
     """Per stored file: batch epoch, source name, lines, repeats, bytes, upload.
 
-    ``file_bytes`` counts the UTF-8 bytes of its distinct lines plus one LF
-    each.  Columns: stored_name, batch_epoch, source_name, lines,
-    repeated_rows, file_bytes, upload_id, content_length.
+    ``log`` are the rows as they came, ``landed`` the landing table, which
+    holds each line once, so nothing is de-duplicated here.  ``file_bytes``
+    counts the UTF-8 bytes of a file's lines plus one LF each.  Columns:
+    stored_name, batch_epoch, source_name, lines, repeated_rows, file_bytes,
+    upload_id, content_length.
     """
-    lines = distinct_lines(log)
-    per_file = lines.groupBy("stored_name").agg(
-        F.count(F.lit(1)).alias("lines"),
-        (F.sum("_rows") - F.count(F.lit(1))).alias("repeated_rows"),
-        F.sum(F.octet_length("line") + 1).alias("file_bytes"),
+    stored = landed.groupBy("stored_name").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum(F.octet_length("line") + 1).alias("file_bytes")
     )
+    came = log.groupBy("stored_name").agg(F.count(F.lit(1)).alias("_rows"))
+    per_file = stored.join(came, "stored_name").withColumn("repeated_rows", F.col("_rows") - F.col("lines"))
     up = stored_uploads(uploads).select("stored_name", "upload_id", "content_length")
     return per_file.join(up, "stored_name", "left").select(
         "stored_name",
@@ -221,7 +227,7 @@ def per_host_daily_totals(records: DataFrame, uploads: DataFrame) -> DataFrame:
     """
     v = hourly_accepted(records, ("stored_name", "event_date", "used", "returned"))
     per_file = v.groupBy("stored_name", "event_date").agg(
-        F.count(F.lit(1)).alias("records"), F.sum("used").alias("u"), F.sum("returned").alias("r")
+        F.count(F.lit(1)).alias("records"), exact_sum("used").alias("u"), exact_sum("returned").alias("r")
     )
     hosts = stored_uploads(uploads).select("stored_name", "client_host")
     return (
@@ -229,8 +235,8 @@ def per_host_daily_totals(records: DataFrame, uploads: DataFrame) -> DataFrame:
         .groupBy("client_host", "event_date")
         .agg(
             F.sum("records").cast("bigint").alias("records"),
-            F.sum("u").alias("total_used"),
-            F.sum("r").alias("total_returned"),
+            total("u").alias("total_used"),
+            total("r").alias("total_returned"),
         )
     )
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from actionlog.functions.amounts import total
 from actionlog.operators.aggregates import (
     daily_resource_totals,
     hourly_accepted,
@@ -58,8 +59,8 @@ def dedup_hourly_resource_totals(records: DataFrame) -> DataFrame:
         F.first("used").alias("used"), F.first("returned").alias("returned")
     )
     return distinct.groupBy("event_date", "event_hour").agg(
-        F.sum("used").alias("total_used"),
-        F.sum("returned").alias("total_returned"),
+        total("used").alias("total_used"),
+        total("returned").alias("total_returned"),
         F.count(F.lit(1)).alias("records"),
     )
 
@@ -73,7 +74,7 @@ def hourly_usage_profile(records: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("days"),
         F.avg("total_used").cast("double").alias("mean_used"),
         F.max("total_used").alias("max_used"),
-        F.sum("total_returned").alias("total_returned"),
+        total("total_returned").alias("total_returned"),
     )
 
 
@@ -89,7 +90,7 @@ def daily_hourly_total_gap(records: DataFrame) -> DataFrame:
         "event_date", F.col("total_used").alias("daily_used"), F.col("total_returned").alias("daily_returned")
     )
     hourly = hourly_resource_totals(records).groupBy("event_date").agg(
-        F.sum("total_used").alias("hourly_used"), F.sum("total_returned").alias("hourly_returned")
+        total("total_used").alias("hourly_used"), total("total_returned").alias("hourly_returned")
     )
     both = daily.join(hourly, "event_date", "full")
     z = F.lit(0).cast("bigint")

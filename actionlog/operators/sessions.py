@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from actionlog.functions.amounts import exact_sum
 from actionlog.operators.aggregates import hourly_accepted
 from actionlog.operators.visitors import calendar_date, dated_visitors
 
@@ -35,13 +36,13 @@ def user_sessions(records: DataFrame, gap_minutes: int = 30) -> DataFrame:
         F.first("used").alias("used"), F.first("returned").alias("returned")
     )
     moments = once.groupBy("user_id", F.substring(F.col("at").cast("string"), 1, 13).alias("hour"), "at").agg(
-        F.count(F.lit(1)).alias("records"), F.sum("used").alias("used"), F.sum("returned").alias("returned")
+        F.count(F.lit(1)).alias("records"), exact_sum("used").alias("used"), exact_sum("returned").alias("returned")
     )
     moments = moments.select("*", F.col("at").alias("start"), F.col("at").alias("end"))
     runs = _joined(moments, ["user_id", "hour"], gap_minutes)
     return _joined(runs, ["user_id"], gap_minutes).select(
         "user_id", F.col("start").alias("session_start"), F.col("end").alias("session_end"),
-        "records", F.col("used").alias("total_used"), F.col("returned").alias("total_returned"),
+        "records", F.col("used").try_cast("bigint").alias("total_used"), F.col("returned").try_cast("bigint").alias("total_returned"),
     )
 
 
@@ -52,7 +53,7 @@ def _joined(spans: DataFrame, by: list[str], gap_minutes: int) -> DataFrame:
     marked = spans.withColumn("late", F.when(late, 1).otherwise(0))
     return marked.withColumn("run", F.sum("late").over(order)).groupBy(*by, "run").agg(
         F.min("start").alias("start"), F.max("end").alias("end"),
-        *[F.sum(c).alias(c) for c in ("records", "used", "returned")],
+        F.sum("records").alias("records"), exact_sum("used").alias("used"), exact_sum("returned").alias("returned"),
     )
 
 

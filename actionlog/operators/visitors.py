@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from actionlog.functions.amounts import total
 from actionlog.functions.text import hour_text, is_valid_hour
 from actionlog.operators.aggregates import hourly_accepted
 from actionlog.operators.validate import validate
@@ -54,7 +55,7 @@ def daily_top_users_by_usage(records: DataFrame, k: int = 10) -> DataFrame:
     """
     v = hourly_accepted(records, ("user_id", "event_date", "used")).where(F.col("user_id") != "")
     per_user = v.groupBy("event_date", "user_id").agg(
-        F.sum("used").alias("total_used"), F.count(F.lit(1)).alias("records")
+        total("used").alias("total_used"), F.count(F.lit(1)).alias("records")
     )
     w = Window.partitionBy("event_date").orderBy(F.col("total_used").desc(), F.col("user_id").asc())
     return (
@@ -76,8 +77,8 @@ def user_daily_activity(records: DataFrame) -> DataFrame:
     ).where(F.col("user_id") != "")
     return v.groupBy("user_id", "event_date").agg(
         F.count(F.lit(1)).alias("records"),
-        F.sum("used").alias("total_used"),
-        F.sum("returned").alias("total_returned"),
+        total("used").alias("total_used"),
+        total("returned").alias("total_returned"),
         F.count_distinct("action_code").alias("distinct_codes"),
         F.min("event_time").alias("first_time"),
         F.max("event_time").alias("last_time"),

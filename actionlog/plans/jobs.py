@@ -318,21 +318,8 @@ def per_host_daily_totals(spark: SparkSession, tables: str) -> DataFrame:
 def log_ingest(spark: SparkSession, tables: str) -> DataFrame:
     """Land every stored file, then reconcile each landed file with its upload."""
     log = read_action_log(spark, tables)
-    path = shared_dir(spark, "landing")
-    landing.land_batch(log, path)
-    landed = landing.read_landing(spark, path).select("stored_name", "line_no", "line")
-    per_file = log.groupBy("stored_name").agg(F.count(F.lit(1)).alias("_rows"))
-    rec = files.file_reconciliation(landed, read_table(spark, tables, "uploads"))
-    return rec.join(per_file, "stored_name").select(
-        "stored_name",
-        "batch_epoch",
-        "source_name",
-        "lines",
-        (F.col("_rows") - F.col("lines")).alias("repeated_rows"),
-        "file_bytes",
-        "upload_id",
-        "content_length",
-    )
+    landed = landing.land_batch(spark, log, shared_dir(spark, "landing"))
+    return files.file_reconciliation(log, landed, read_table(spark, tables, "uploads"))
 
 
 def landing_merge(spark: SparkSession, tables: str) -> DataFrame:

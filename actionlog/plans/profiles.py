@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from actionlog.functions.amounts import total
 from actionlog.operators.aggregates import hourly_accepted
 from actionlog.operators.files import distinct_lines
 from actionlog.operators.visitors import calendar_date
@@ -40,7 +41,7 @@ def _batch_profiles(log_batch: DataFrame) -> DataFrame:
         F.max("seen").alias("last_seen"),
         F.count(F.lit(1)).alias("records"),
         F.collect_set("event_date").alias("days"),
-        F.sum("used").cast("bigint").alias("total_used"),
+        total("used").alias("total_used"),
     )
 
 
@@ -65,7 +66,7 @@ def merge_visitor_batch(spark: SparkSession, log_batch: DataFrame, store: str) -
         F.max("last_seen").alias("last_seen"),
         F.sum("records").alias("records"),
         F.array_distinct(F.flatten(F.collect_list("days"))).alias("days"),
-        F.sum("total_used").alias("total_used"),
+        total("total_used").alias("total_used"),
     )
     profiles.write.mode("overwrite").parquet(f"{store}/profiles-{version + 1}")
     merged.union(new.select("stored_name").distinct()).write.mode("overwrite").parquet(f"{store}/files-{version + 1}")

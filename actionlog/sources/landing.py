@@ -4,8 +4,8 @@ The table is Parquet, partitioned by ``batch_epoch`` (the upload epoch that
 prefixes every stored name), so a merge touches only the partitions of the
 files it brings.  Three ways to fill it:
 
-* ``land_batch``: write a batch of files; re-running the batch replaces its
-  partitions (dynamic partition overwrite), never appends;
+* ``land_batch``: write a batch of whole files; re-running the batch replaces
+  its files, never appends;
 * ``merge_into_landing``: upsert, an incoming line replaces the stored one;
 * ``append_new_lines``: insert only keys not yet landed (the streaming path).
 
@@ -65,29 +65,39 @@ def _of_epochs(existing: DataFrame, incoming: DataFrame) -> DataFrame:
     return existing.where(wanted).join(epochs, F.col("batch_epoch").eqNullSafe(F.col("_epoch")), "left_semi")
 
 
-def land_batch(log: DataFrame, path: str) -> None:
-    """Land a batch of stored files, replacing their partitions if present."""
-    _write(landing_rows(log), path, "overwrite")
-
-
-def merge_into_landing(spark: SparkSession, log: DataFrame, path: str) -> DataFrame:
-    """Upsert log rows into the landing table by (stored_name, line_no).
+def _replace(spark: SparkSession, log: DataFrame, path: str, by: list[str]) -> DataFrame:
+    """Puts the rows of ``log`` in place of the landed ones that agree with any of them in ``by``.
 
     Only partitions of incoming epochs are read and rewritten.  The merged
     partitions are checkpointed (to the shared checkpoint folder) before the
     overwrite, since Spark cannot overwrite files it is still reading.
-    Running the same merge twice leaves the table unchanged.  Returns the
-    table after the merge.
     """
     merged = landing_rows(log)
     existing = read_landing(spark, path)
     if existing is not None:
-        kept = _of_epochs(existing, merged).join(merged.select(*KEY), KEY, "left_anti")
+        kept = _of_epochs(existing, merged).join(merged.select(*by).distinct(), by, "left_anti")
         merged = checkpointed(kept.select(*KEY, "line", "batch_epoch").unionByName(merged))
     _write(merged, path, "overwrite")
     return read_landing(spark, path)
 
 
+def land_batch(spark: SparkSession, log: DataFrame, path: str) -> DataFrame:
+    """Land a batch of whole stored files and return the landing table.
+
+    A file landed before is replaced, also by a shorter version.  Other files
+    stay, those uploaded in the same second included.
+    """
+    return _replace(spark, log, path, ["stored_name"])
+
+
+def merge_into_landing(spark: SparkSession, log: DataFrame, path: str) -> DataFrame:
+    """Upsert log rows into the landing table by (stored_name, line_no) and return the table.
+
+    Running the same merge twice leaves the table unchanged.
+    """
+    return _replace(spark, log, path, KEY)
+
+
 def append_new_lines(spark: SparkSession, rows: DataFrame, path: str) -> None:
     """Append lines whose key is not landed yet (within or across batches).
 

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from actionlog.functions.amounts import total
 from actionlog.operators.aggregates import hourly_accepted
 from actionlog.operators.files import upload_epoch
 from actionlog.operators.filters import sequence_filter
@@ -101,7 +102,7 @@ def hourly_totals_stream(
     rows = log_records(log_stream(spark, source, files_per_trigger))
     v = hourly_accepted(rows, ("event_date", "event_hour", "used", "returned"))
     agg = v.groupBy("event_date", "event_hour").agg(
-        F.sum("used").alias("total_used"), F.sum("returned").alias("total_returned")
+        total("used").alias("total_used"), total("returned").alias("total_returned")
     )
     return _start(agg, out, checkpoint, once)
 
@@ -212,7 +213,7 @@ def event_time_usage_stream(
     agg = (
         timed.withWatermark("event_ts", watermark)
         .groupBy(F.window("event_ts", window))
-        .agg(F.count(F.lit(1)).alias("records"), F.sum("used").alias("total_used"))
+        .agg(F.count(F.lit(1)).alias("records"), total("used").alias("total_used"))
         .select(
             F.col("window.start").alias("window_start"),
             F.col("window.end").alias("window_end"),

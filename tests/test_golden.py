@@ -5,7 +5,11 @@ import pytest
 import golden
 from actionlog.operators import aggregates as A
 from actionlog.operators import filters, quality
+from actionlog.operators.files import late_records
+from actionlog.operators.resources import dedup_hourly_resource_totals
+from actionlog.operators.sessions import user_sessions
 from actionlog.operators.validate import validate
+from actionlog.operators.visitors import user_daily_activity
 from actionlog.sources.records import log_records
 
 
@@ -105,3 +109,21 @@ def test_counters_tally_verdicts(recs, lf):
     assert c == {("INPUT", "RECORDS"): 26, ("DATA_QUALITY", "INVALID_FIELD_COUNT"): 4, ("STATS", "INVALID_NUMBER"): 3}
     c = dict(((g, n), v) for g, n, v in rows(quality.quality_counters(lf, "resource_cleaning")))
     assert c[("DATA_QUALITY", "OTHER_ERRORS")] == 0 and c[("DATA_QUALITY", "NUMBER_FORMAT_ERROR")] == 5
+
+
+LARGEST = 2**63 - 1
+
+
+def test_sums_beyond_64_bits_are_null(spark):
+    """Two records of the largest amount there is, made up for the test, and one of the next day."""
+    lines = [f"1,2026-03-01,08:0{i}:00,01lm,{LARGEST},True,{LARGEST}" for i in range(2)] + [f"1,2026-03-02,08:00:00,01lm,{LARGEST},True,1"]
+    log = spark.createDataFrame([("1_f", i, line) for i, line in enumerate(lines)], "stored_name string, line_no bigint, line string")
+    recs = log_records(log)
+    for job in (A.daily_resource_totals, A.hourly_resource_totals, user_sessions, user_daily_activity, dedup_hourly_resource_totals):
+        got = sorted(((r.total_used, r.total_returned) for r in job(recs).collect()), key=str)
+        assert got == [(LARGEST, 1), (None, None)]
+
+
+def test_an_upload_time_beyond_all_dates(spark):
+    log = spark.createDataFrame([("20260301090000000_a.log", 1, "1,2026-03-01,08:00:00,01lm,1,True,1")], "stored_name string, line_no bigint, line string")
+    assert [tuple(r) for r in late_records(log_records(log)).collect()] == [("2026-03-01", 1, 0, None)]

@@ -57,11 +57,20 @@ def test_landing_merge_is_idempotent(spark, data_dir, scratch):
 def test_land_batch_rerun_replaces(spark, data_dir, scratch):
     log = spark.read.parquet(f"{data_dir}/odd/action_log.parquet")
     path = os.path.join(scratch, "landing")
-    landing.land_batch(log, path)
-    landing.land_batch(log, path)
+    landing.land_batch(spark, log, path)
+    landing.land_batch(spark, log, path)
     assert spark.read.parquet(path).count() == log.select("stored_name", "line_no").distinct().count()
 
 
+def test_files_of_one_second_land_side_by_side(spark, scratch):
+    path = os.path.join(scratch, "landing")
+    a = [("1772440000_a.log", 1, "x"), ("1772440000_a.log", 2, "y")]
+    b = [("1772440000_b.log", 1, "z")]
+    for part in (a, b, a[:1]):
+        table = landing.land_batch(spark, spark.createDataFrame(part, LOG), path)
+    assert [r[:3] for r in rows(table)] == a[:1] + b
+
+
 def test_profiles_merge_in_any_order(spark, data_dir, scratch):
     log, (a, b), _ = split_log(spark, data_dir, scratch)
     one, two = os.path.join(scratch, "p1"), os.path.join(scratch, "p2")
@@ -90,7 +99,7 @@ def test_names_without_an_epoch_land_once(spark, scratch):
 def test_merge_reads_and_writes_only_what_it_needs(spark, scratch):
     path = os.path.join(scratch, "landing")
     log = spark.createDataFrame([(f"{epoch}_f", n, "x" * 20) for epoch in (100, 200, 300) for n in range(500)], LOG)
-    landing.land_batch(log.repartition(8), path)
+    landing.land_batch(spark, log.repartition(8), path)
     for folder in os.listdir(path):
         if folder.startswith("batch_epoch="):
             assert len([x for x in os.listdir(os.path.join(path, folder)) if x.endswith(".parquet")]) == 1
