@@ -25,10 +25,6 @@ from pyspark.sql import functions as F
 # Characters U+0000..U+0020: the set that record and field trimming removes.
 TRIM_CHARS = "".join(chr(c) for c in range(0x21))
 
-# The sixteen action symbols, in their natural order.
-SYMBOLS = "0123456789lmnopq"
-SYMBOL_CLASS = "[0-9l-q]"
-
 
 def _non_ascii_decimal_digits() -> tuple[str, str]:
     """Every non-ASCII Unicode decimal digit and its ASCII value, by rule.
@@ -103,9 +99,9 @@ def utf16_length(c: Column) -> Column:
     )
 
 
-def symbol_count(c: Column) -> Column:
-    """How many characters of ``c`` are action symbols (0-9, l-q, lower case)."""
-    return F.length(F.regexp_replace(c, "[^0-9l-q]", ""))
+def symbol_count(c: Column, symbols: str) -> Column:
+    """How many characters of ``c`` are among ``symbols``; case counts."""
+    return F.length(c) - F.length(F.translate(c, symbols, ""))
 
 
 def integer(c: Column, bits: int = 64) -> Column:

@@ -13,34 +13,36 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from actionlog.functions.amounts import total
-from actionlog.functions.text import SYMBOLS
+from actionlog.functions.log_format import STANDARD, LogFormat
 from actionlog.operators.validate import validate
 
 _SYMBOL_STAGE = ("INVALID_CHAR_CODE",)
 
 
-def _symbol_tallies(code: Column) -> list[Column]:
+def symbol_tallies(code: Column, symbols: str) -> list[Column]:
     """One column per symbol: how often it occurs in ``code``."""
     return [
-        (F.length(code) - F.length(F.replace(code, F.lit(s), F.lit("")))).alias(f"_s{s}")
-        for s in SYMBOLS
+        (F.length(code) - F.length(F.replace(code, F.lit(s), F.lit("")))).alias(f"_s{i}") for i, s in enumerate(symbols)
     ]
 
 
-def _unpivot_symbols(agg: DataFrame, ids: list[str]) -> DataFrame:
-    stacked = agg.unpivot(ids, [f"_s{s}" for s in SYMBOLS], "_col", "n")
-    return stacked.select(
-        *ids, F.substring(F.col("_col"), 3, 1).alias("symbol"), F.col("n").cast("bigint").alias("n")
-    ).where(F.col("n") > 0)
+def summed_tallies(symbols: str) -> list[Column]:
+    return [F.sum(f"_s{i}").alias(f"_s{i}") for i in range(len(symbols))]
 
 
-def _counted_codes(records: DataFrame, profile: str) -> DataFrame:
+def tallied_symbols(sums: DataFrame, ids: list[str], symbols: str) -> DataFrame:
+    """A row for each symbol that occurs, from a row of sums."""
+    counts = [F.struct(F.lit(s).alias("symbol"), F.col(f"_s{i}").cast("bigint").alias("n")) for i, s in enumerate(symbols)]
+    return sums.select(*ids, F.inline(F.array(*counts))).where(F.col("n") > 0)
+
+
+def _counted_codes(records: DataFrame, profile: str, log_format: LogFormat) -> DataFrame:
     """Records whose code has the right length; bad symbols do not exclude them."""
-    v = validate(records, profile, keep=("event_date", "action_code"))
+    v = validate(records, profile, keep=("event_date", "action_code"), log_format=log_format)
     return v.where(F.col("reject_reason").isNull() | F.col("reject_reason").isin(*_SYMBOL_STAGE))
 
 
-def action_symbol_counts(records: DataFrame) -> DataFrame:
+def action_symbol_counts(records: DataFrame, log_format: LogFormat = STANDARD) -> DataFrame:
     """Occurrences of each single action symbol over codes of valid length.
 
     ``0101`` adds 2 to ``0`` and 2 to ``1``; a code with bad symbols still adds
@@ -48,25 +50,20 @@ def action_symbol_counts(records: DataFrame) -> DataFrame:
     unpivot of the one-row result: the shuffle carries one row per task.
     Columns: symbol, n.
     """
-    codes = _counted_codes(records, "code")
-    agg = codes.select(*_symbol_tallies(F.col("action_code"))).agg(
-        *[F.sum(f"_s{s}").alias(f"_s{s}") for s in SYMBOLS]
-    )
-    return _unpivot_symbols(agg, [])
+    codes = _counted_codes(records, "code", log_format)
+    tallies = codes.select(*symbol_tallies(F.col("action_code"), log_format.symbols))
+    return tallied_symbols(tallies.agg(*summed_tallies(log_format.symbols)), [], log_format.symbols)
 
 
-def daily_action_symbol_counts(records: DataFrame) -> DataFrame:
+def daily_action_symbol_counts(records: DataFrame, log_format: LogFormat = STANDARD) -> DataFrame:
     """Symbol occurrences per event date over dated codes of valid length.
 
     The date is text as found and never parsed.  Columns: event_date, symbol, n.
     """
-    codes = _counted_codes(records, "code_dated")
-    agg = (
-        codes.select("event_date", *_symbol_tallies(F.col("action_code")))
-        .groupBy("event_date")
-        .agg(*[F.sum(f"_s{s}").alias(f"_s{s}") for s in SYMBOLS])
-    )
-    return _unpivot_symbols(agg, ["event_date"])
+    codes = _counted_codes(records, "code_dated", log_format)
+    tallies = codes.select("event_date", *symbol_tallies(F.col("action_code"), log_format.symbols))
+    sums = tallies.groupBy("event_date").agg(*summed_tallies(log_format.symbols))
+    return tallied_symbols(sums, ["event_date"], log_format.symbols)
 
 
 def daily_symbol_share(records: DataFrame) -> DataFrame:
@@ -82,17 +79,17 @@ def daily_symbol_share(records: DataFrame) -> DataFrame:
     )
 
 
-def daily_sequence_counts(records: DataFrame, sequence: str = "01") -> DataFrame:
-    """Valid dated records per date whose code contains ``sequence``.
+def daily_sequence_counts(records: DataFrame, log_format: LogFormat = STANDARD) -> DataFrame:
+    """Valid dated records per date whose code contains the format's sequence.
 
     A record counts once however often the sequence occurs in its code.
     Columns: event_date, n.
     """
-    valid = validate(records, "code_dated", keep=("event_date", "action_code")).where(
+    valid = validate(records, "code_dated", keep=("event_date", "action_code"), log_format=log_format).where(
         F.col("reject_reason").isNull()
     )
     return (
-        valid.where(F.col("action_code").contains(sequence))
+        valid.where(F.col("action_code").contains(log_format.sequence))
         .groupBy("event_date")
         .agg(F.count(F.lit(1)).alias("n"))
     )
@@ -130,26 +127,26 @@ def symbol_pair_counts(records: DataFrame) -> DataFrame:
     )
 
 
-def daily_unique_visitors(records: DataFrame) -> DataFrame:
+def daily_unique_visitors(records: DataFrame, log_format: LogFormat = STANDARD) -> DataFrame:
     """Exact distinct user texts per event date.
 
     ``count_distinct`` is planned as a partial de-duplication on (date, user)
     before the shuffle, so per-date state never sits in one task's memory.
     Columns: event_date, unique_visitors.
     """
-    valid = validate(records, "visitor", keep=("user_id", "event_date")).where(
+    valid = validate(records, "visitor", keep=("user_id", "event_date"), log_format=log_format).where(
         F.col("reject_reason").isNull()
     )
     return valid.groupBy("event_date").agg(F.count_distinct("user_id").alias("unique_visitors"))
 
 
-def daily_resource_totals(records: DataFrame) -> DataFrame:
+def daily_resource_totals(records: DataFrame, log_format: LogFormat = STANDARD) -> DataFrame:
     """Used, and returned of flagged records, summed per event date.
 
     Records are not trimmed; negative amounts count; an empty date is its own
     group.  Columns: event_date, total_used, total_returned.
     """
-    valid = validate(records, "daily", keep=("event_date", "used", "returned")).where(
+    valid = validate(records, "daily", keep=("event_date", "used", "returned"), log_format=log_format).where(
         F.col("reject_reason").isNull()
     )
     return valid.groupBy("event_date").agg(
@@ -157,18 +154,18 @@ def daily_resource_totals(records: DataFrame) -> DataFrame:
     )
 
 
-def hourly_accepted(records: DataFrame, keep: tuple[str, ...]) -> DataFrame:
+def hourly_accepted(records: DataFrame, keep: tuple[str, ...], log_format: LogFormat = STANDARD) -> DataFrame:
     """Records the hourly totals job accepts, narrowed to ``keep``."""
-    return validate(records, "hourly", keep=keep).where(F.col("reject_reason").isNull())
+    return validate(records, "hourly", keep=keep, log_format=log_format).where(F.col("reject_reason").isNull())
 
 
-def hourly_resource_totals(records: DataFrame) -> DataFrame:
+def hourly_resource_totals(records: DataFrame, log_format: LogFormat = STANDARD) -> DataFrame:
     """Used and returned summed per event date and hour over valid records.
 
     The flag is ignored and negative amounts are rejected.  Columns:
     event_date, event_hour, total_used, total_returned.
     """
-    valid = hourly_accepted(records, ("event_date", "event_hour", "used", "returned"))
+    valid = hourly_accepted(records, ("event_date", "event_hour", "used", "returned"), log_format)
     return valid.groupBy("event_date", "event_hour").agg(
         total("used").alias("total_used"), total("returned").alias("total_returned")
     )

@@ -10,28 +10,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from actionlog.functions.log_format import STANDARD, LogFormat
 from actionlog.operators.validate import validate
 
 
-def sequence_filter(records: DataFrame, sequence: str = "01") -> DataFrame:
-    """Records whose fully valid code contains ``sequence``, as read.
+def sequence_filter(records: DataFrame, log_format: LogFormat = STANDARD) -> DataFrame:
+    """Records whose fully valid code contains the format's sequence, as read.
 
     Dates, users and amounts are not checked; repeats are kept.  Filtering
     the output again returns it unchanged.  Columns: line.
     """
-    valid = validate(records, "code", keep=("record", "action_code")).where(
+    valid = validate(records, "code", keep=("record", "action_code"), log_format=log_format).where(
         F.col("reject_reason").isNull()
     )
-    return valid.where(F.col("action_code").contains(sequence)).select(F.col("record").alias("line"))
+    return valid.where(F.col("action_code").contains(log_format.sequence)).select(F.col("record").alias("line"))
 
 
-def resource_cleaning(records: DataFrame) -> DataFrame:
+def resource_cleaning(records: DataFrame, log_format: LogFormat = STANDARD) -> DataFrame:
     """Records whose amounts are 32-bit integers with used >= returned, as read.
 
     The flag, date and sign are ignored.  Cleaning the output again returns it
     unchanged.  Columns: line.
     """
-    kept = validate(records, "clean", keep=("record",)).where(F.col("reject_reason").isNull())
+    kept = validate(records, "clean", keep=("record",), log_format=log_format).where(F.col("reject_reason").isNull())
     return kept.select(F.col("record").alias("line"))
 
 

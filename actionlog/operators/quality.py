@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from actionlog.operators.validate import COUNTER_GROUPS, PROFILES, validate
+from actionlog.functions.log_format import STANDARD, LogFormat
+from actionlog.operators.files import stored_uploads
+from actionlog.operators.validate import COUNTER_GROUPS, PROFILES, validate, verdicts
 from actionlog.operators.visitors import calendar_date
 
 # Which rule set each job applies, and how the job counts bad code symbols:
@@ -34,7 +36,29 @@ def _n(cond: Column) -> Column:
     return F.count_if(F.coalesce(cond, F.lit(False)))
 
 
-def quality_counters(records: DataFrame, job: str, sequence: str = "01") -> DataFrame:
+def counter_sums(job: str, reason: Column, bad_units: Column, matched: Column, rows: Column) -> dict[tuple[str, str], Column]:
+    """The counters of ``job`` as sums by (group, counter), in the order they are reported.
+
+    ``reason`` is the first failed check of a row, which stands for ``rows``
+    records with ``bad_units`` bad symbols together; ``matched`` tells whether
+    their code holds the sequence.
+    """
+    spec = JOBS[job]
+    total = lambda value: F.coalesce(F.sum(value), F.lit(0)).cast("bigint")
+    sums = {("INPUT", "RECORDS"): total(rows)}
+    for name in PROFILES[spec["profile"]].counters:
+        by_unit = name == "INVALID_CHAR_CODE" and spec.get("char_code") == "units"
+        sums[COUNTER_GROUPS.get(name, "DATA_QUALITY"), name] = total(F.when(reason == name, bad_units if by_unit else rows))
+    for name in spec.get("always_zero", ()):
+        sums["DATA_QUALITY", name] = total(F.lit(0))
+    if spec.get("valid_counter", True):
+        sums["DATA_QUALITY", "VALID_RECORDS"] = total(F.when(reason.isNull(), rows))
+    if "match" in spec:
+        sums["STAT", spec["match"]] = total(F.when(reason.isNull() & matched, rows))
+    return sums
+
+
+def quality_counters(records: DataFrame, job: str, log_format: LogFormat = STANDARD) -> DataFrame:
     """The data-quality counters of ``job`` over ``records``.
 
     Rows: ``(INPUT, RECORDS, all records)``, one ``DATA_QUALITY`` row per check
@@ -42,27 +66,12 @@ def quality_counters(records: DataFrame, job: str, sequence: str = "01") -> Data
     where the job counts it, and the job's ``STAT`` match counter.  Columns:
     counter_group, counter, value.
     """
-    spec = JOBS[job]
-    prof = PROFILES[spec["profile"]]
-    v = validate(records, prof, keep=("action_code", "bad_units"))
-    reason = F.col("reject_reason")
-    cols: list[tuple[str, str, Column]] = [("INPUT", "RECORDS", F.count(F.lit(1)))]
-    for name in prof.counters:
-        group = COUNTER_GROUPS.get(name, "DATA_QUALITY")
-        if name == "INVALID_CHAR_CODE" and spec.get("char_code") == "units":
-            value = F.coalesce(F.sum(F.when(reason == name, F.col("bad_units"))), F.lit(0))
-        else:
-            value = _n(reason == name)
-        cols.append((group, name, value))
-    for name in spec.get("always_zero", ()):
-        cols.append(("DATA_QUALITY", name, F.lit(0)))
-    if spec.get("valid_counter", True):
-        cols.append(("DATA_QUALITY", "VALID_RECORDS", _n(reason.isNull())))
-    if "match" in spec:
-        cols.append(("STAT", spec["match"], _n(reason.isNull() & F.col("action_code").contains(sequence))))
-    agg = v.agg(*[c.cast("bigint").alias(f"_c{i}") for i, (_, _, c) in enumerate(cols)])
+    v = validate(records, JOBS[job]["profile"], keep=("action_code", "bad_units"), log_format=log_format)
+    bad_units = F.col("bad_units") if "bad_units" in v.columns else F.lit(0)
+    sums = counter_sums(job, F.col("reject_reason"), bad_units, F.col("action_code").contains(log_format.sequence), F.lit(1))
+    agg = v.agg(*[c.alias(f"_c{i}") for i, c in enumerate(sums.values())])
     pairs = [F.struct(F.lit(g).alias("counter_group"), F.lit(n).alias("counter"), F.col(f"_c{i}").alias("value"))
-             for i, (g, n, _) in enumerate(cols)]
+             for i, (g, n) in enumerate(sums)]
     return agg.select(F.inline(F.array(*pairs)))
 
 
@@ -85,13 +94,13 @@ def daily_quality_trend(records: DataFrame, lf_records: DataFrame) -> DataFrame:
     is no real calendar day written YYYY-MM-DD counts as NULL.  Columns: rule_set,
     event_date, reject_reason, rejected, records (all that were read of that date).
     """
-    verdicts = None
-    for name in PROFILES:
-        v = validate(lf_records if name == "clean" else records, name, keep=("event_date",))
-        v = v.select(F.lit(name).alias("rule_set"), "event_date", "reject_reason")
-        verdicts = v if verdicts is None else verdicts.union(v)
+    judged = None
+    for rows, names in ((records, tuple(n for n in PROFILES if n != "clean")), (lf_records, ("clean",))):
+        reasons = [F.struct(F.lit(n).alias("rule_set"), F.col(f"{n}.reject_reason").alias("reject_reason")) for n in names]
+        part = verdicts(rows, names).select("event_date", F.inline(F.array(*reasons)))
+        judged = part if judged is None else judged.union(part)
     date = F.when(calendar_date(F.col("event_date")).isNotNull(), F.col("event_date")).alias("event_date")
-    cells = verdicts.groupBy("rule_set", date, "reject_reason").agg(F.count(F.lit(1)).alias("rejected"))
+    cells = judged.groupBy("rule_set", date, "reject_reason").agg(F.count(F.lit(1)).alias("rejected"))
     every = F.sum("rejected").over(Window.partitionBy("rule_set", "event_date"))
     return cells.withColumn("records", every).where(F.col("reject_reason").isNotNull())
 
@@ -122,30 +131,30 @@ def symbol_count_report(records: DataFrame) -> DataFrame:
     )
 
 
-def _match_report(records: DataFrame, profile: str, sequence: str) -> DataFrame:
-    v = validate(records, profile, keep=("action_code",))
+def _match_report(records: DataFrame, profile: str, log_format: LogFormat) -> DataFrame:
+    v = validate(records, profile, keep=("action_code",), log_format=log_format)
     reason = F.col("reject_reason")
     return v.agg(
         F.count(F.lit(1)).alias("input_records"),
         _n(reason.isNull()).alias("valid_records"),
-        _n(reason.isNull() & F.col("action_code").contains(sequence)).alias("matched_records"),
+        _n(reason.isNull() & F.col("action_code").contains(log_format.sequence)).alias("matched_records"),
     )
 
 
-def sequence_filter_report(records: DataFrame, sequence: str = "01") -> DataFrame:
+def sequence_filter_report(records: DataFrame, log_format: LogFormat = STANDARD) -> DataFrame:
     """Report of the sequence filter (records ending at LF).
 
     Columns: input_records, valid_records, matched_records.
     """
-    return _match_report(records, "code", sequence)
+    return _match_report(records, "code", log_format)
 
 
-def sequence_count_report(records: DataFrame, sequence: str = "01") -> DataFrame:
+def sequence_count_report(records: DataFrame, log_format: LogFormat = STANDARD) -> DataFrame:
     """Report of the per-date sequence count job.
 
     Columns: input_records, valid_records, matched_records, unmatched_records.
     """
-    r = _match_report(records, "code_dated", sequence)
+    r = _match_report(records, "code_dated", log_format)
     return r.select("*", (F.col("valid_records") - F.col("matched_records")).alias("unmatched_records"))
 
 
@@ -200,3 +209,17 @@ def file_quality_report(records: DataFrame) -> DataFrame:
         _n(reason.isNull()).alias("valid_records"),
         *[_n(reason == name).alias(name.lower()) for name in HOURLY_REASONS],
     )
+
+
+def host_quality_report(records: DataFrame, uploads: DataFrame) -> DataFrame:
+    """``file_quality_report`` per uploading host; files without a known host form a group of their own.
+
+    Records are summed per file first, so the join sees one row a file.
+    Columns: client_host, stored_files, then as ``file_quality_report``.
+    """
+    per_file = file_quality_report(records)
+    hosts = stored_uploads(uploads).select("stored_name", "client_host")
+    counts = [c for c in per_file.columns if c != "stored_name"]
+    return per_file.join(hosts, "stored_name", "left").groupBy("client_host").agg(
+        F.count(F.lit(1)).alias("stored_files"), *[F.sum(c).alias(c) for c in counts]
+    )

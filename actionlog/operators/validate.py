@@ -36,6 +36,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from actionlog.functions.log_format import FIELDS, STANDARD, LogFormat
 from actionlog.functions.text import (
     integer,
     field,
@@ -48,19 +49,17 @@ from actionlog.functions.text import (
     utf16_length,
 )
 
-FIELDS = 7
-CODE_UNITS = 4
 KEY_COLUMNS = ("stored_name", "line_no", "piece")
 
 
 @dataclass(frozen=True)
 class Profile:
-    """One job's reading of a record: trimming, typed columns and checks."""
+    """One job's reading of a record: trimming, typed columns and checks, for any log format."""
 
     name: str
     trims_record: bool
-    checks: tuple[tuple[str, Callable[[], Column]], ...]
-    typed: tuple[tuple[str, Callable[[], Column]], ...] = ()
+    checks: tuple[tuple[str, Callable[[LogFormat], Column]], ...]
+    typed: tuple[tuple[str, Callable[[LogFormat], Column]], ...] = ()
     group: str = "DATA_QUALITY"
 
     @property
@@ -72,13 +71,13 @@ def _empty(name: str) -> Column:
     return F.col(name) == F.lit("")
 
 
-_EMPTY = ("EMPTY_LINES", lambda: F.col("text") == F.lit(""))
-_FIELD_COUNT = ("INVALID_FIELD_COUNT", lambda: F.col("n_fields") != F.lit(FIELDS))
-_CODE_LENGTH = ("INVALID_CODE_LENGTH", lambda: F.col("code_units") != F.lit(CODE_UNITS))
-_CHAR_CODE = ("INVALID_CHAR_CODE", lambda: F.col("bad_units") > F.lit(0))
+_EMPTY = ("EMPTY_LINES", lambda log: F.col("text") == F.lit(""))
+_FIELD_COUNT = ("INVALID_FIELD_COUNT", lambda log: F.col("n_fields") != F.lit(len(log.fields)))
+_CODE_LENGTH = ("INVALID_CODE_LENGTH", lambda log: F.col("code_units") != F.lit(log.code_length))
+_CHAR_CODE = ("INVALID_CHAR_CODE", lambda log: F.col("bad_units") > F.lit(0))
 _CODE_TYPED = (
-    ("code_units", lambda: utf16_length(F.col("action_code"))),
-    ("bad_units", lambda: F.lit(CODE_UNITS) - symbol_count(F.col("action_code"))),
+    ("code_units", lambda log: utf16_length(F.col("action_code"))),
+    ("bad_units", lambda log: F.lit(log.code_length) - symbol_count(F.col("action_code"), log.symbols)),
 )
 
 PROFILES: dict[str, Profile] = {
@@ -94,7 +93,7 @@ PROFILES: dict[str, Profile] = {
         checks=(
             _EMPTY,
             _FIELD_COUNT,
-            ("MISSING_DATE", lambda: _empty("event_date")),
+            ("MISSING_DATE", lambda log: _empty("event_date")),
             _CODE_LENGTH,
             _CHAR_CODE,
         ),
@@ -106,7 +105,7 @@ PROFILES: dict[str, Profile] = {
         checks=(
             _EMPTY,
             _FIELD_COUNT,
-            ("MISSING_DATA", lambda: _empty("user_id") | _empty("event_date")),
+            ("MISSING_DATA", lambda log: _empty("user_id") | _empty("event_date")),
         ),
     ),
     "hourly": Profile(
@@ -115,15 +114,15 @@ PROFILES: dict[str, Profile] = {
         checks=(
             _EMPTY,
             _FIELD_COUNT,
-            ("MISSING_DATE_TIME", lambda: _empty("event_date") | _empty("event_time")),
-            ("INVALID_TIME_FORMAT", lambda: ~is_valid_hour(F.col("event_hour"))),
-            ("NUMBER_FORMAT_ERROR", lambda: F.col("used").isNull() | F.col("returned").isNull()),
-            ("INVALID_RESOURCE_VALUE", lambda: (F.col("used") < 0) | (F.col("returned") < 0)),
+            ("MISSING_DATE_TIME", lambda log: _empty("event_date") | _empty("event_time")),
+            ("INVALID_TIME_FORMAT", lambda log: ~is_valid_hour(F.col("event_hour"))),
+            ("NUMBER_FORMAT_ERROR", lambda log: F.col("used").isNull() | F.col("returned").isNull()),
+            ("INVALID_RESOURCE_VALUE", lambda log: (F.col("used") < 0) | (F.col("returned") < 0)),
         ),
         typed=(
-            ("event_hour", lambda: hour_text(F.col("event_time"))),
-            ("used", lambda: integer(F.col("used_text"))),
-            ("returned", lambda: integer(F.col("returned_text"))),
+            ("event_hour", lambda log: hour_text(F.col("event_time"))),
+            ("used", lambda log: integer(F.col("used_text"))),
+            ("returned", lambda log: integer(F.col("returned_text"))),
         ),
     ),
     "daily": Profile(
@@ -133,15 +132,15 @@ PROFILES: dict[str, Profile] = {
             _FIELD_COUNT,
             (
                 "INVALID_NUMBER",
-                lambda: F.col("used").isNull() | F.col("returned").isNull(),
+                lambda log: F.col("used").isNull() | F.col("returned").isNull(),
             ),
         ),
         typed=(
-            ("is_returned", lambda: F.lower(F.col("flag_text")) == F.lit("true")),
-            ("used", lambda: integer(F.col("used_text"))),
+            ("is_returned", lambda log: F.lower(F.col("flag_text")) == F.lit("true")),
+            ("used", lambda log: integer(F.col("used_text"))),
             (
                 "returned",
-                lambda: F.when(
+                lambda log: F.when(
                     F.lower(F.col("flag_text")) == F.lit("true"),
                     integer(F.col("returned_text")),
                 ).otherwise(F.lit(0).cast("bigint")),
@@ -153,12 +152,12 @@ PROFILES: dict[str, Profile] = {
         trims_record=False,
         checks=(
             _FIELD_COUNT,
-            ("NUMBER_FORMAT_ERROR", lambda: F.col("used").isNull() | F.col("returned").isNull()),
-            ("INVALID_RESOURCE_RATIO", lambda: F.col("used") < F.col("returned")),
+            ("NUMBER_FORMAT_ERROR", lambda log: F.col("used").isNull() | F.col("returned").isNull()),
+            ("INVALID_RESOURCE_RATIO", lambda log: F.col("used") < F.col("returned")),
         ),
         typed=(
-            ("used", lambda: integer(F.col("used_text"), 32)),
-            ("returned", lambda: integer(F.col("returned_text"), 32)),
+            ("used", lambda log: integer(F.col("used_text"), 32)),
+            ("returned", lambda log: integer(F.col("returned_text"), 32)),
         ),
     ),
 }
@@ -170,9 +169,9 @@ SEVEN_FIELDS = Profile(
     trims_record=True,
     checks=(_FIELD_COUNT,),
     typed=(
-        ("used", lambda: integer(F.col("used_text"))),
-        ("returned", lambda: integer(F.col("returned_text"))),
-        ("is_returned", lambda: F.coalesce(F.lower(F.col("flag_text")) == F.lit("true"), F.lit(False))),
+        ("used", lambda log: integer(F.col("used_text"))),
+        ("returned", lambda log: integer(F.col("returned_text"))),
+        ("is_returned", lambda log: F.coalesce(F.lower(F.col("flag_text")) == F.lit("true"), F.lit(False))),
     ),
 )
 
@@ -180,8 +179,8 @@ SEVEN_FIELDS = Profile(
 COUNTER_GROUPS = {"INVALID_NUMBER": "STATS"}
 
 
-def split_fields(records: DataFrame, trims_record: bool) -> DataFrame:
-    """Split each record into its seven trimmed fields, keeping the record.
+def split_fields(records: DataFrame, trims_record: bool, log_format: LogFormat = STANDARD) -> DataFrame:
+    """Split each record into its trimmed fields, keeping the record.
 
     Adds ``text`` (the record, trimmed when ``trims_record``), ``n_fields`` and
     the text fields ``user_id``, ``event_date``, ``event_time``,
@@ -193,26 +192,27 @@ def split_fields(records: DataFrame, trims_record: bool) -> DataFrame:
     staged = records.select(*keys, "record", text.alias("text")).select(
         *keys, "record", "text", java_split(F.col("text")).alias("_fields")
     )
-    names = ("user_id", "event_date", "event_time", "action_code", "used_text", "flag_text", "returned_text")
     return staged.select(
         *keys,
         "record",
         "text",
         field_count(F.col("text"), F.col("_fields")).alias("n_fields"),
-        *[field(F.col("_fields"), i).alias(n) for i, n in enumerate(names)],
+        *[field(F.col("_fields"), log_format.fields.index(n)).alias(n) for n in FIELDS],
     )
 
 
-def verdict(profile: Profile) -> Column:
+def verdict(profile: Profile, log_format: LogFormat = STANDARD) -> Column:
     """NULL for an accepted record, else the counter name of its first failure."""
     out = None
     for name, failed in profile.checks:
-        cond = F.coalesce(failed(), F.lit(False))
+        cond = F.coalesce(failed(log_format), F.lit(False))
         out = F.when(cond, F.lit(name)) if out is None else out.when(cond, F.lit(name))
     return out.otherwise(F.lit(None).cast("string"))
 
 
-def validate(records: DataFrame, profile: str | Profile, keep: tuple[str, ...] | None = None) -> DataFrame:
+def validate(
+    records: DataFrame, profile: str | Profile, keep: tuple[str, ...] | None = None, log_format: LogFormat = STANDARD
+) -> DataFrame:
     """Label every record with the first check it fails under ``profile``.
 
     Output: the record keys, ``record`` (untouched), ``text``, ``n_fields``,
@@ -221,9 +221,9 @@ def validate(records: DataFrame, profile: str | Profile, keep: tuple[str, ...] |
     narrows the output to the listed columns (plus ``reject_reason``).
     """
     prof = PROFILES[profile] if isinstance(profile, str) else profile
-    parsed = split_fields(records, prof.trims_record)
-    typed = parsed.select(*parsed.columns, *[mk().alias(n) for n, mk in prof.typed])
-    labelled = typed.select(*typed.columns, verdict(prof).alias("reject_reason"))
+    parsed = split_fields(records, prof.trims_record, log_format)
+    typed = parsed.select(*parsed.columns, *[mk(log_format).alias(n) for n, mk in prof.typed])
+    labelled = typed.select(*typed.columns, verdict(prof, log_format).alias("reject_reason"))
     keys = [c for c in KEY_COLUMNS if c in labelled.columns]
     rest = [c for c in labelled.columns if c not in keys]
     if keep is not None:
@@ -232,6 +232,24 @@ def validate(records: DataFrame, profile: str | Profile, keep: tuple[str, ...] |
     return labelled.select(*keys, F.inline(F.array(F.struct(*rest))))
 
 
-def accepted(records: DataFrame, profile: str | Profile, keep: tuple[str, ...] | None = None) -> DataFrame:
-    """Records that pass every check of ``profile``."""
-    return validate(records, profile, keep).where(F.col("reject_reason").isNull())
+def verdicts(records: DataFrame, profiles: tuple[str, ...], log_format: LogFormat = STANDARD) -> DataFrame:
+    """Judge every record by several rule sets at once, with one comma split.
+
+    Adds to the columns of ``split_fields`` a struct for each rule set, named
+    like it, of its typed columns and ``reject_reason``.  Rule sets that leave
+    the record untrimmed differ in nothing but the number of fields: white
+    space after the last comma is a field to them.
+    """
+    rows = split_fields(records, True, log_format)
+    untrimmed = F.when(F.col("text") == F.col("record"), F.col("n_fields")).otherwise(field_count(F.col("record")))
+    rows = rows.select("*", F.col("n_fields").alias("_trimmed"), untrimmed.alias("_untrimmed"))
+    others = [c for c in rows.columns if c not in ("n_fields", "_trimmed", "_untrimmed")]
+    for name in profiles:
+        prof = PROFILES[name]
+        fields = F.col("_trimmed" if prof.trims_record else "_untrimmed").alias("n_fields")
+        typed = rows.select(*others, "_trimmed", "_untrimmed", fields)
+        typed = typed.select("*", *[mk(log_format).alias(n) for n, mk in prof.typed])
+        judged = F.struct(*[n for n, _ in prof.typed], verdict(prof, log_format).alias("reject_reason"))
+        others.append(name)
+        rows = typed.select(*others[:-1], "_trimmed", "_untrimmed", judged.alias(name))
+    return rows.select(*others)

@@ -1,8 +1,8 @@
 """Command-line entry points: ``python -m actionlog <job> <input> <output>``.
 
 Each log job reads text files (a file, folder or glob), writes its result to
-``output`` (which must not exist) and prints its report, the way an analyst
-runs it from a shell:
+``output`` (which must not exist) and prints its counters and report, the way
+an analyst runs it from a shell:
 
 ==========================  ==========================================  =====
 job                         output lines                                files
@@ -15,10 +15,10 @@ daily_unique_visitors       date TAB unique_visitors                    3
 daily_resource_totals       date TAB total_used TAB total_returned      1
 hourly_resource_totals      date TAB hour TAB used TAB returned         6
 resource_cleaning           the kept raw lines (LF-ended input)         any
+all                         each of these in its folder job=<name>
 ==========================  ==========================================  =====
 
-Counters are computed by one aggregate over the same records and printed
-after the write.
+A job reads its input once; ``all`` reads it twice, once for each line-end rule.
 """
 
 from __future__ import annotations
@@ -27,51 +27,33 @@ import sys
 
 from pyspark.sql import DataFrame, SparkSession
 
-from actionlog.operators import aggregates as agg
-from actionlog.operators import filters, quality
-from actionlog.sources import sinks
+from actionlog.functions.log_format import STANDARD, LogFormat
+from actionlog.plans.log_run import FILTERS, job_report, run_jobs
+from actionlog.operators.quality import JOBS
 from actionlog.sources.records import read_log_text
 
-# job -> (LF-only input, result, key columns, number of files, report)
-JOBS = {
-    "action_symbol_counts": (False, agg.action_symbol_counts, ["symbol"], 1, None),
-    "daily_action_symbol_counts": (False, agg.daily_action_symbol_counts, ["event_date", "symbol"], 1,
-                                   quality.symbol_count_report),
-    "sequence_filter": (True, filters.sequence_filter, None, None, quality.sequence_filter_report),
-    "daily_sequence_counts": (False, agg.daily_sequence_counts, ["event_date"], 1, quality.sequence_count_report),
-    "daily_unique_visitors": (False, agg.daily_unique_visitors, ["event_date"], 3, None),
-    "daily_resource_totals": (False, agg.daily_resource_totals, ["event_date"], 1, None),
-    "hourly_resource_totals": (False, agg.hourly_resource_totals, ["event_date", "event_hour"], 6,
-                               quality.hourly_resource_report),
-    "resource_cleaning": (True, filters.resource_cleaning, None, None, quality.cleaning_report),
-}
 
-
-def run_job(spark: SparkSession, job: str, input_path: str, output_path: str) -> dict[str, DataFrame]:
-    """Run ``job`` from text files to ``output_path``; returns its report frames."""
-    lf_only, compute, keys, files, report = JOBS[job]
-    records = read_log_text(spark, input_path, "\n" if lf_only else None)
-    result = compute(records)
-    if keys is None:
-        sinks.write_log_lines(result, output_path)
-    else:
-        sinks.write_report(result, output_path, keys, files)
-    out = {"counters": quality.quality_counters(records, job)}
-    if report is not None:
-        out["report"] = report(records)
-    return out
+def run_on_text(spark: SparkSession, job: str, input_path: str, output_path: str, log_format: LogFormat = STANDARD) -> DataFrame:
+    """Runs ``job``, or all jobs, from text files to ``output_path`` and returns the counters (see ``run_jobs``)."""
+    jobs = list(JOBS) if job == "all" else [job]
+    records = read_log_text(spark, input_path) if set(jobs) - set(FILTERS) else None
+    lf_records = read_log_text(spark, input_path, "\n") if set(jobs) & set(FILTERS) else None
+    return run_jobs(records, lf_records, output_path, jobs, log_format)
 
 
 def main(argv: list[str] | None = None) -> int:
     args = list(sys.argv[1:] if argv is None else argv)
-    if len(args) != 3 or args[0] not in JOBS:
-        print(f"usage: python -m actionlog <{'|'.join(JOBS)}> <input> <output>", file=sys.stderr)
+    if len(args) != 3 or args[0] not in (*JOBS, "all"):
+        print(f"usage: python -m actionlog <{'|'.join([*JOBS, 'all'])}> <input> <output>", file=sys.stderr)
         return 1
-    job, src, dst = args
-    spark = SparkSession.builder.appName(f"actionlog-{job}").getOrCreate()
-    frames = run_job(spark, job, src, dst)
-    for name, df in frames.items():
-        print(f"{name}:")
-        for row in df.collect():
-            print("  " + "\t".join("" if v is None else str(v) for v in row))
+    spark = SparkSession.builder.appName(f"actionlog-{args[0]}").getOrCreate()
+    counters: dict[str, dict] = {}
+    for job, group, counter, value in run_on_text(spark, *args).collect():
+        counters.setdefault(job, {})[group, counter] = value
+    for job, own in counters.items():
+        print(f"{job}:")
+        for (group, counter), value in own.items():
+            print(f"  {group}\t{counter}\t{value}")
+        for name, value in job_report(job, own).items():
+            print(f"  report\t{name}\t{value}")
     return 0

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from actionlog.operators import aggregates as agg
 from actionlog.operators import files, filters, parsing, quality, resources, sessions, visitors
-from actionlog.plans import profiles
+from actionlog.plans import log_run, profiles
 from actionlog.session import shared_dir
 from actionlog.sources import landing, sinks
 from actionlog.sources.records import LF, log_records, read_action_log, read_table
@@ -76,6 +76,12 @@ def resource_cleaning(spark: SparkSession, tables: str) -> DataFrame:
     return filters.resource_cleaning(_lf_records(spark, tables))
 
 
+def full_log_run(spark: SparkSession, tables: str) -> DataFrame:
+    """All eight jobs together, each written to its own folder; returns the counters of all."""
+    log = read_action_log(spark, tables)
+    return log_run.run_jobs(log_records(log), log_records(log, LF), shared_dir(spark, "log-run"))
+
+
 # Reports, counters and quarantines ---------------------------------------------
 
 def symbol_count_report(spark: SparkSession, tables: str) -> DataFrame:
@@ -160,6 +166,11 @@ def daily_quality_trend(spark: SparkSession, tables: str) -> DataFrame:
     return quality.daily_quality_trend(_records(spark, tables), _lf_records(spark, tables))
 
 
+def host_quality_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Accepted and rejected records per uploading host."""
+    return quality.host_quality_report(_records(spark, tables), read_table(spark, tables, "uploads"))
+
+
 def file_quality_report(spark: SparkSession, tables: str) -> DataFrame:
     return quality.file_quality_report(_records(spark, tables))
 

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from actionlog.functions.amounts import total
+from actionlog.functions.log_format import STANDARD, LogFormat
 from actionlog.operators.aggregates import hourly_accepted
 from actionlog.operators.files import upload_epoch
 from actionlog.operators.filters import sequence_filter
@@ -146,11 +147,11 @@ def hourly_quality_counters(spark: SparkSession, out: str) -> DataFrame:
 
 
 def sequence_filter_stream(
-    spark: SparkSession, source: str, out: str, checkpoint: str, sequence: str = "01", once: bool = True, files_per_trigger: int | None = None
+    spark: SparkSession, source: str, out: str, checkpoint: str, log_format: LogFormat = STANDARD, once: bool = True, files_per_trigger: int | None = None
 ) -> StreamingQuery:
     """Append kept raw lines to a folder, exactly once; Parquet keeps each byte of a line, marks at its start too."""
     rows = log_records(log_stream(spark, source, files_per_trigger), LF)
-    kept = sequence_filter(rows, sequence)
+    kept = sequence_filter(rows, log_format)
     writer = (
         kept.writeStream.format("parquet")
         .outputMode("append")

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from actionlog.functions.text import SYMBOLS
+from actionlog.functions.log_format import STANDARD
 
 DIGITS = "0123456789"
 USED_MIN, USED_MAX = -9999, 9999999
@@ -61,7 +61,7 @@ def log_columns(ids: DataFrame, seed: int, start: str, rows_per_second: int) ->
         _distinct_symbols(seed, "user", DIGITS, 6).alias("user_id"),
         F.date_format(ts, "yyyy-MM-dd").alias("event_date"),
         F.date_format(ts, "HH:mm:ss").alias("event_time"),
-        _distinct_symbols(seed, "code", SYMBOLS, 4).alias("action_code"),
+        _distinct_symbols(seed, "code", STANDARD.symbols, STANDARD.code_length).alias("action_code"),
         used.cast("bigint").alias("used"),
         flagged.alias("is_returned"),
         returned.cast("bigint").alias("returned"),

@@ -5,7 +5,7 @@ import re
 
 from actionlog.operators import aggregates as A
 from actionlog.operators import quality
-from actionlog.sources.generate import as_landed_log, generate_logs, stream_logs
+from generate import as_landed_log, generate_logs, stream_logs
 from actionlog.sources.records import log_records
 
 

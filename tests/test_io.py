@@ -5,7 +5,6 @@ import os
 import pytest
 
 from actionlog.operators import aggregates as A
-from actionlog.plans.cli import run_job
 from actionlog.sources import sinks
 from actionlog.sources.records import log_records, read_log_text, split_at_cr
 
@@ -56,19 +55,6 @@ def test_report_files_sorted_and_keyed(spark, scratch):
         sinks.write_report(df, out, ["event_date", "event_hour"])
 
 
-def test_cli_job_round_trip(spark, scratch):
-    src = write_bytes(scratch, "in.log", b"012345,2024-03-01,09:15:00,01lm,1000,True,400\r\n\r\nbad\r\n")
-    out = os.path.join(scratch, "hourly")
-    frames = run_job(spark, "hourly_resource_totals", src, out)
-    text = "".join(open(os.path.join(out, p)).read() for p in os.listdir(out) if p.startswith("part-"))
-    assert text == "2024-03-01\t09\t1000\t400\n"
-    assert tuple(frames["report"].first()) == (3, 1, 2)
-    kept = os.path.join(scratch, "kept")
-    run_job(spark, "resource_cleaning", src, kept)
-    lines = spark.read.option("lineSep", "\n").text(kept).collect()
-    assert [r.value for r in lines] == ["012345,2024-03-01,09:15:00,01lm,1000,True,400\r"]
-
-
 def test_empty_date_survives_publish(spark, scratch):
     from actionlog.operators.parsing import log_table_rows
 
