@@ -252,4 +252,4 @@ def verdicts(records: DataFrame, profiles: tuple[str, ...], log_format: LogForma
         judged = F.struct(*[n for n, _ in prof.typed], verdict(prof, log_format).alias("reject_reason"))
         others.append(name)
         rows = typed.select(*others[:-1], "_trimmed", "_untrimmed", judged.alias(name))
-    return rows.select(*others)
+    return rows.select(F.inline(F.array(F.struct(*others))))
