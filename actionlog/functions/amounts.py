@@ -6,7 +6,7 @@ A dirty record may hold any 64-bit amount, so two of them can exceed what a
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 
@@ -15,6 +15,7 @@ def exact_sum(amount: str) -> Column:
     return F.sum(F.col(amount).cast("decimal(38,0)"))
 
 
-def total(amount: str) -> Column:
-    """The sum as a 64-bit integer; NULL where it doesn't fit."""
-    return exact_sum(amount).try_cast("bigint")
+def total(amount: str, window: WindowSpec | None = None) -> Column:
+    """The sum as a 64-bit integer, over a window if given; NULL where it doesn't fit."""
+    exact = exact_sum(amount)
+    return (exact.over(window) if window else exact).try_cast("bigint")

@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from actionlog.functions.amounts import exact_sum
+from actionlog.functions.log_format import STANDARD, LogFormat
+from actionlog.functions.text import symbol_count, utf16_length
 from actionlog.operators.aggregates import hourly_accepted
 from actionlog.operators.visitors import calendar_date, dated_visitors
 
@@ -23,6 +25,17 @@ def event_at(date: Column, time: Column) -> Column:
     return F.when(whole, F.concat_ws(" ", date, time).try_cast("timestamp_ntz"))
 
 
+def timed_records(records: DataFrame, keep: tuple[str, ...]) -> DataFrame:
+    """Records that the hourly totals accept, with a user and a real date and time.
+
+    Columns: user_id, at (the event time), text (the trimmed record, by which
+    copies are told) and those in ``keep``.
+    """
+    v = hourly_accepted(records, ("text", "user_id", "event_date", "event_time", *keep))
+    v = v.select("user_id", event_at(F.col("event_date"), F.col("event_time")).alias("at"), "text", *keep)
+    return v.where((F.col("user_id") != "") & F.col("at").isNotNull())
+
+
 def user_sessions(records: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """Sessions of each user, parted by more than ``gap_minutes`` without a record.
 
@@ -30,9 +43,7 @@ def user_sessions(records: DataFrame, gap_minutes: int = 30) -> DataFrame:
     time; copies of a record count once.  Columns: user_id, session_start,
     session_end, records, total_used, total_returned.
     """
-    v = hourly_accepted(records, ("text", "user_id", "event_date", "event_time", "used", "returned"))
-    v = v.select("text", "user_id", event_at(F.col("event_date"), F.col("event_time")).alias("at"), "used", "returned")
-    once = v.where((F.col("user_id") != "") & F.col("at").isNotNull()).groupBy("user_id", "at", "text").agg(
+    once = timed_records(records, ("used", "returned")).groupBy("user_id", "at", "text").agg(
         F.first("used").alias("used"), F.first("returned").alias("returned")
     )
     moments = once.groupBy("user_id", F.substring(F.col("at").cast("string"), 1, 13).alias("hour"), "at").agg(
@@ -57,6 +68,81 @@ def _joined(spans: DataFrame, by: list[str], gap_minutes: int) -> DataFrame:
     )
 
 
+def _in_pieces(records: DataFrame, keep: tuple[str, ...], piece_seconds: int) -> DataFrame:
+    """Distinct timed records, each piece of a user's time together in one task.
+
+    A piece covers ``piece_seconds``, so the user who writes a tenth of all
+    records is spread over as many tasks as anyone else of that many records.
+    """
+    seconds = F.unix_seconds(F.col("at").cast("timestamp"))
+    rows = timed_records(records, keep).withColumn("piece", F.floor(seconds / piece_seconds)).repartition("user_id", "piece")
+    return rows.groupBy("user_id", "piece", "at", "text").agg(*[F.first(c).alias(c) for c in keep])
+
+
+def action_transitions(records: DataFrame, gap_minutes: int = 30, piece_seconds: int = 600, log_format: LogFormat = STANDARD) -> DataFrame:
+    """How often one action code directly follows another within a session.
+
+    Sessions are those of ``user_sessions``; records with invalid codes count
+    for them, but are passed over.  Records of the same second go by their
+    text.  A user's time is cut into pieces that are scanned apart from each
+    other.  Of each piece only the first and last valid code go on, with the
+    number of session breaks before them, and these are put in order per user.
+    Columns: from_code, to_code, n, users.
+    """
+    code = F.col("action_code")
+    valid = (utf16_length(code) == log_format.code_length) & (symbol_count(code, log_format.symbols) == log_format.code_length)
+    rows = _in_pieces(records, ("action_code",), piece_seconds).withColumn("code", F.when(valid, code))
+    gap = F.make_dt_interval(mins=F.lit(gap_minutes))
+    order = Window.partitionBy("user_id", "piece").orderBy("at", "text")
+    rows = rows.withColumn("breaks", F.when(F.col("at") > F.lag("at").over(order) + gap, 1).otherwise(0))
+    rows = rows.withColumn("breaks", F.sum("breaks").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    mark = F.when(F.col("code").isNotNull(), F.struct("code", "breaks"))
+    before = F.last(mark, ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, -1))
+    rows = rows.select("user_id", "piece", "at", "text", "breaks", "code", before.alias("before"))
+    # Either kind of row below comes from one aggregate, so that the records are put in order once.
+    follows = F.col("code").isNotNull() & (F.col("before.breaks") == F.col("breaks"))
+    moment = F.struct("at", "text", "code", "breaks")
+    pieces = rows.groupBy("user_id", "piece").agg(
+        F.min("at").alias("start"), F.max("at").alias("end"), F.max("breaks").alias("breaks"),
+        F.min(F.when(F.col("code").isNotNull(), moment)).alias("first"), F.max(F.when(F.col("code").isNotNull(), moment)).alias("last"),
+    )
+    by_user = Window.partitionBy("user_id").orderBy("piece")
+    late = F.when(F.col("start") > F.lag("end").over(by_user) + gap, 1).otherwise(0)
+    pieces = pieces.withColumn("late", late)
+    until = by_user.rowsBetween(Window.unboundedPreceding, 0)
+    pieces = pieces.withColumn("earlier", F.sum(F.col("late") + F.col("breaks")).over(until) - F.col("breaks"))
+    end = F.when(F.col("last").isNotNull(), F.struct(F.col("last.code").alias("code"), (F.col("earlier") + F.col("last.breaks")).alias("breaks")))
+    joined = pieces.withColumn("before", F.last(end, ignorenulls=True).over(by_user.rowsBetween(Window.unboundedPreceding, -1)))
+    across = joined.where(F.col("before.breaks") == F.col("earlier") + F.col("first.breaks"))
+    pairs = rows.where(follows).select("user_id", F.col("before.code").alias("from_code"), F.col("code").alias("to_code")).union(
+        across.select("user_id", "before.code", "first.code")
+    )
+    by_user_and_pair = pairs.groupBy("from_code", "to_code", "user_id").agg(F.count(F.lit(1)).alias("n"))
+    return by_user_and_pair.groupBy("from_code", "to_code").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("users"))
+
+
+def user_history(records: DataFrame, piece_seconds: int = 3600) -> DataFrame:
+    """Every distinct timed record with its place in its user's history.
+
+    Records of the same second go by their text.  Places are counted within
+    pieces of a user's time and moved on by the records of earlier pieces.
+    Columns: user_id, position (from 1), event_time, action_code, used,
+    returned, seconds_since_previous (NULL at position 1).
+    """
+    rows = _in_pieces(records, ("action_code", "used", "returned"), piece_seconds)
+    order = Window.partitionBy("user_id", "piece").orderBy("at", "text")
+    rows = rows.select("*", F.row_number().over(order).alias("place"), F.lag("at").over(order).alias("previous"))
+    pieces = rows.groupBy("user_id", "piece").agg(F.count(F.lit(1)).alias("n"), F.max("at").alias("end"))
+    by_user = Window.partitionBy("user_id").orderBy("piece")
+    earlier = F.coalesce(F.sum("n").over(by_user.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    pieces = pieces.select("user_id", "piece", earlier.alias("earlier"), F.lag("end").over(by_user).alias("before"))
+    seconds = lambda c: F.unix_seconds(c.cast("timestamp"))
+    return rows.join(pieces, ["user_id", "piece"]).select(
+        "user_id", (F.col("earlier") + F.col("place")).alias("position"), F.col("at").alias("event_time"), "action_code", "used", "returned",
+        (seconds(F.col("at")) - seconds(F.coalesce("previous", "before"))).alias("seconds_since_previous"),
+    )
+
+
 def visitor_retention_cohorts(records: DataFrame) -> DataFrame:
     """How many users first seen on a date come back each number of days later.
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from actionlog.operators import aggregates as agg
 from actionlog.operators import files, filters, parsing, quality, resources, sessions, visitors
-from actionlog.plans import log_run, profiles
+from actionlog.plans import daily_summary, log_run, profiles
 from actionlog.session import shared_dir
 from actionlog.sources import landing, sinks
 from actionlog.sources.records import LF, log_records, read_action_log, read_table
@@ -245,6 +245,11 @@ def user_sessions(spark: SparkSession, tables: str) -> DataFrame:
     return sessions.user_sessions(_records(spark, tables))
 
 
+def action_transitions(spark: SparkSession, tables: str) -> DataFrame:
+    """How often one action code follows another within a session."""
+    return sessions.action_transitions(_records(spark, tables))
+
+
 def cumulative_unique_visitors(spark: SparkSession, tables: str) -> DataFrame:
     return visitors.cumulative_unique_visitors(_records(spark, tables))
 
@@ -355,6 +360,25 @@ def visitor_profile_upsert(spark: SparkSession, tables: str) -> DataFrame:
     return profiles.visitor_profiles(spark, store)
 
 
+def user_history_table(spark: SparkSession, tables: str) -> DataFrame:
+    """Publish each user's records in time order as catalog table ``user_history``."""
+    return sinks.publish_user_history(spark, sessions.user_history(_records(spark, tables)), "user_history", shared_dir(spark, "user-history"))
+
+
+def daily_summary_refresh(spark: SparkSession, tables: str) -> DataFrame:
+    """Merge all stored files into a daily summary and return the summary."""
+    store = shared_dir(spark, "daily-summary")
+    daily_summary.merge_files(spark, read_action_log(spark, tables), store)
+    return daily_summary.daily_summary(spark, store)
+
+
+def daily_total_revisions(spark: SparkSession, tables: str) -> DataFrame:
+    """How late files revised the totals of each date, day by day."""
+    store = shared_dir(spark, "daily-revisions")
+    daily_summary.merge_files(spark, read_action_log(spark, tables), store, count_repeats=True)
+    return daily_summary.total_revisions(spark, store)
+
+
 # Streams (run to completion over the rows present, then read the result) -----
 
 def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:

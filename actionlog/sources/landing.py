@@ -41,28 +41,31 @@ def read_landing(spark: SparkSession, path: str, schema: str = SCHEMA) -> DataFr
         raise
 
 
-def _write(df: DataFrame, path: str, mode: str) -> None:
-    """Write rows so that an epoch gets as many files as its size calls for, and no more."""
+def write_partitions(df: DataFrame, path: str, mode: str = "overwrite", by: str = "batch_epoch") -> None:
+    """Write rows partitioned ``by`` a column, each partition in as many files as its size calls for.
+
+    Overwriting replaces only the partitions that have rows.
+    """
     (
-        df.hint("rebalance", F.col("batch_epoch"))
+        df.hint("rebalance", F.col(by))
         .write.mode(mode)
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_epoch")
+        .partitionBy(by)
         .parquet(path)
     )
 
 
-def _of_epochs(existing: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Landed rows of the incoming epochs; names without an epoch form a partition of their own.
+def touched_partitions(existing: DataFrame, incoming: DataFrame, by: str = "batch_epoch") -> DataFrame:
+    """Stored rows of the partitions that incoming rows belong to; NULL is a partition of its own.
 
-    The smallest and largest epoch become literals, so only those partitions are listed and read.
+    The smallest and largest value become literals, so only those partitions are listed and read.
     """
-    epochs = incoming.select(F.col("batch_epoch").alias("_epoch")).distinct()
-    low, high, nameless = epochs.agg(F.min("_epoch"), F.max("_epoch"), F.max(F.col("_epoch").isNull())).first()
-    wanted = F.lit(False) if low is None else F.col("batch_epoch").between(low, high)
+    values = incoming.select(F.col(by).alias("_value")).distinct()
+    low, high, nameless = values.agg(F.min("_value"), F.max("_value"), F.max(F.col("_value").isNull())).first()
+    wanted = F.lit(False) if low is None else F.col(by).between(low, high)
     if nameless:
-        wanted = wanted | F.col("batch_epoch").isNull()
-    return existing.where(wanted).join(epochs, F.col("batch_epoch").eqNullSafe(F.col("_epoch")), "left_semi")
+        wanted = wanted | F.col(by).isNull()
+    return existing.where(wanted).join(values, F.col(by).eqNullSafe(F.col("_value")), "left_semi")
 
 
 def _replace(spark: SparkSession, log: DataFrame, path: str, by: list[str]) -> DataFrame:
@@ -75,9 +78,9 @@ def _replace(spark: SparkSession, log: DataFrame, path: str, by: list[str]) -> D
     merged = landing_rows(log)
     existing = read_landing(spark, path)
     if existing is not None:
-        kept = _of_epochs(existing, merged).join(merged.select(*by).distinct(), by, "left_anti")
+        kept = touched_partitions(existing, merged).join(merged.select(*by).distinct(), by, "left_anti")
         merged = checkpointed(kept.select(*KEY, "line", "batch_epoch").unionByName(merged))
-    _write(merged, path, "overwrite")
+    write_partitions(merged, path)
     return read_landing(spark, path)
 
 
@@ -106,5 +109,5 @@ def append_new_lines(spark: SparkSession, rows: DataFrame, path: str) -> None:
     incoming = landing_rows(rows)
     existing = read_landing(spark, path)
     if existing is not None:
-        incoming = incoming.join(_of_epochs(existing, incoming).select(*KEY), KEY, "left_anti")
-    _write(incoming, path, "append")
+        incoming = incoming.join(touched_partitions(existing, incoming).select(*KEY), KEY, "left_anti")
+    write_partitions(incoming, path, "append")

@@ -76,3 +76,21 @@ def read_log_table(spark: SparkSession, name: str) -> DataFrame:
         "is_returned",
         "returned",
     )
+
+
+def publish_user_history(spark: SparkSession, rows: DataFrame, name: str, path: str, buckets: int = 64) -> DataFrame:
+    """Publish rows with user_id and position as catalog table ``name`` at ``path``, kept together by user.
+
+    A user's records lie in one of ``buckets`` buckets, in order within each
+    file, so a query for one user reads that bucket only and one that groups or
+    joins by user needs no shuffle.  Choose buckets so that one fits a task.
+    """
+    (
+        rows.write.mode("overwrite")
+        .format("parquet")
+        .bucketBy(buckets, "user_id")
+        .sortBy("user_id", "position")
+        .option("path", path)
+        .saveAsTable(name)
+    )
+    return spark.table(name)

@@ -104,7 +104,7 @@ def test_merge_reads_and_writes_only_what_it_needs(spark, scratch):
         if folder.startswith("batch_epoch="):
             assert len([x for x in os.listdir(os.path.join(path, folder)) if x.endswith(".parquet")]) == 1
     incoming = landing.landing_rows(log.where("stored_name = '200_f'"))
-    touched = landing._of_epochs(landing.read_landing(spark, path), incoming)
+    touched = landing.touched_partitions(landing.read_landing(spark, path), incoming)
     assert "batch_epoch#" in (plan := touched._jdf.queryExecution().toString()) and ">= 200" in plan[plan.index("PartitionFilters"):]
     assert touched.count() == 500
 
