@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from actionlog.llm.batches import annotate, fresh_name
 from actionlog.llm.words import LOWER, mixed, slices, text_bytes
+from actionlog.session import checkpointed
 
 UNKNOWN = "und"
 
@@ -119,7 +120,7 @@ def learn_filters(labelled: DataFrame, text: str = "text", label: str = "lang",
     So a language has 2 / least_share n-grams at most, which bounds what
     comes to the driver.
     """
-    counts = ngram_counts(labelled, text, label)
+    counts = checkpointed(ngram_counts(labelled, text, label))
     total = counts.groupBy("label").agg(F.sum("n").alias("total"))
     totals = {r["label"]: r["total"] for r in total.collect()}
     languages = sorted(totals)
@@ -174,7 +175,14 @@ def identify(documents: DataFrame, filters: LanguageFilters, name: str, text: st
     return annotate(documents, text, name, "lang string, score double", decide)
 
 
-def with_known_language(documents: DataFrame, filters: LanguageFilters) -> DataFrame:
-    """The documents in which some language is recognised, with their columns as they are."""
+def with_known_language(documents: DataFrame, filters: LanguageFilters, least_score: float = 0.15) -> DataFrame:
+    """The documents in one of the languages learned, with their columns as they are.
+
+    Documents without letters go, and those of which the best language claims
+    less than least_score. Text of a learned language scores 0.8 and more, or
+    0.3 if most of it is numbers or names; languages that share some letters
+    with a learned one, other scripts and random letters stay below 0.1.
+    """
     found = fresh_name(documents, "found")
-    return identify(documents, filters, found).where(F.col(f"{found}.lang") != UNKNOWN).drop(found)
+    known = (F.col(f"{found}.lang") != UNKNOWN) & (F.col(f"{found}.score") >= least_score)
+    return identify(documents, filters, found).where(known).drop(found)
