@@ -16,7 +16,7 @@ from actionlog.session import shared_dir
 
 
 def language_stage(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drops documents in which no language is recognised."""
+    """Drops documents in none of the languages that labelled documents teach."""
     return language.with_known_language(docs, queries.language_filters(docs))
 
 
