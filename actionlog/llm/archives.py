@@ -47,13 +47,20 @@ def _urn(page_id: int) -> str:
 
 
 def warc_record(page_id: int | None, url: str | None, payload: bytes, original: int | None, date: str) -> bytes:
-    """A response record; or, if another page is the original, a revisit record with the HTTP head alone."""
+    """A response record; or, if another page is the original, a revisit record with the HTTP head alone.
+
+    The target URI escapes what no URI may hold and leaves escapes as they are.
+    Where it differs from the page's URL, a field of our own has that.
+    """
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     head = ["WARC/1.1", f"WARC-Type: {'response' if original is None else 'revisit'}", f"WARC-Date: {date}", f"WARC-Payload-Digest: sha1:{sha1_base32(payload)}", "Content-Type: application/http; msgtype=response"]
     if page_id is not None:
         head.append(f"WARC-Record-ID: {_urn(page_id)}")
     if url is not None:
-        head.append("WARC-Target-URI: " + quote(url, safe="!#$&'()*+,/:;=?@[]~"))
+        uri = quote(url, safe="!#$%&'()*+,/:;=?@[]~")
+        head.append(f"WARC-Target-URI: {uri}")
+        if uri != url:
+            head.append(f"Page-URL: {quote(url, safe='')}")
     if original is not None:
         head += [f"WARC-Refers-To: {_urn(original)}", f"WARC-Profile: {_SAME_PAYLOAD}"]
         payload = b""
@@ -68,9 +75,10 @@ def parse_record(data: bytes, at: int) -> tuple[dict, bytes, int]:
     end = stop + 4 + int(head["Content-Length"])
     body = data.index(b"\r\n\r\n", stop + 4)
     http = dict(x.split(": ", 1) for x in data[stop + 4 : body].decode().split("\r\n")[1:])
+    url = unquote(head["Page-URL"]) if "Page-URL" in head else head.get("WARC-Target-URI")
     number = lambda name: int(head[name][len("<urn:page:") : -1]) if name in head else None
     fields = {
-        "page_id": number("WARC-Record-ID"), "url": unquote(head["WARC-Target-URI"]) if "WARC-Target-URI" in head else None, "record_type": head["WARC-Type"], "refers_to": number("WARC-Refers-To"),
+        "page_id": number("WARC-Record-ID"), "url": url, "record_type": head["WARC-Type"], "refers_to": number("WARC-Refers-To"),
         "payload_digest": head["WARC-Payload-Digest"].removeprefix("sha1:"), "payload_bytes": int(http["Content-Length"]),
     }
     payload = data[body + 4 : end]

@@ -11,13 +11,14 @@ task at once are searched in several passes.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from actionlog.llm.batches import annotate, fresh_name
+from actionlog.llm.batches import annotate, fresh_name, row_hash
 from actionlog.llm.words import ASCII_PUNCTUATION, split_words
 from actionlog.session import checkpointed
 
@@ -103,30 +104,32 @@ def contamination(documents: DataFrame, items: DataFrame, name: str, window: int
     or empty text has no words and no hits; repeated items count once.
 
     A pass over the documents takes about pass_chars characters of items. If
-    there are more, each pass keeps its finds in the shared folder before the
-    next one begins, and the finds of all are merged.
+    there are more, each further pass keeps only hashes of rows with finds in
+    the shared folder, and the last one adds them to its own.
     """
-    passes = -(-(items.agg(F.sum(F.length(item_text))).first()[0] or 0) // pass_chars)
-    if passes <= 1:
-        return search(documents, item_phrases(items, item_id, item_text, window), name, text, slack)
-    columns, found = documents.columns, []
-    for k in range(passes):
-        some = items.where(F.pmod(F.xxhash64(item_text), F.lit(passes)) == k)
-        found.append(fresh_name(documents, f"{name}_{k}"))
-        documents = checkpointed(search(documents, item_phrases(some, item_id, item_text, window), found[-1], text, slack))
-    return documents.select(*columns, merged(found).alias(name))
-
-
-def merged(found: list[str]) -> Column:
-    """What several searches of the same texts found, as one struct."""
-    every = lambda field: F.flatten(F.array(*[F.col(x)[field] for x in found]))
+    passes = max(1, -(-(items.agg(F.sum(F.length(item_text))).first()[0] or 0) // pass_chars))
+    part = lambda k: item_phrases(items.where(F.pmod(F.xxhash64(item_text), F.lit(passes)) == k) if passes > 1 else items, item_id, item_text, window)
+    if passes == 1:
+        return search(documents, part(0), name, text, slack)
+    row, more, own = (fresh_name(documents, f"{name}_{x}") for x in ("row", "more", "own"))
+    texts = documents.select(row_hash(documents).alias("row"), F.col(text).alias("text"))
+    finds = [checkpointed(search(texts, part(k), "found", "text", slack, keep_text=False).where("found.n_hit > 0").dropDuplicates(["row"])) for k in range(1, passes)]
+    others = reduce(DataFrame.union, finds).groupBy(F.col("row").alias(row)).agg(F.collect_list("found").alias(more))  # one of each pass at most
+    joined = search(documents, part(0), own, text, slack).join(others, row_hash(documents) == F.col(row), "left")
+    every = F.concat(F.array(own), F.coalesce(more, F.array().cast(f"array<struct<{FOUND}>>")))
+    return joined.select(*documents.columns, merged(every).alias(name))
+
+
+def merged(found: Column) -> Column:
+    """What several searches of the same text found, as one struct."""
+    every = lambda field: F.flatten(F.transform(found, lambda x: x[field]))
     hit = F.array_sort(F.array_distinct(F.flatten(F.transform(every("spans"), lambda x: F.sequence(x["begin"], x["end"] - 1)))))
     after = F.transform(hit, lambda x: x + 1)
     spans = F.arrays_zip(F.array_except(hit, after), F.array_except(after, hit)).cast("array<struct<begin: int, end: int>>")
-    return F.struct(F.col(found[0])["n_words"].alias("n_words"), F.size(hit).cast("bigint").alias("n_hit"), F.array_sort(F.array_distinct(every("item_ids"))).alias("item_ids"), spans.alias("spans"))
+    return F.struct(found[0]["n_words"].alias("n_words"), F.size(hit).cast("bigint").alias("n_hit"), F.array_sort(F.array_distinct(every("item_ids"))).alias("item_ids"), spans.alias("spans"))
 
 
-def search(documents: DataFrame, phrases: Phrases, name: str, text: str, slack: int) -> DataFrame:
+def search(documents: DataFrame, phrases: Phrases, name: str, text: str, slack: int, keep_text: bool = True) -> DataFrame:
     """One pass of contamination()."""
 
     def find(texts: pa.Array) -> list:
@@ -163,7 +166,7 @@ def search(documents: DataFrame, phrases: Phrases, name: str, text: str, slack:
             pa.ListArray.from_arrays(pa.array(np.searchsorted(of, np.arange(len(texts) + 1)).astype(np.int32)), spans),
         ]
 
-    return annotate(documents, text, name, FOUND, find)
+    return annotate(documents, text, name, FOUND, find, keep_text)
 
 
 def is_contaminated(found: str):

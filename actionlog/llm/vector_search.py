@@ -114,7 +114,7 @@ def _packed(rows: DataFrame, size: int, name: str) -> DataFrame:
     return rows.mapInArrow(pack, "ids binary, vectors binary").select(F.monotonically_increasing_id().alias(name), "ids", "vectors")
 
 
-def nearest(vectors: DataFrame, queries: DataFrame, vec_id: str = "vec_id", vector: str = "embedding", k: int = 5, sample: int = 20_000, block: int = 16_384) -> DataFrame:
+def nearest(vectors: DataFrame, queries: DataFrame, vec_id: str = "vec_id", vector: str = "embedding", k: int = 5, sample: int = 20_000, block: int = 16_384, exact: bool = False) -> DataFrame:
     """(query_id, rank, vec_id, score): for each query its k nearest vectors other than its own id.
 
     The score is the cosine in double precision; equal scores go in order of
@@ -124,6 +124,9 @@ def nearest(vectors: DataFrame, queries: DataFrame, vec_id: str = "vec_id", vect
     block, it is widened. The rotation is learned from at most sample vectors,
     those first by a hash of their id; everything is indexed and searched.
 
+    The radius misses about one neighbour in fifty. With exact it takes in all
+    codes, so the result is that of comparing every pair.
+
     Queries and vectors meet in pairs of blocks, each a task of its own.
     """
     rows = usable(vectors, vector).select(F.col(vec_id).cast("bigint").alias("vec_id"), F.col(vector).cast("array<double>").alias("vector")).where("vec_id is not null")
@@ -135,6 +138,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, vec_id: str = "vec_id", vect
     rows, asked = (x.where(F.size("vector") == width) for x in (rows, asked))
     chosen = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample).toArrow()
     codes = learn_codes(chosen.column("vector").combine_chunks().flatten().to_numpy().reshape(-1, width), k)
+    if exact:
+        codes.radius = 8 * -(-width // 8)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -247,6 +247,14 @@ def test_licenses_are_found_in_other_spellings(spark):
     assert got[2].text_sha256 == hashlib.sha256(b"").hexdigest()
 
 
+def test_licenses_below_copyright_lines_without_a_year(spark):
+    mit = LICENSES[0][1]
+    texts = [f"{line}\n\n{mit}" for line in ("Copyright Jane Doe", "Copyright The Project Authors. All rights reserved.", "COPYRIGHT: Jane", "© Jane")] + ["Licensed under the MIT License."]
+    got = licenses.license_matches(frame(spark, texts), licenses.known_licenses(spark)).orderBy("doc_id").collect()
+    assert [r.license_id for r in got] == ["MIT"] * 4 + [None]
+    assert got[4].notices == ["MIT"]
+
+
 def test_long_licenses_and_their_notices_are_found(spark):
     whole = {"Apache-2.0": "Apache-2.0", "GPL-3": "GPL-3.0-only", "LGPL-2.1": "LGPL-2.1-only", "MPL-2.0": "MPL-2.0", "CC0-1.0": "CC0-1.0"}
     lines = {
