@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from actionlog.functions.log_format import STANDARD, LogFormat
+from actionlog.functions.text import java_trim
 from actionlog.operators.files import stored_uploads
 from actionlog.operators.validate import COUNTER_GROUPS, PROFILES, validate, verdicts
 from actionlog.operators.visitors import calendar_date
@@ -87,6 +88,26 @@ def quarantine(records: DataFrame, profile: str) -> DataFrame:
     )
 
 
+def text_shape(text: Column) -> Column:
+    """What is left of a text without its words: a for one with a letter, 9 for a number, single spaces."""
+    words = F.regexp_replace(java_trim(text), "(?<![\\p{L}\\p{Nd}])\\p{Nd}*+\\p{L}[\\p{L}\\p{Nd}]*+", "a")
+    return F.regexp_replace(F.regexp_replace(words, "\\p{Nd}++", "9"), "\\p{IsWhite_Space}++", " ")
+
+
+def rejected_line_shapes(records: DataFrame, profile: str = "hourly") -> DataFrame:
+    """Rejected records grouped by the shape of their text.
+
+    Records are counted by file first, within each task, so a shape that
+    most of them have is no large group.  Columns: reject_reason, shape,
+    records, stored_files, example (the text of any one of them).
+    """
+    shaped = quarantine(records, profile).select("reject_reason", text_shape(F.col("line")).alias("shape"), "stored_name", "line")
+    per_file = shaped.groupBy("reject_reason", "shape", "stored_name").agg(F.count(F.lit(1)).alias("n"), F.any_value("line").alias("example"))
+    return per_file.groupBy("reject_reason", "shape").agg(
+        F.sum("n").alias("records"), F.count(F.lit(1)).alias("stored_files"), F.any_value("example").alias("example")
+    )
+
+
 def daily_quality_trend(records: DataFrame, lf_records: DataFrame) -> DataFrame:
     """Rejected records per rule set, date and first failed check.
 

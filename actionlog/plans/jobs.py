@@ -13,12 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from actionlog.operators import aggregates as agg
-from actionlog.operators import files, filters, parsing, quality, resources, sessions, visitors
-from actionlog.plans import daily_summary, log_run, profiles
+from actionlog.operators import file_overlap, files, filters, parsing, quality, resources, sessions, visitors
+from actionlog.plans import daily_summary, log_run, profiles, visitor_sketches
 from actionlog.session import shared_dir
 from actionlog.sources import landing, sinks
 from actionlog.sources.records import LF, log_records, read_action_log, read_table
 from actionlog.streaming import jobs as streams
+from actionlog.streaming import reconciliation
 
 
 def _records(spark: SparkSession, tables: str) -> DataFrame:
@@ -166,6 +167,11 @@ def daily_quality_trend(spark: SparkSession, tables: str) -> DataFrame:
     return quality.daily_quality_trend(_records(spark, tables), _lf_records(spark, tables))
 
 
+def rejected_line_shapes(spark: SparkSession, tables: str) -> DataFrame:
+    """What the records that the hourly totals reject look like."""
+    return quality.rejected_line_shapes(_records(spark, tables))
+
+
 def host_quality_report(spark: SparkSession, tables: str) -> DataFrame:
     """Accepted and rejected records per uploading host."""
     return quality.host_quality_report(_records(spark, tables), read_table(spark, tables, "uploads"))
@@ -313,6 +319,11 @@ def stored_file_copies(spark: SparkSession, tables: str) -> DataFrame:
     return files.stored_file_copies(read_action_log(spark, tables))
 
 
+def partial_file_copies(spark: SparkSession, tables: str) -> DataFrame:
+    """Stored files largely contained in another one."""
+    return file_overlap.partial_file_copies(_records(spark, tables))
+
+
 def late_records(spark: SparkSession, tables: str) -> DataFrame:
     return files.late_records(_records(spark, tables))
 
@@ -360,6 +371,13 @@ def visitor_profile_upsert(spark: SparkSession, tables: str) -> DataFrame:
     return profiles.visitor_profiles(spark, store)
 
 
+def range_unique_visitors(spark: SparkSession, tables: str) -> DataFrame:
+    """Estimated users of each 1, 7 and 28 days, from stored sketches."""
+    store = shared_dir(spark, "visitor-sketches")
+    visitor_sketches.add_visitors(spark, _records(spark, tables), store)
+    return visitor_sketches.range_unique_visitors(spark, store)
+
+
 def user_history_table(spark: SparkSession, tables: str) -> DataFrame:
     """Publish each user's records in time order as catalog table ``user_history``."""
     return sinks.publish_user_history(spark, sessions.user_history(_records(spark, tables)), "user_history", shared_dir(spark, "user-history"))
@@ -386,8 +404,8 @@ def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
     return f"{base}/out", f"{base}/checkpoint"
 
 
-def _source(tables: str) -> str:
-    return f"{tables.rstrip('/')}/action_log.parquet"
+def _source(tables: str, name: str = "action_log") -> str:
+    return f"{tables.rstrip('/')}/{name}.parquet"
 
 
 def stream_hourly_resource_totals(spark: SparkSession, tables: str) -> DataFrame:
@@ -424,3 +442,15 @@ def stream_event_time_usage(spark: SparkSession, tables: str) -> DataFrame:
     out, ckpt = _stream_dirs(spark, "stream-windows")
     streams.event_time_usage_stream(spark, _source(tables), out, ckpt).awaitTermination()
     return spark.read.schema(streams.USAGE_SCHEMA).parquet(out)
+
+
+def stream_upload_reconciliation(spark: SparkSession, tables: str) -> DataFrame:
+    """Which stored files were announced by an upload, landed, or both, from one stream of each."""
+    (uploads, ckpt), (landed, landed_ckpt) = _stream_dirs(spark, "stream-uploads"), _stream_dirs(spark, "stream-landed")
+    queries = [
+        reconciliation.uploads_seen_stream(spark, _source(tables, "uploads"), uploads, ckpt),
+        reconciliation.files_seen_stream(spark, _source(tables), landed, landed_ckpt),
+    ]
+    for query in queries:
+        query.awaitTermination()
+    return reconciliation.upload_reconciliation(spark, uploads, landed)

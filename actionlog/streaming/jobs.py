@@ -6,8 +6,7 @@ operators as the batch jobs, and keeps its progress in a checkpoint folder,
 so a stopped stream restarts where it left off without losing or repeating
 rows.
 
-Running aggregates use update mode and ``foreachBatch`` into a *changelog*:
-batch ``b`` overwrites only its own ``batch_id=b`` partition, so a batch that
+Running aggregates use update mode and ``foreachBatch`` into a changelog with snapshots (``changelog``): a batch that
 is replayed after a failure rewrites the same rows.  The current value of a
 key is its row in the latest batch (``latest_values``).  State lives in the
 state store (RocksDB is recommended: ``spark.sql.streaming.stateStore.
@@ -19,7 +18,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from actionlog.functions.amounts import total
 from actionlog.functions.log_format import STANDARD, LogFormat
@@ -28,8 +27,9 @@ from actionlog.operators.files import upload_epoch
 from actionlog.operators.filters import sequence_filter
 from actionlog.operators.validate import PROFILES, validate
 from actionlog.operators.visitors import visitor_records
-from actionlog.sources.landing import append_new_lines, read_landing
+from actionlog.sources.landing import append_new_lines
 from actionlog.sources.records import LF, log_records
+from actionlog.streaming.changelog import changelog_writer, latest, read_changes
 
 LOG_SCHEMA = "stored_name string, line_no bigint, line string"
 HOURLY_SCHEMA = "event_date string, event_hour string, total_used bigint, total_returned bigint"
@@ -45,13 +45,13 @@ def _is_file(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath) and fs.getFileStatus(hpath).isFile()
 
 
-def log_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Landed log rows arriving as Parquet files under the folder ``path``.
+def table_stream(spark: SparkSession, path: str, schema: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Rows arriving as Parquet files under the folder ``path``.
 
     A single Parquet file is also accepted: its folder is watched for files of
     that name only.
     """
-    reader = spark.readStream.schema(LOG_SCHEMA)
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if _is_file(spark, path):
@@ -60,25 +60,19 @@ def log_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None
     return reader.parquet(path)
 
 
-def _changelog_writer(out: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        (
-            batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(out)
-        )
+def log_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Landed log rows arriving under ``path``."""
+    return table_stream(spark, path, LOG_SCHEMA, max_files_per_trigger)
 
-    return write
 
+def triggered(writer: DataStreamWriter, once: bool) -> DataStreamWriter:
+    """Runs over what is there and stops, or goes on every ten seconds."""
+    return writer.trigger(availableNow=True) if once else writer.trigger(processingTime="10 seconds")
 
-def _start(df: DataFrame, out: str, checkpoint: str, once: bool, mode: str = "update") -> StreamingQuery:
-    writer = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(
-        _changelog_writer(out)
-    )
-    writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+
+def _start(df: DataFrame, out: str, checkpoint: str, once: bool, keys: list[str], schema: str) -> StreamingQuery:
+    write = changelog_writer(out, schema, latest(keys))
+    return triggered(df.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write), once).start()
 
 
 def latest_values(spark: SparkSession, out: str, keys: list[str], schema: str) -> DataFrame:
@@ -86,14 +80,7 @@ def latest_values(spark: SparkSession, out: str, keys: list[str], schema: str) -
 
     No row when no batch was written yet.
     """
-    log = read_landing(spark, out, f"{schema}, batch_id bigint")
-    if log is None:
-        return spark.createDataFrame([], schema)
-    values = [c for c in log.columns if c not in keys and c != "batch_id"]
-    latest = log.groupBy(*keys).agg(
-        F.max_by(F.struct(*values), F.col("batch_id")).alias("_v")
-    )
-    return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+    return latest(keys)(read_changes(spark, out, schema))
 
 
 def hourly_totals_stream(
@@ -105,7 +92,7 @@ def hourly_totals_stream(
     agg = v.groupBy("event_date", "event_hour").agg(
         total("used").alias("total_used"), total("returned").alias("total_returned")
     )
-    return _start(agg, out, checkpoint, once)
+    return _start(agg, out, checkpoint, once, ["event_date", "event_hour"], HOURLY_SCHEMA)
 
 
 def daily_visitors_stream(
@@ -118,7 +105,7 @@ def daily_visitors_stream(
     rows = log_records(log_stream(spark, source, files_per_trigger))
     pairs = visitor_records(rows).dropDuplicates(["event_date", "user_id"])
     agg = pairs.groupBy("event_date").agg(F.count(F.lit(1)).alias("unique_visitors"))
-    return _start(agg, out, checkpoint, once)
+    return _start(agg, out, checkpoint, once, ["event_date"], VISITOR_SCHEMA)
 
 
 def hourly_quality_stream(
@@ -129,7 +116,7 @@ def hourly_quality_stream(
     v = validate(rows, "hourly", keep=())
     name = F.coalesce(F.col("reject_reason"), F.lit("VALID_RECORDS"))
     agg = v.groupBy(name.alias("counter")).agg(F.count(F.lit(1)).alias("value"))
-    return _start(agg, out, checkpoint, once)
+    return _start(agg, out, checkpoint, once, ["counter"], COUNTER_SCHEMA)
 
 
 def hourly_quality_counters(spark: SparkSession, out: str) -> DataFrame:
@@ -149,22 +136,21 @@ def hourly_quality_counters(spark: SparkSession, out: str) -> DataFrame:
 def sequence_filter_stream(
     spark: SparkSession, source: str, out: str, checkpoint: str, log_format: LogFormat = STANDARD, once: bool = True, files_per_trigger: int | None = None
 ) -> StreamingQuery:
-    """Append kept raw lines to a folder, exactly once; Parquet keeps each byte of a line, marks at its start too."""
+    """Append kept raw lines to a text folder, exactly once."""
     rows = log_records(log_stream(spark, source, files_per_trigger), LF)
     kept = sequence_filter(rows, log_format)
     writer = (
-        kept.writeStream.format("parquet")
+        kept.writeStream.format("text")
         .outputMode("append")
         .option("path", out)
         .option("checkpointLocation", checkpoint)
     )
-    writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    return triggered(writer, once).start()
 
 
 def read_kept_lines(spark: SparkSession, out: str) -> DataFrame:
-    """Lines written by ``sequence_filter_stream``, as they were.  Columns: line."""
-    return spark.read.schema("line string").parquet(out)
+    """Lines written by ``sequence_filter_stream``, their CRs kept.  Columns: line."""
+    return spark.read.schema("line string").option("lineSep", "\n").text(out)
 
 
 def log_ingest_stream(
@@ -182,8 +168,7 @@ def log_ingest_stream(
         append_new_lines(batch.sparkSession, batch, landing)
 
     writer = rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(land)
-    writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    return triggered(writer, once).start()
 
 
 def event_time_usage_stream(
@@ -228,5 +213,4 @@ def event_time_usage_stream(
         .option("path", out)
         .option("checkpointLocation", checkpoint)
     )
-    writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    return triggered(writer, once).start()
