@@ -357,6 +357,13 @@ def landing_merge(spark: SparkSession, tables: str) -> DataFrame:
     return table.select("stored_name", "line_no", "line")
 
 
+def user_record_erasure(spark: SparkSession, tables: str, users: tuple[str, ...] = ("530617",)) -> DataFrame:
+    """Land the whole log, erase the records of ``users`` and return what is left."""
+    path = shared_dir(spark, "landing-erasure")
+    landing.merge_into_landing(spark, read_action_log(spark, tables), path)
+    return landing.erase_users(spark, path, list(users)).select("stored_name", "line_no", "line")
+
+
 def log_table_publish(spark: SparkSession, tables: str) -> DataFrame:
     """Publish the parsed log as catalog table ``action_log_records``."""
     rows = parsing.log_table_rows(_records(spark, tables))

@@ -18,6 +18,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from actionlog.functions.text import java_trim
 from actionlog.operators.files import distinct_lines, upload_epoch
 from actionlog.session import checkpointed
 
@@ -32,9 +33,13 @@ def landing_rows(log: DataFrame) -> DataFrame:
 
 
 def read_landing(spark: SparkSession, path: str, schema: str = SCHEMA) -> DataFrame | None:
-    """The landing table at ``path``, or None when nothing was written there yet."""
+    """The landing table at ``path``, or None when nothing was written there yet.
+
+    Also reads other partitioned tables, by their ``schema``.
+    """
     try:
-        return spark.read.schema(schema).parquet(path)
+        rows = spark.read.schema(schema).parquet(path)
+        return rows.where("line_no is not null") if schema == SCHEMA else rows  # see erase_users
     except AnalysisException as err:
         if "PATH_NOT_FOUND" in str(err):
             return None
@@ -101,6 +106,40 @@ def merge_into_landing(spark: SparkSession, log: DataFrame, path: str) -> DataFr
     return _replace(spark, log, path, KEY)
 
 
+def erase_users(spark: SparkSession, path: str, users: list[str]) -> DataFrame | None:
+    """Erase all records of ``users`` from the landing table and return the table.
+
+    A record ends at a CR, which goes with it, or at the end of its line.  It
+    is a user's if the text before its first comma is the id, trimmed and
+    without a byte-order mark; it need not be valid.  A line left without a
+    record disappears, and all other text stays as it is.  Only partitions with
+    such records are rewritten, so erasing again changes nothing.  ``users``
+    become part of the plan, so erase some thousands at a time at most.
+    """
+    existing = read_landing(spark, path)
+    if existing is None or not users:
+        return existing
+    owner = lambda record: java_trim(F.regexp_replace(F.substring_index(record, ",", 1), "^\ufeff", ""))
+    records = F.regexp_extract_all("line", F.lit("[^\r]*\r|[^\r]+"), F.lit(0))
+    theirs = F.exists(records, lambda x: owner(x).isin(users))
+    hit = checkpointed(existing.where(theirs).select("batch_epoch").distinct())
+    if hit.isEmpty():
+        return existing
+    others = F.filter(records, lambda x: ~owner(x).isin(users))
+    marked = touched_partitions(existing, hit).select(*KEY, "line", "batch_epoch", theirs.alias("_theirs"), others.alias("_others"))
+    left = marked.where(~F.col("_theirs") | (F.size("_others") > 0)).select(
+        *KEY, F.when(F.col("_theirs"), F.array_join("_others", "")).otherwise(F.col("line")).alias("line"), "batch_epoch"
+    )
+    left = checkpointed(left)
+    # A partition is only overwritten if it gets a row, so an emptied one keeps a row without a line number.
+    full = left.select(F.col("batch_epoch").alias("_epoch")).distinct()
+    empty = hit.join(full, F.col("batch_epoch").eqNullSafe(F.col("_epoch")), "left_anti")
+    null = F.lit(None)
+    rows = left.union(empty.select(null.cast("string"), null.cast("bigint"), null.cast("string"), "batch_epoch"))
+    write_partitions(rows, path)
+    return read_landing(spark, path)
+
+
 def append_new_lines(spark: SparkSession, rows: DataFrame, path: str) -> None:
     """Append lines whose key is not landed yet (within or across batches).
 

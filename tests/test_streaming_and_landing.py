@@ -1,6 +1,7 @@
 """Streams restarted over arriving files end equal to the batch jobs; merges are idempotent."""
 
 import os
+import re
 
 from actionlog.operators import aggregates as A
 from actionlog.operators import filters
@@ -139,3 +140,25 @@ def test_profiles_remember_files_and_need_real_times(spark, scratch):
         profiles.merge_visitor_batch(spark, part, store)
     assert [(r.user_id, r.first_seen == r.last_seen, r.records, r.active_days) for r in profiles.visitor_profiles(spark, store).collect()] == [("012345", True, 1, 1)]
     assert rows(spark.read.parquet(f"{store}/files-3")) == [("1_a",), ("1_b",)]
+
+
+def without_user(line, user):
+    """The line without the user's records, None if none is left."""
+    records = re.findall("[^\r]*\r|[^\r]+", line)
+    kept = [r for r in records if r.split(",")[0].removeprefix("\ufeff").strip("".join(map(chr, range(33)))) != user]
+    return None if records and not kept else "".join(kept)
+
+
+def test_erased_users_leave_no_record(spark, data_dir, scratch):
+    """The first lines are made up for the test; the rest is the small log with its scripted user."""
+    lines = ["530617,a", "\ufeff530617", " 530617\t,x\rb\r\r530617,\r", "5306170,530617", "\r", "", "x\r530617\r"]
+    log = spark.createDataFrame([(f"{7 + i // 2}_made_up", i, x) for i, x in enumerate(lines)] + [("9999_only", 1, "530617,"), ("nameless", 1, "530617,")], LOG)
+    log = log.union(spark.read.parquet(f"{data_dir}/odd/action_log.parquet"))
+    path = os.path.join(scratch, "landing")
+    before = rows(landing.merge_into_landing(spark, log, path).select("stored_name", "line_no", "line"))
+    got = rows(landing.erase_users(spark, path, ["530617"]).select("stored_name", "line_no", "line"))
+    assert got == [(name, n, left) for name, n, line in before if (left := without_user(line, "530617")) is not None]
+    files = {os.path.join(top, f) for top, _, names in os.walk(path) for f in names}
+    landing.erase_users(spark, path, ["530617"])
+    assert files == {os.path.join(top, f) for top, _, names in os.walk(path) for f in names}
+    assert rows(landing.merge_into_landing(spark, log, path).select("stored_name", "line_no", "line")) == before
