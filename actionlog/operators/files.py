@@ -15,6 +15,7 @@ from actionlog.functions.amounts import exact_sum, total
 from actionlog.functions.text import java_trim
 from actionlog.operators.aggregates import hourly_accepted
 from actionlog.operators.visitors import calendar_date
+from actionlog.session import checkpointed
 
 # Lines per chunk of a stored file in the parallel in-file scan.
 CHUNK_LINES = 1 << 20
@@ -67,8 +68,8 @@ def stored_file_copies(log: DataFrame) -> DataFrame:
     A file's content is its set of distinct (line_no, line).  Each file is
     reduced to a 128-bit fingerprint (two independent 64-bit hash sums over
     its distinct lines) plus its line and character counts; files are
-    grouped on that, and each candidate is then verified line by line against
-    its group's first file.  Nothing pairs files within a group, so a group
+    grouped on that, and each candidate, the only files read again, is then
+    verified line by line against its group's first file.  Nothing pairs files within a group, so a group
     of many copies costs one row per file.  Columns: stored_name,
     first_stored_name, copies, lines.
     """
@@ -86,6 +87,8 @@ def stored_file_copies(log: DataFrame) -> DataFrame:
         F.min("stored_name").over(w).alias("first_stored_name"),
         F.count(F.lit(1)).over(w).alias("copies"),
     ).where(F.col("copies") >= 2)
+    groups = checkpointed(groups)
+    lines = distinct_lines(log.join(groups.select("stored_name"), "stored_name", "left_semi"))
     # Exact check: every line of a candidate must equal the line of the same
     # number in its group's first file.  One join per candidate file against
     # one representative, never all pairs of a group.

@@ -117,40 +117,35 @@ def dated_visitors(records: DataFrame) -> DataFrame:
     )
 
 
+def _daily_newcomers(records: DataFrame) -> DataFrame:
+    """Per real calendar date its distinct users and those seen there first; the log is read once.
+
+    The window runs over a user's distinct dates, not over records.
+    """
+    days = dated_visitors(records).distinct()
+    first = F.min("_day").over(Window.partitionBy("user_id"))
+    return days.select("event_date", "_day", (F.col("_day") == first).alias("_new")).groupBy("event_date", "_day").agg(
+        F.count(F.lit(1)).alias("unique_visitors"), F.count_if("_new").alias("new_visitors")
+    )
+
+
 def daily_new_visitors(records: DataFrame) -> DataFrame:
     """Per real calendar date: distinct users, and users seen there first.
 
-    A user's first date is the earliest date with an accepted record.  One
-    aggregation per user (partial, so the hot user is one row per task) and
-    one per date; joined on the date.  Columns: event_date, unique_visitors,
-    new_visitors.
+    A user's first date is the earliest date with an accepted record.
+    Columns: event_date, unique_visitors, new_visitors.
     """
-    v = dated_visitors(records)
-    daily = v.groupBy("event_date").agg(F.count_distinct("user_id").alias("unique_visitors"))
-    first = v.groupBy("user_id").agg(F.min("_day").alias("_day"))
-    new = first.groupBy("_day").agg(F.count(F.lit(1)).alias("new_visitors"))
-    dated = daily.select("*", F.to_date("event_date", "yyyy-MM-dd").alias("_day"))
-    return dated.join(new, "_day", "left").select(
-        "event_date", "unique_visitors", F.coalesce("new_visitors", F.lit(0)).cast("bigint").alias("new_visitors")
-    )
+    return _daily_newcomers(records).drop("_day")
 
 
 def cumulative_unique_visitors(records: DataFrame) -> DataFrame:
     """Running number of distinct users seen on or before each date.
 
-    Equal to the running sum of first-seen users.  The running sum is a
-    window over the per-date result (one row per date), not over records.
+    Equal to the running sum of first-seen users, taken over one row per date.
     Columns: event_date, cumulative_visitors.
     """
-    v = dated_visitors(records)
-    first = v.groupBy("user_id").agg(F.min("_day").alias("_day"))
-    new = first.groupBy("_day").agg(F.count(F.lit(1)).alias("_new"))
-    days = v.groupBy("event_date").agg(F.first("_day").alias("_day"))
-    w = Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    running = days.join(new, "_day", "left").select(
-        "event_date", F.sum(F.coalesce("_new", F.lit(0))).over(w).cast("bigint").alias("cumulative_visitors")
-    )
-    return running
+    until = Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return _daily_newcomers(records).select("event_date", F.sum("new_visitors").over(until).alias("cumulative_visitors"))
 
 
 def approx_daily_unique_visitors(records: DataFrame, rsd: float = 0.01) -> DataFrame:

@@ -47,3 +47,9 @@ def test_aggregation_is_partial_before_the_shuffle(spark):
     recs = log_records(golden.golden_log(spark))
     text = plan(A.hourly_resource_totals(recs))
     assert text.count("HashAggregate") >= 2
+
+
+def test_visitor_histories_read_the_log_once(spark, data_dir):
+    for job in (jobs.daily_new_visitors, jobs.cumulative_unique_visitors, jobs.visitor_retention_cohorts):
+        assert plan(job(spark, f"{data_dir}/sf0.001")).count("FileScan") == 1
+    assert plan(jobs.daily_quality_trend(spark, f"{data_dir}/sf0.001")).count("FileScan") == 2
