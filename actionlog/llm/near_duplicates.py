@@ -1,7 +1,10 @@
 """Joins documents whose sets of word n-grams are similar, and groups those that are linked.
 
-Equal sets are one class from the start. Min-hash keys bring classes that may
-be similar into clusters; inside a cluster a signature tree finds every link.
+Equal sets are one class from the start. Classes that share a min-hash key may
+be similar. All that share some key with the smallest class of that key form a
+cluster around it, so whoever shares a key meets there, and a chain of slightly
+similar texts is many small clusters and not one large one. Inside a cluster a
+signature tree finds every link.
 Its nodes hold the OR of their documents' token bitmaps and the range of their
 sizes, and a walk over pairs of nodes leaves out each pair whose greatest
 possible overlap is too small. What remains is compared exactly.
@@ -190,7 +193,8 @@ def similarity_groups(documents: DataFrame, doc_id: str = "doc_id", text: str =
     ids stay separate; a null id is never a component's smallest unless all
     are null.
 
-    A task compares sets of about task_shingles shingles together. A larger
+    A document is in a cluster for each of its keys at most, and usually in one
+    or two. A task compares sets of about task_shingles shingles together. A larger
     cluster is cut into blocks: each is compared with the first block, and then
     with what this left outside the cluster's largest group.
     """
@@ -210,7 +214,7 @@ def grouped_rows(texts: DataFrame, length: int = 5, percent: int = 75, task_shin
     classes = sets.where("n > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("n").alias("n"), F.first("keys").alias("keys"))
     keyed = classes.select("node", F.explode("keys").alias("key"))
     shared = keyed.groupBy("key").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub <> last").select("key", "hub")
-    clusters = connected_components(keyed.join(shared, "key").select(F.col("node").alias("a"), F.col("hub").alias("b"))).withColumnRenamed("node", "_node")
+    clusters = keyed.join(shared, "key").select(F.col("node").alias("_node"), F.col("hub").alias("root")).distinct()
 
     members = classes.select("node", "doc_id", "n").join(clusters, F.col("node") == F.col("_node")).drop("_node")
     blocks = members.groupBy("root").agg(F.ceil(F.sum("n") / task_shingles).alias("blocks"), F.sum("n").alias("words"))
@@ -223,9 +227,11 @@ def grouped_rows(texts: DataFrame, length: int = 5, percent: int = 75, task_shin
         sets = list(shingle_sets(texts, length))
         return [pa.array([set_digest(s) for s in sets], pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary())]
 
-    wanted = texts.select("doc_id", "text").join(members.withColumnRenamed("doc_id", "_doc_id"), F.col("doc_id").eqNullSafe(F.col("_doc_id"))).drop("_doc_id")
-    spelled = annotate(wanted, "text", "set", "digest bigint, shingles binary", spell).where("set.digest = node")
-    spelled = spelled.select("node", "root", "part", "block", "blocks", "n", F.col("set.shingles").alias("shingles"), F.col("node").alias("label"))
+    places = members.groupBy("node", F.col("doc_id").alias("_doc_id"), "n").agg(F.collect_list(F.struct("root", "part", "block", "blocks")).alias("places"))  # one for each key at most
+    wanted = texts.select("doc_id", "text").join(places, F.col("doc_id").eqNullSafe(F.col("_doc_id"))).drop("_doc_id")
+    spelled = annotate(wanted, "text", "set", "digest bigint, shingles binary", spell, keep_text=False).where("set.digest = node")
+    spelled = spelled.select("node", "n", F.col("set.shingles").alias("shingles"), F.explode("places").alias("place"))
+    spelled = spelled.select("node", "place.*", "n", "shingles", F.col("node").alias("label"))
     large = members.where("blocks > 1").limit(1).count() > 0
     if large:
         spelled = checkpointed(spelled)

@@ -76,6 +76,20 @@ def test_similarity_groups_lose_no_link(spark, texts, task_shingles):
     assert {r[0]: (r[1], r[2]) for r in got.collect()} == similarity_by_pairs(texts)
 
 
+def test_a_chain_of_slightly_similar_texts_is_no_large_task(spark, monkeypatch):
+    """Each text shares half its words with the next; a cluster in one task would hold them all."""
+    rng = random.Random(12)
+    pieces = [" ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(60)) for _ in range(301)]
+    chain = frame(spark, [f"{a} {b}" for a, b in zip(pieces, pieces[1:])])
+    met = []
+    links = near_duplicates.links
+    monkeypatch.setattr(near_duplicates, "links", lambda rows, percent: met.append(rows) or links(rows, percent))
+    got = near_duplicates.similarity_groups(chain, task_shingles=1_000).collect()
+    assert all(r[0] == r[2] for r in got)
+    largest = met[0].groupBy("root").agg(F.count_distinct("node").alias("n")).agg(F.max("n")).first()[0]
+    assert 2 <= largest <= 3
+
+
 def test_one_document_of_each_group_stays(spark, texts):
     kept = near_duplicates.one_of_each_group(frame(spark, texts))
     assert kept.columns == frame(spark, []).columns
