@@ -1,15 +1,22 @@
 """Finds passages of benchmark items in documents through positional inverted indexes.
 
-Each batch of documents is one shard of the index: the postings (positions in
-order) of every word that any item uses. An item window is looked up from its
-rarest word in the shard, and the postings of its other words, shifted by
-their offsets, thin out the candidates. The windows go to every shard, the
-documents never move, so there is no shuffle. Items too large to go to every
-task at once are searched in several passes.
+About a megabyte of documents is one shard of the index: the postings (positions
+in order) of every word. An item window is looked up from its rarest word in the
+shard, and the postings of its other words, shifted by their offsets, thin out
+the candidates. The windows go to every shard, the documents never move, so
+there is no shuffle. Items too large to go to every task at once are searched in
+several passes.
+
+write_index() keeps the postings, so that any number of benchmarks can be looked
+up in them later, as exact phrases or with words out of place.
+contamination() builds the postings of a shard as it reads it, for documents that
+are searched once and then go on.
 """
 
 from __future__ import annotations
 
+import os
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 
@@ -17,13 +24,17 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from actionlog.llm.batches import annotate, fresh_name, row_hash
-from actionlog.llm.words import ASCII_PUNCTUATION, split_words
+from actionlog.llm.words import ASCII_PUNCTUATION, slices, split_words
 from actionlog.session import checkpointed
 
 FOUND = "n_words bigint, n_hit bigint, item_ids array<string>, spans array<struct<begin: int, end: int>>"
 
+#: The packed columns of an index and what they hold.
+PACKED = {"first": np.int64, "terms": np.uint64, "sizes": np.uint32, "positions": np.uint32}
+
 
 @dataclass
 class Phrases:
@@ -129,46 +140,117 @@ def merged(found: Column) -> Column:
     return F.struct(found[0]["n_words"].alias("n_words"), F.size(hit).cast("bigint").alias("n_hit"), F.array_sort(F.array_distinct(every("item_ids"))).alias("item_ids"), spans.alias("spans"))
 
 
+def shard_finds(term: np.ndarray, first: np.ndarray, phrases: Phrases, slack: int) -> list:
+    """The fields of FOUND for the documents of a shard, whose words begin at first.
+
+    term: for each word of the shard its place in the vocabulary, or -1.
+    """
+    total = len(term)
+    window, start = occurrences(term, phrases, slack)
+    owner = np.searchsorted(first, start, "right") - 1
+    end = start + phrases.length[window]
+    inside = end <= first[owner + 1]
+    window, start, end, owner = window[inside], start[inside], end[inside], owner[inside]
+    change = np.bincount(start, minlength=total + 1) - np.bincount(end, minlength=total + 1)
+    hit = np.cumsum(change)[:total] > 0
+    before = np.concatenate([[0], np.cumsum(hit)])
+    edges = np.diff(np.concatenate([[0], hit, [0]]).astype(np.int8))
+    cut = first[1:-1]  # a stretch ends where its text ends
+    cut = np.unique(cut[(cut > 0) & (cut < total)])
+    cut = cut[hit[cut - 1] & hit[cut]]
+    begins, ends = np.sort(np.concatenate([np.flatnonzero(edges == 1), cut])), np.sort(np.concatenate([np.flatnonzero(edges == -1), cut]))
+    of = np.searchsorted(first, begins, "right") - 1
+    base = first[of]
+    spans = pa.StructArray.from_arrays([pa.array((begins - base).astype(np.int32)), pa.array((ends - base).astype(np.int32))], names=["begin", "end"])
+    names: list[set] = [set() for _ in range(len(first) - 1)]
+    if len(window):
+        order = np.argsort(phrases.window, kind="stable")
+        begin = np.searchsorted(phrases.window[order], np.arange(len(phrases.terms) + 1))
+        for w, d in np.unique(np.stack([window, owner]), axis=1).T:
+            names[d].update(phrases.names[i] for i in phrases.item[order[begin[w] : begin[w + 1]]])
+    return [
+        np.diff(first), np.diff(before[first]),
+        pa.array([sorted(x - {None}) for x in names], pa.list_(pa.string())),
+        pa.ListArray.from_arrays(pa.array(np.searchsorted(of, np.arange(len(first))).astype(np.int32)), spans),
+    ]
+
+
 def search(documents: DataFrame, phrases: Phrases, name: str, text: str, slack: int, keep_text: bool = True) -> DataFrame:
     """One pass of contamination()."""
 
     def find(texts: pa.Array) -> list:
         words = split_words(texts, ASCII_PUNCTUATION, lower=True)
-        total = len(words.hashes)
+        if not len(phrases.vocabulary):
+            return shard_finds(np.full(len(words.hashes), -1), words.first, phrases, slack)
         place = np.searchsorted(phrases.vocabulary, words.hashes)
         place[place == len(phrases.vocabulary)] = 0
-        term = np.where(phrases.vocabulary[place] == words.hashes, place, -1) if len(phrases.vocabulary) else np.full(total, -1)
-        window, start = occurrences(term, phrases, slack)
-        owner = np.searchsorted(words.first, start, "right") - 1
-        end = start + phrases.length[window]
-        inside = end <= words.first[owner + 1]
-        window, start, end, owner = window[inside], start[inside], end[inside], owner[inside]
-        change = np.bincount(start, minlength=total + 1) - np.bincount(end, minlength=total + 1)
-        hit = np.cumsum(change)[:total] > 0
-        before = np.concatenate([[0], np.cumsum(hit)])
-        edges = np.diff(np.concatenate([[0], hit, [0]]).astype(np.int8))
-        cut = words.first[1:-1]  # a stretch ends where its text ends
-        cut = np.unique(cut[(cut > 0) & (cut < total)])
-        cut = cut[hit[cut - 1] & hit[cut]]
-        begins, ends = np.sort(np.concatenate([np.flatnonzero(edges == 1), cut])), np.sort(np.concatenate([np.flatnonzero(edges == -1), cut]))
-        of = np.searchsorted(words.first, begins, "right") - 1
-        base = words.first[of]
-        spans = pa.StructArray.from_arrays([pa.array((begins - base).astype(np.int32)), pa.array((ends - base).astype(np.int32))], names=["begin", "end"])
-        names: list[set] = [set() for _ in range(len(texts))]
-        if len(window):
-            order = np.argsort(phrases.window, kind="stable")
-            first = np.searchsorted(phrases.window[order], np.arange(len(phrases.terms) + 1))
-            for w, d in np.unique(np.stack([window, owner]), axis=1).T:
-                names[d].update(phrases.names[i] for i in phrases.item[order[first[w] : first[w + 1]]])
-        return [
-            np.diff(words.first), np.diff(before[words.first]),
-            pa.array([sorted(x - {None}) for x in names], pa.list_(pa.string())),
-            pa.ListArray.from_arrays(pa.array(np.searchsorted(of, np.arange(len(texts) + 1)).astype(np.int32)), spans),
-        ]
+        return shard_finds(np.where(phrases.vocabulary[place] == words.hashes, place, -1), words.first, phrases, slack)
 
     return annotate(documents, text, name, FOUND, find, keep_text)
 
 
+def write_index(documents: DataFrame, path: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """Writes the postings of all words of documents to path and returns the index.
+
+    A row is a shard: a number, the ids of its documents, where the words of each begin,
+    its distinct words as hashes in order, and for each how often and where it
+    stands. A null text has no words. The index takes about 5 bytes a word.
+    """
+    kind = documents.schema[doc_id].dataType
+    fields = [T.StructField("shard", T.LongType()), T.StructField("ids", T.ArrayType(kind))] + [T.StructField(name, T.BinaryType()) for name in PACKED]
+
+    def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for lo, hi in slices(batch.column(1)):
+                words = split_words(batch.column(1).slice(lo, hi - lo), ASCII_PUNCTUATION, lower=True)
+                order = np.argsort(words.hashes, kind="stable")
+                terms, sizes = np.unique(words.hashes, return_counts=True)
+                ids = pa.ListArray.from_arrays(pa.array([0, hi - lo], pa.int32()), batch.column(0).slice(lo, hi - lo))
+                packed = (x.astype(kind) for x, kind in zip((words.first, terms, sizes, order), PACKED.values(), strict=True))
+                number = pa.array([int.from_bytes(os.urandom(8), signed=True)], pa.int64())
+                yield pa.RecordBatch.from_arrays([number, ids, *(pa.array([x.tobytes()], pa.binary()) for x in packed)], names=[f.name for f in fields])
+
+    documents.select(doc_id, text).mapInArrow(post, T.StructType(fields)).write.parquet(path)
+    return documents.sparkSession.read.schema(T.StructType(fields)).parquet(path)
+
+
+def search_index(index: DataFrame, items: DataFrame, window: int = 13, slack: int = 0, item_id: str = "item_id", item_text: str = "text", pass_chars: int = 10_000_000) -> DataFrame:
+    """(doc_id, found) for every document of an index; found is as in contamination().
+
+    slack: how many words each word of a window may be away from its place.
+    Each pass_chars characters of items take a pass over the index.
+    """
+    passes = max(1, -(-(items.agg(F.sum(F.length(item_text))).first()[0] or 0) // pass_chars))
+    place = T._parse_datatype_string("shard bigint, at bigint").fields
+    schema = T.StructType([*place, T.StructField("doc_id", index.schema["ids"].dataType.elementType), *T._parse_datatype_string(FOUND).fields])
+
+    def look_up(phrases: Phrases) -> DataFrame:
+        def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for i in range(len(batch)):
+                    packed = {name: np.frombuffer(batch.column(name)[i].as_py(), kind) for name, kind in PACKED.items()}
+                    _, known, place = np.intersect1d(packed["terms"], phrases.vocabulary, assume_unique=True, return_indices=True)
+                    size = packed["sizes"][known].astype(np.int64)
+                    end = np.cumsum(packed["sizes"], dtype=np.int64)[known]
+                    posted = np.repeat(end - np.cumsum(size), size) + np.arange(size.sum())
+                    term = np.full(len(packed["positions"]), -1)
+                    term[packed["positions"][posted]] = np.repeat(place, size)
+                    n = len(packed["first"]) - 1
+                    columns = [np.full(n, batch.column("shard")[i].as_py()), np.arange(n), batch.column("ids").slice(i, 1).flatten(), *shard_finds(term, packed["first"], phrases, slack)]
+                    yield pa.RecordBatch.from_arrays([x if isinstance(x, pa.Array) else pa.array(x) for x in columns], names=schema.names)
+
+        return index.mapInArrow(find, schema).select("shard", "at", "doc_id", F.struct(*[f.name for f in schema.fields[3:]]).alias("found"))
+
+    if passes == 1:
+        return look_up(item_phrases(items, item_id, item_text, window)).select("doc_id", "found")
+    finds = []
+    for k in range(passes):
+        some = items.where(F.pmod(F.xxhash64(item_text), F.lit(passes)) == k)
+        finds.append(checkpointed(look_up(item_phrases(some, item_id, item_text, window)).where("found.n_hit > 0" if k else "true")))
+    every = reduce(DataFrame.union, finds).groupBy("shard", "at").agg(F.first("doc_id").alias("doc_id"), F.collect_list("found").alias("found"))
+    return every.select("doc_id", merged(F.col("found")).alias("found"))
+
+
 def is_contaminated(found: str):
     """A document is contaminated when at least one word in twenty is hit."""
     return (F.col(f"{found}.n_hit") > 0) & (20 * F.col(f"{found}.n_hit") >= F.col(f"{found}.n_words"))

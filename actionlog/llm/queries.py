@@ -20,8 +20,8 @@ def remainder(doc_id: str, parts: int):
 
 def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which documents hold passages of the benchmark's items, and how much of them."""
-    documents = read(spark, tables_dir, "documents").select("doc_id", "text")
-    rows = decontamination.contamination(documents, read(spark, tables_dir, "benchmark"), "found")
+    index = decontamination.write_index(read(spark, tables_dir, "documents"), shared_dir(spark, "postings"))
+    rows = decontamination.search_index(index, read(spark, tables_dir, "benchmark"))
     return rows.select(
         "doc_id", "found.n_words", "found.n_hit",
         F.size("found.item_ids").cast("bigint").alias("n_items"),

@@ -148,7 +148,7 @@ def test_texts_that_share_an_id_keep_their_own_words(spark):
 
 
 @pytest.mark.parametrize("pass_chars", [10_000_000, 60])
-def test_contamination_against_search_by_words(spark, texts, pass_chars):
+def test_contamination_against_search_by_words(spark, texts, scratch, pass_chars):
     split = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lower(t))
     long = next(t for t in texts if t and len(split(t)) > 85)
     items = [(1, " ".join(split(long)[20:40])), (10, "one"), (2, "A-b c"), (3, None), (4, "..."), (2, "a b c"), (None, "x"), (5, "no such words here")]
@@ -168,14 +168,19 @@ def test_contamination_against_search_by_words(spark, texts, pass_chars):
     rows = got.collect()
     assert {r.doc_id: (r.n_words, r.n_hit, r.item_ids) for r in rows} == want
     assert all(sum(s.end - s.begin for s in r.spans) == r.n_hit for r in rows)
+    index = decontamination.write_index(frame(spark, texts).coalesce(2), f"{scratch}/index")
+    found = decontamination.search_index(index, spark.createDataFrame(items, "item_id bigint, text string"), pass_chars=pass_chars)
+    assert sorted(map(tuple, found.select("doc_id", "found.*").collect())) == sorted(map(tuple, rows))
 
 
-def test_words_near_their_place_match_with_slack(spark):
+def test_words_near_their_place_match_with_slack(spark, scratch):
     docs = frame(spark, ["the quick red brown fox", "the quick brown fox", "fox brown quick the"])
     items = spark.createDataFrame([(1, "quick brown fox")], "item_id bigint, text string")
     for slack, want in ((0, {1}), (1, {0, 1})):
         rows = decontamination.contamination(docs, items, "hits", slack=slack).where("hits.n_hit > 0").collect()
         assert {r.doc_id for r in rows} == want
+        index = decontamination.write_index(docs, f"{scratch}/index{slack}")
+        assert {r.doc_id for r in decontamination.search_index(index, items, slack=slack).where("found.n_hit > 0").collect()} == want
 
 
 @pytest.mark.parametrize("sizes", [[1], [0, 0], [3, 50, 1, 8], [900, 20, 20, 20, 20], [5] * 9])
