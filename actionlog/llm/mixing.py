@@ -74,7 +74,7 @@ def taken_words(documents: DataFrame, doc_id: str = "doc_id", text: str = "text"
     row_hash of the document.
 
     Documents of a source are dealt to shards of about shard_words words by a
-    seeded hash of their id. Blocks of equal length (a thousandth of the mean
+    seeded hash of their id; each counts as a word more, so empty texts have their shards too. Blocks of equal length (a thousandth of the mean
     source, 1 to 256 words) go to sources, and then to the shards of each
     source, by highest quotients. A shard's quota takes every document as often
     as it holds the whole shard, and the rest as blocks in a row from a seeded
@@ -84,10 +84,10 @@ def taken_words(documents: DataFrame, doc_id: str = "doc_id", text: str = "text"
     of its own; documents with equal ids stay separate rows.
     """
     sized = checkpointed(documents.select(row_hash(documents).alias("row"), F.col(doc_id).alias("doc_id"), F.col(source).cast("string").alias("source"), F.coalesce(F.regexp_count(F.col(text), F.lit(WORD)), F.lit(0)).cast("bigint").alias("size")))
-    targets = target_sizes(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, most)
+    targets = target_sizes(sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count(F.lit(1)).alias("texts")), weights, most)
     whole = Window.partitionBy(F.lit(0))
     block = F.greatest(F.lit(1), F.least(F.lit(256), F.floor(F.sum("source_size").over(whole) / (1000 * F.count(F.lit(1)).over(whole)))))
-    targets = targets.withColumn("block", block).withColumn("shards", F.ceil(F.col("source_size") / shard_words) + F.lit(1))
+    targets = targets.withColumn("block", block).withColumn("shards", F.ceil((F.col("source_size") + F.col("texts")) / shard_words) + F.lit(1)).drop("texts")
     quotas = apportion(targets, "target", F.round(F.sum("target").over(whole) / F.col("block")), ["weight", "source"], [])
     quotas = checkpointed(quotas.withColumnRenamed("quota", "source_quota"))
 

@@ -183,6 +183,11 @@ def test_words_near_their_place_match_with_slack(spark, scratch):
         assert {r.doc_id for r in decontamination.search_index(index, items, slack=slack).where("found.n_hit > 0").collect()} == want
 
 
+def test_a_source_of_empty_texts_gives_nothing(spark):
+    docs = spark.range(500).select(F.col("id").alias("doc_id"), F.lit("").alias("text"), F.lit("s").alias("source"))
+    assert [tuple(r) for r in mixing.taken_words(docs, shard_words=50).select("size", "taken").distinct().collect()] == [(0, 0)]
+
+
 @pytest.mark.parametrize("sizes", [[1], [0, 0], [3, 50, 1, 8], [900, 20, 20, 20, 20], [5] * 9])
 def test_mix_reaches_its_targets(spark, sizes):
     rows = [(i, " ".join(["w"] * (n // 2 + k * (n % 2))), f"s{i}" if i else None) for i, n in enumerate(sizes) for k in (0, 1)]
