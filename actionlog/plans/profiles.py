@@ -1,19 +1,23 @@
 """A per-user profile table maintained by merging batches of stored files.
 
-The table has one row per user.  A merge reads the current version, adds the
-records of files that are not merged yet, and writes the next version beside it
-with the list of merged files.  A version counts once its number is appended to
-``versions``, so a merge that fails halfway changes nothing, a batch merged twice
-changes nothing, and the order of batches does not matter.  Older versions stay
-where they are until whoever owns the folder removes them.
+A merge writes a run: one row for each user in the files that are not merged
+yet, folded with the runs before it whose place its number takes over (merge 6
+covers merges 5 and 6, merge 8 all eight).  So a user's row is rewritten as often
+as the number of merges has binary digits, and not with each merge, and a reader
+folds as many runs at most.  A merge counts once its number is appended to
+``versions``, so one that fails halfway changes nothing, a batch merged twice
+changes nothing, and the order of batches does not matter.  Runs that later ones
+cover stay where they are until whoever owns the folder removes them.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from actionlog.functions.amounts import total
+from actionlog.functions.amounts import exact_sum
 from actionlog.operators.aggregates import hourly_accepted
 from actionlog.operators.files import distinct_lines
 from actionlog.operators.visitors import calendar_date
@@ -21,7 +25,7 @@ from actionlog.sources.landing import read_landing
 from actionlog.sources.records import log_records
 
 CLOCK = "^[0-9]{2}:[0-9]{2}:[0-9]{2}\\z"
-PROFILE = "user_id string, first_seen timestamp_ntz, last_seen timestamp_ntz, records bigint, days array<string>, total_used bigint"
+PROFILE = "user_id string, first_seen timestamp_ntz, last_seen timestamp_ntz, records bigint, days array<string>, total_used decimal(38,0)"
 
 
 def _stamp(date, time):
@@ -41,7 +45,17 @@ def _batch_profiles(log_batch: DataFrame) -> DataFrame:
         F.max("seen").alias("last_seen"),
         F.count(F.lit(1)).alias("records"),
         F.collect_set("event_date").alias("days"),
-        total("used").alias("total_used"),
+        exact_sum("used").alias("total_used"),
+    )
+
+
+def _folded(profiles: DataFrame) -> DataFrame:
+    return profiles.groupBy("user_id").agg(
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
+        F.sum("records").alias("records"),
+        F.array_distinct(F.flatten(F.collect_list("days"))).alias("days"),
+        exact_sum("total_used").alias("total_used"),
     )
 
 
@@ -50,27 +64,34 @@ def _current(spark: SparkSession, store: str) -> int:
     return (versions.agg(F.max("version")).first()[0] or 0) if versions is not None else 0
 
 
-def _table(spark: SparkSession, store: str, version: int, name: str, schema: str) -> DataFrame:
-    return spark.read.schema(schema).parquet(f"{store}/{name}-{version}") if version else spark.createDataFrame([], schema)
+def runs_until(merge: int) -> list[int]:
+    """The runs that together cover all merges up to this one, latest first."""
+    runs = []
+    while merge:
+        runs.append(merge)
+        merge &= merge - 1
+    return runs
+
+
+def _read(spark: SparkSession, store: str, runs: list[int], name: str, schema: str) -> DataFrame:
+    parts = [spark.read.schema(schema).parquet(f"{store}/{name}-{run}") for run in runs]
+    return reduce(DataFrame.union, parts) if parts else spark.createDataFrame([], schema)
 
 
 def merge_visitor_batch(spark: SparkSession, log_batch: DataFrame, store: str) -> None:
     """Merge the stored files of ``log_batch`` (action_log rows) into ``store``; one merge at a time."""
     store = store.rstrip("/")
-    version = _current(spark, store)
-    merged = _table(spark, store, version, "files", "stored_name string")
-    new = log_batch.join(merged, "stored_name", "left_anti")
-    profiles = _table(spark, store, version, "profiles", PROFILE).unionByName(_batch_profiles(new))
-    profiles = profiles.groupBy("user_id").agg(
-        F.min("first_seen").alias("first_seen"),
-        F.max("last_seen").alias("last_seen"),
-        F.sum("records").alias("records"),
-        F.array_distinct(F.flatten(F.collect_list("days"))).alias("days"),
-        total("total_used").alias("total_used"),
-    )
-    profiles.write.mode("overwrite").parquet(f"{store}/profiles-{version + 1}")
-    merged.union(new.select("stored_name").distinct()).write.mode("overwrite").parquet(f"{store}/files-{version + 1}")
-    spark.range(1).select(F.lit(version + 1).alias("version")).write.mode("append").parquet(f"{store}/versions")
+    last = _current(spark, store)
+    number = last + 1
+    new = log_batch.join(_read(spark, store, runs_until(last), "files", "stored_name string"), "stored_name", "left_anti")
+    covered = [run for run in runs_until(last) if run > number & last]
+    profiles, names = _batch_profiles(new), new.select("stored_name").distinct()
+    if covered:
+        profiles = _folded(profiles.unionByName(_read(spark, store, covered, "profiles", PROFILE)))
+        names = names.union(_read(spark, store, covered, "files", "stored_name string"))
+    profiles.write.mode("overwrite").parquet(f"{store}/profiles-{number}")
+    names.write.mode("overwrite").parquet(f"{store}/files-{number}")
+    spark.range(1).select(F.lit(number).alias("version")).write.mode("append").parquet(f"{store}/versions")
 
 
 def visitor_profiles(spark: SparkSession, store: str) -> DataFrame:
@@ -80,5 +101,7 @@ def visitor_profiles(spark: SparkSession, store: str) -> DataFrame:
     records, active_days, total_used.
     """
     store = store.rstrip("/")
-    rows = _table(spark, store, _current(spark, store), "profiles", PROFILE)
-    return rows.select("user_id", "first_seen", "last_seen", "records", F.size("days").cast("bigint").alias("active_days"), "total_used")
+    rows = _folded(_read(spark, store, runs_until(_current(spark, store)), "profiles", PROFILE))
+    return rows.select(
+        "user_id", "first_seen", "last_seen", "records", F.size("days").cast("bigint").alias("active_days"), F.col("total_used").try_cast("bigint").alias("total_used")
+    )

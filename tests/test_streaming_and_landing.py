@@ -139,7 +139,24 @@ def test_profiles_remember_files_and_need_real_times(spark, scratch):
     for part in (log.where("stored_name = '1_a'"), log, log):
         profiles.merge_visitor_batch(spark, part, store)
     assert [(r.user_id, r.first_seen == r.last_seen, r.records, r.active_days) for r in profiles.visitor_profiles(spark, store).collect()] == [("012345", True, 1, 1)]
-    assert rows(spark.read.parquet(f"{store}/files-3")) == [("1_a",), ("1_b",)]
+    assert rows(spark.read.parquet(f"{store}/files-2")) == [("1_a",), ("1_b",)]
+    assert spark.read.parquet(f"{store}/profiles-3").count() == 0
+
+
+def test_profiles_of_many_small_merges(spark, scratch):
+    """Amounts that overflow a 64-bit sum on the way don't stay lost; each merge is read back."""
+    store, high = os.path.join(scratch, "profiles"), 2**63 - 1
+    for i in range(1, 8):
+        line = f"{'ab'[i % 2]},2026-03-0{i},10:00:00,01lm,{high if i < 4 else i},False,0"
+        profiles.merge_visitor_batch(spark, spark.createDataFrame([(f"{i}_f", 1, line)], LOG), store)
+        got = {r.user_id: (r.first_seen.day, r.last_seen.day, r.records, r.active_days, r.total_used) for r in profiles.visitor_profiles(spark, store).collect()}
+        for user, days in (("a", range(2, i + 1, 2)), ("b", range(1, i + 1, 2))):
+            used = sum(high if d < 4 else d for d in days)
+            assert got.get(user) == ((days[0], days[-1], len(days), len(days), used if used <= high else None) if days else None)
+
+
+def test_a_run_takes_over_those_before_it():
+    assert [profiles.runs_until(n) for n in (0, 1, 6, 7, 8)] == [[], [1], [6, 4], [7, 6, 4], [8]]
 
 
 def without_user(line, user):
