@@ -8,11 +8,16 @@ signature tree finds every link.
 Its nodes hold the OR of their documents' token bitmaps and the range of their
 sizes, and a walk over pairs of nodes leaves out each pair whose greatest
 possible overlap is too small. What remains is compared exactly.
+
+The walk passes over pairs that are in one group already. To say how many links
+a document has, the sets of each group are counted against each other with
+matrix products; of these only the sums leave a task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -169,26 +174,105 @@ def linked_groups(sets: list[np.ndarray], cluster: np.ndarray, label: np.ndarray
     return groups
 
 
+def overlaps(lists: list[np.ndarray], rows: int, columns: int = 512) -> Iterator[np.ndarray]:
+    """For rows lists at a time, how many values each has in common with every list; no list repeats a value."""
+    _, value, times = np.unique(np.concatenate(lists), return_inverse=True, return_counts=True)
+    place = np.repeat(np.arange(len(lists)), [len(x) for x in lists])
+    shared = times[value] > 1
+    place, value = place[shared], (np.cumsum(times > 1) - 1)[value[shared]]
+    order = np.argsort(value, kind="stable")
+    place, value = place[order], value[order]
+    ends = np.searchsorted(value, np.arange(0, np.count_nonzero(times > 1) + columns, columns))
+    for at in range(0, len(lists), rows):
+        common = np.zeros((min(rows, len(lists) - at), len(lists)))
+        for k, (lo, hi) in enumerate(pairwise(ends)):
+            has = np.zeros((len(lists), columns), np.float32)
+            has[place[lo:hi], value[lo:hi] - k * columns] = 1
+            common += has[at : at + rows] @ has.T
+        yield common
+
+
+def count_links(sets: list[np.ndarray], copies: np.ndarray, met: list[np.ndarray], block: np.ndarray, percent: int, rows: int = 256) -> np.ndarray:
+    """For each set the copies of all others that are linked with it.
+
+    Pairs that have a value of met in common are left out, and so are pairs of
+    one block if there are two.
+    """
+    size, counts = np.array([len(s) for s in sets]), []
+    two = block.min() < block.max()
+    for at, common, before in zip(range(0, len(sets), rows), overlaps(sets, rows), overlaps(met, rows), strict=True):
+        own = np.arange(at, at + len(common))
+        linked = (100 * common >= percent * (size[own, None] + size - common)) & (before == 0)
+        linked[own - at, own] = False
+        if two:
+            linked &= block[own, None] != block
+        counts.append(linked @ copies)
+    return np.concatenate(counts)
+
+
+def links_in_clusters(table: pa.Table, place: np.ndarray, sets: list[np.ndarray], group: np.ndarray, percent: int) -> np.ndarray:
+    """count_links() of each set over all clusters of a task; row i of the table is about set place[i].
+
+    Linked sets share a cluster and a group. If they share several clusters,
+    they count in the one with the smallest root.
+    """
+    root, first = table.column("root").to_numpy(), np.unique(place, return_index=True)[1]
+    copies, block = (table.column(c).to_numpy()[first] for c in ("copies", "block"))
+    roots = [np.array(x, np.int64) for x in table.column("roots").take(pa.array(first)).to_pylist()]
+    members = np.unique(np.stack([root, group[place], place]), axis=1)
+    starts = np.flatnonzero(np.any(members[:2, 1:] != members[:2, :-1], axis=0)) + 1
+    counts = np.zeros(len(sets), np.int64)
+    for lo, hi in pairwise([0, *starts.tolist(), members.shape[1]]):
+        if hi - lo > 1:
+            at = members[2, lo:hi]
+            counts[at] += count_links([sets[i] for i in at], copies[at], [roots[i][roots[i] < members[0, lo]] for i in at], block[at], percent)
+    return counts
+
+
 def links(rows: DataFrame, percent: int) -> DataFrame:
-    """Edges (a, b) that connect what is linked within each (part, block) of rows."""
+    """Edges (a, b) that connect what is linked within each (part, block) of rows.
+
+    If rows tell copies and roots, n_links has the links of a in clusters that
+    are not cut into blocks.
+    """
+    counted = "roots" in rows.columns
 
     def link(table: pa.Table) -> pa.Table:
-        node = table.column("node").to_numpy()
-        node, first = np.unique(node, return_index=True)
-        table = table.take(pa.array(first))
-        sets = [np.frombuffer(x, np.uint64) for x in table.column("shingles").to_pylist()]
-        groups = linked_groups(sets, table.column("root").to_numpy(), table.column("label").to_numpy(), percent)
-        return pa.table({"a": node, "b": node[[groups.find(i) for i in range(len(node))]]})
+        node, first, place = np.unique(table.column("node").to_numpy(), return_index=True, return_inverse=True)
+        once = table.take(pa.array(first))
+        sets = [np.frombuffer(x, np.uint64) for x in once.column("shingles").to_pylist()]
+        groups = linked_groups(sets, once.column("root").to_numpy(), once.column("label").to_numpy(), percent)
+        group = np.array([groups.find(i) for i in range(len(node))])
+        edges = {"a": node, "b": node[group]}
+        if counted:
+            whole = table.column("block")[0].as_py() < 0
+            edges["n_links"] = links_in_clusters(table, place, sets, group, percent) if whole else np.zeros(len(node), np.int64)
+        return pa.table(edges)
 
-    return rows.groupBy("part", "block").applyInArrow(link, "a bigint, b bigint")
+    return rows.groupBy("part", "block").applyInArrow(link, "a bigint, b bigint" + (", n_links bigint" if counted else ""))
+
+
+def links_between_blocks(rows: DataFrame, percent: int) -> DataFrame:
+    """(a, n_links) in clusters that are cut into blocks: each pair of blocks is a task. Linked sets have equal labels."""
+
+    def count(table: pa.Table) -> pa.Table:
+        node, first, place = np.unique(table.column("node").to_numpy(), return_index=True, return_inverse=True)
+        sets = [np.frombuffer(x, np.uint64) for x in table.column("shingles").take(pa.array(first)).to_pylist()]
+        group = np.unique(table.column("label").to_numpy()[first], return_inverse=True)[1]
+        return pa.table({"a": node, "n_links": links_in_clusters(table, place, sets, group, percent)})
+
+    met = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    met = met.withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other"))
+    return met.groupBy("root", "low", "high").applyInArrow(count, "a bigint, n_links bigint")
 
 
 def similarity_groups(documents: DataFrame, doc_id: str = "doc_id", text: str = "text", length: int = 5, percent: int = 75, task_shingles: int = 4_000_000) -> DataFrame:
-    """(doc_id, n_shingles, component_id) for every document.
+    """(doc_id, n_shingles, component_id, n_links) for every document.
 
     Two documents link when their sets of length-word shingles (A-Z as a-z) have
     a Jaccard similarity of percent / 100 or more; component_id is the smallest
-    id reachable by links. A text with fewer words is one shingle; a null or
+    id reachable by links, and n_links the number of documents linked with this
+    one, copies included. A text with fewer words is one shingle; a null or
     empty text has an empty set and is linked with nothing. Rows with equal
     ids stay separate; a null id is never a component's smallest unless all
     are null.
@@ -196,14 +280,18 @@ def similarity_groups(documents: DataFrame, doc_id: str = "doc_id", text: str =
     A document is in a cluster for each of its keys at most, and usually in one
     or two. A task compares sets of about task_shingles shingles together. A larger
     cluster is cut into blocks: each is compared with the first block, and then
-    with what this left outside the cluster's largest group.
+    with what this left outside the cluster's largest group. To count links, all
+    pairs of its blocks are compared.
     """
     texts = documents.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-    return grouped_rows(texts, length, percent, task_shingles).select("doc_id", "n_shingles", "component_id")
+    return grouped_rows(texts, length, percent, task_shingles, with_links=True).select("doc_id", "n_shingles", "component_id", "n_links")
+
 
+def grouped_rows(texts: DataFrame, length: int = 5, percent: int = 75, task_shingles: int = 4_000_000, with_links: bool = False) -> DataFrame:
+    """similarity_groups() of (doc_id, text, ...) with all columns but the text, and with group, which tells groups apart even if they share an id.
 
-def grouped_rows(texts: DataFrame, length: int = 5, percent: int = 75, task_shingles: int = 4_000_000) -> DataFrame:
-    """similarity_groups() of (doc_id, text, ...) with all columns but the text, and with group, which tells groups apart even if they share an id."""
+    n_links is only there with_links.
+    """
     others = [c for c in texts.columns if c != "text"]
 
     def describe(texts: pa.Array) -> list:
@@ -211,12 +299,13 @@ def grouped_rows(texts: DataFrame, length: int = 5, percent: int = 75, task_shin
         return [pa.array([len(s) for s in sets], pa.int64()), pa.array([set_digest(s) for s in sets], pa.int64()), pa.array([min_hash_keys(s) if len(s) else None for s in sets], pa.list_(pa.int64()))]
 
     sets = checkpointed(annotate(texts, "text", "set", "n bigint, node bigint, keys array<bigint>", describe).select(*others, "set.*"))
-    classes = sets.where("n > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("n").alias("n"), F.first("keys").alias("keys"))
+    classes = sets.where("n > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("n").alias("n"), F.first("keys").alias("keys"), F.count(F.lit(1)).alias("copies"))
+    copies = ["copies"] if with_links else []
     keyed = classes.select("node", F.explode("keys").alias("key"))
     shared = keyed.groupBy("key").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub <> last").select("key", "hub")
     clusters = keyed.join(shared, "key").select(F.col("node").alias("_node"), F.col("hub").alias("root")).distinct()
 
-    members = classes.select("node", "doc_id", "n").join(clusters, F.col("node") == F.col("_node")).drop("_node")
+    members = classes.select("node", "doc_id", "n", *copies).join(clusters, F.col("node") == F.col("_node")).drop("_node")
     blocks = members.groupBy("root").agg(F.ceil(F.sum("n") / task_shingles).alias("blocks"), F.sum("n").alias("words"))
     members = checkpointed(members.join(blocks.withColumnRenamed("root", "_root"), F.col("root") == F.col("_root")).drop("_root"))
     parts = F.lit(members.agg(F.ceil(F.sum("n") / task_shingles).alias("parts")).first()["parts"] or 1)
@@ -227,11 +316,12 @@ def grouped_rows(texts: DataFrame, length: int = 5, percent: int = 75, task_shin
         sets = list(shingle_sets(texts, length))
         return [pa.array([set_digest(s) for s in sets], pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary())]
 
-    places = members.groupBy("node", F.col("doc_id").alias("_doc_id"), "n").agg(F.collect_list(F.struct("root", "part", "block", "blocks")).alias("places"))  # one for each key at most
+    places = members.groupBy("node", F.col("doc_id").alias("_doc_id"), "n", *copies).agg(F.collect_list(F.struct("root", "part", "block", "blocks")).alias("places"))  # one for each key at most
     wanted = texts.select("doc_id", "text").join(places, F.col("doc_id").eqNullSafe(F.col("_doc_id"))).drop("_doc_id")
     spelled = annotate(wanted, "text", "set", "digest bigint, shingles binary", spell, keep_text=False).where("set.digest = node")
-    spelled = spelled.select("node", "n", F.col("set.shingles").alias("shingles"), F.explode("places").alias("place"))
-    spelled = spelled.select("node", "place.*", "n", "shingles", F.col("node").alias("label"))
+    for_links = [*copies, F.col("places.root").alias("roots")] if with_links else []
+    spelled = spelled.select("node", "n", F.col("set.shingles").alias("shingles"), F.explode("places").alias("place"), *for_links)
+    spelled = spelled.select("node", "place.*", "n", "shingles", F.col("node").alias("label"), *(["copies", "roots"] if with_links else []))
     large = members.where("blocks > 1").limit(1).count() > 0
     if large:
         spelled = checkpointed(spelled)
@@ -251,13 +341,21 @@ def grouped_rows(texts: DataFrame, length: int = 5, percent: int = 75, task_shin
         found = checkpointed(found.union(links(again.withColumn("part", F.xxhash64("root", "run")), percent)))
         groups = connected_components(found)
 
-    ids = classes.select("node", "doc_id").join(groups.withColumnRenamed("node", "_node"), F.col("node") == F.col("_node"), "left").select("node", "doc_id", F.coalesce("root", "node").alias("root"))
+    if with_links:
+        counts = found.select("a", "n_links")
+        if large:
+            grouped = spelled.where("blocks > 1").drop("label").join(groups.select(F.col("node").alias("_node"), F.col("root").alias("label")), F.col("node") == F.col("_node")).drop("_node")
+            counts = counts.union(links_between_blocks(grouped, percent))
+        counts = counts.groupBy("a").agg(F.sum("n_links").alias("others"))
+        classes = classes.join(counts, F.col("node") == F.col("a"), "left").withColumn("n_links", F.col("copies") - 1 + F.coalesce("others", F.lit(0)))
+    linked = ["n_links"] if with_links else []
+    ids = classes.select("node", "doc_id", *linked).join(groups.withColumnRenamed("node", "_node"), F.col("node") == F.col("_node"), "left").select("node", "doc_id", F.coalesce("root", "node").alias("root"), *linked)
     smallest = ids.groupBy("root").agg(F.min("doc_id").alias("component_id")).withColumnRenamed("root", "_root")
-    named = ids.join(smallest, F.col("root") == F.col("_root")).select(F.col("node").alias("_node"), "root", "component_id")
+    named = ids.join(smallest, F.col("root") == F.col("_root")).select(F.col("node").alias("_node"), "root", "component_id", *linked)
     key = F.when(F.col("n") > 0, F.col("node")).otherwise(F.xxhash64("doc_id", F.lit("empty")))
     return sets.select(*others, "n", key.alias("key")).join(named, F.col("key") == F.col("_node"), "left").select(
         *others, F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"),
-        F.when(F.col("n") > 0, F.col("root")).alias("group"),
+        F.when(F.col("n") > 0, F.col("root")).alias("group"), *[F.coalesce(c, F.lit(0)).alias(c) for c in linked],
     )
 
 

@@ -52,11 +52,13 @@ def lower(text):
     return re.sub("[A-Z]+", lambda m: m[0].lower(), text or "")
 
 
+def shingles_of(text):
+    w = words_of(lower(text))
+    return {tuple(w[k : k + 5]) for k in range(max(len(w) - 4, 1))} if w else set()
+
+
 def similarity_by_pairs(texts):
-    sets = []
-    for t in texts:
-        w = words_of(lower(t))
-        sets.append({tuple(w[k : k + 5]) for k in range(max(len(w) - 4, 1))} if w else set())
+    sets = [shingles_of(t) for t in texts]
     root = list(range(len(sets)))
     for _ in range(len(sets)):
         before = list(root)
@@ -73,7 +75,27 @@ def similarity_by_pairs(texts):
 def test_similarity_groups_lose_no_link(spark, texts, task_shingles):
     """60 shingles a task cut every larger cluster into blocks."""
     got = near_duplicates.similarity_groups(frame(spark, texts), task_shingles=task_shingles)
-    assert {r[0]: (r[1], r[2]) for r in got.collect()} == similarity_by_pairs(texts)
+    got = got.collect()
+    assert {r[0]: (r[1], r[2]) for r in got} == similarity_by_pairs(texts)
+    sets = [shingles_of(t) for t in texts]
+    near = lambda a, b: bool(a) and 100 * len(a & b) >= 75 * len(a | b)
+    assert {r.doc_id: r.n_links for r in got} == {i: sum(near(a, b) for j, b in enumerate(sets) if i != j) for i, a in enumerate(sets)}
+
+
+def test_links_of_many_near_copies(spark):
+    """Every text lacks one or two of the words that all have; sets and blocks don't fit one product."""
+    rng = random.Random(5)
+    words = [f"w{i}" for i in range(90)]
+    texts = []
+    for _ in range(600):
+        gone = rng.sample(range(90), rng.choice([1, 2]))
+        texts.append(" ".join(w for i, w in enumerate(words) if i not in gone))
+    sets = [shingles_of(t) for t in texts]
+    want = [sum(100 * len(a & b) >= 75 * len(a | b) for b in sets) - 1 for a in sets]
+    for task_shingles in (4_000_000, 20_000):
+        got = near_duplicates.similarity_groups(frame(spark, texts), task_shingles=task_shingles)
+        assert [r.n_links for r in got.orderBy("doc_id").collect()] == want
+    assert len(set(want)) > 100
 
 
 def test_a_chain_of_slightly_similar_texts_is_no_large_task(spark, monkeypatch):
