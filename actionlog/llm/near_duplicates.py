@@ -65,6 +65,11 @@ def min_hash_keys(shingles: np.ndarray) -> np.ndarray:
     return key.view(np.int64)
 
 
+def prefix_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
+    """The smallest shingles of a sorted set, so many that each similar set has one of its own among them."""
+    return shingles[: len(shingles) + percent * len(shingles) // -100 + 1].view(np.int64)
+
+
 def similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
     """Whether 100 * intersection >= percent * union."""
     if len(a) > len(b):
@@ -266,7 +271,7 @@ def links_between_blocks(rows: DataFrame, percent: int) -> DataFrame:
     return met.groupBy("root", "low", "high").applyInArrow(count, "a bigint, n_links bigint")
 
 
-def similarity_groups(documents: DataFrame, doc_id: str = "doc_id", text: str = "text", length: int = 5, percent: int = 75, task_shingles: int = 4_000_000) -> DataFrame:
+def similarity_groups(documents: DataFrame, doc_id: str = "doc_id", text: str = "text", length: int = 5, percent: int = 75, task_shingles: int = 4_000_000, exact: bool = False) -> DataFrame:
     """(doc_id, n_shingles, component_id, n_links) for every document.
 
     Two documents link when their sets of length-word shingles (A-Z as a-z) have
@@ -277,6 +282,10 @@ def similarity_groups(documents: DataFrame, doc_id: str = "doc_id", text: str =
     ids stay separate; a null id is never a component's smallest unless all
     are null.
 
+    Min-hash keys leave out a pair at the limit once in some 80 million. With
+    exact the keys are a share of the shingles themselves, which leave out none;
+    long texts then have many, and texts that only share a passage meet too.
+
     A document is in a cluster for each of its keys at most, and usually in one
     or two. A task compares sets of about task_shingles shingles together. A larger
     cluster is cut into blocks: each is compared with the first block, and then
@@ -284,19 +293,20 @@ def similarity_groups(documents: DataFrame, doc_id: str = "doc_id", text: str =
     pairs of its blocks are compared.
     """
     texts = documents.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-    return grouped_rows(texts, length, percent, task_shingles, with_links=True).select("doc_id", "n_shingles", "component_id", "n_links")
+    return grouped_rows(texts, length, percent, task_shingles, exact, with_links=True).select("doc_id", "n_shingles", "component_id", "n_links")
 
 
-def grouped_rows(texts: DataFrame, length: int = 5, percent: int = 75, task_shingles: int = 4_000_000, with_links: bool = False) -> DataFrame:
+def grouped_rows(texts: DataFrame, length: int = 5, percent: int = 75, task_shingles: int = 4_000_000, exact: bool = False, with_links: bool = False) -> DataFrame:
     """similarity_groups() of (doc_id, text, ...) with all columns but the text, and with group, which tells groups apart even if they share an id.
 
     n_links is only there with_links.
     """
     others = [c for c in texts.columns if c != "text"]
+    keys = (lambda s: prefix_keys(s, percent)) if exact else min_hash_keys
 
     def describe(texts: pa.Array) -> list:
         sets = list(shingle_sets(texts, length))
-        return [pa.array([len(s) for s in sets], pa.int64()), pa.array([set_digest(s) for s in sets], pa.int64()), pa.array([min_hash_keys(s) if len(s) else None for s in sets], pa.list_(pa.int64()))]
+        return [pa.array([len(s) for s in sets], pa.int64()), pa.array([set_digest(s) for s in sets], pa.int64()), pa.array([keys(s) if len(s) else None for s in sets], pa.list_(pa.int64()))]
 
     sets = checkpointed(annotate(texts, "text", "set", "n bigint, node bigint, keys array<bigint>", describe).select(*others, "set.*"))
     classes = sets.where("n > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("n").alias("n"), F.first("keys").alias("keys"), F.count(F.lit(1)).alias("copies"))

@@ -71,10 +71,10 @@ def similarity_by_pairs(texts):
     return {i: (len(s), root[i]) for i, s in enumerate(sets)}
 
 
-@pytest.mark.parametrize("task_shingles", [4_000_000, 60])
-def test_similarity_groups_lose_no_link(spark, texts, task_shingles):
+@pytest.mark.parametrize(("task_shingles", "exact"), [(4_000_000, False), (60, False), (4_000_000, True)])
+def test_similarity_groups_lose_no_link(spark, texts, task_shingles, exact):
     """60 shingles a task cut every larger cluster into blocks."""
-    got = near_duplicates.similarity_groups(frame(spark, texts), task_shingles=task_shingles)
+    got = near_duplicates.similarity_groups(frame(spark, texts), task_shingles=task_shingles, exact=exact)
     got = got.collect()
     assert {r[0]: (r[1], r[2]) for r in got} == similarity_by_pairs(texts)
     sets = [shingles_of(t) for t in texts]
@@ -82,6 +82,19 @@ def test_similarity_groups_lose_no_link(spark, texts, task_shingles):
     assert {r.doc_id: r.n_links for r in got} == {i: sum(near(a, b) for j, b in enumerate(sets) if i != j) for i, a in enumerate(sets)}
 
 
+def test_similar_sets_share_a_prefix_key():
+    """At every size and limit, with the shared part as small as may be."""
+    rng = np.random.default_rng(2)
+    for percent in (50, 75, 80, 100):
+        for _ in range(300):
+            size = int(rng.integers(1, 60))
+            common = -(-percent * size // 100)
+            both = rng.integers(0, 2**64, size, np.uint64)
+            a, b = np.sort(both), np.sort(both[:common])
+            assert near_duplicates.similar(a, b, percent)
+            assert set(near_duplicates.prefix_keys(a, percent)) & set(near_duplicates.prefix_keys(b, percent))
+
+
 def test_links_of_many_near_copies(spark):
     """Every text lacks one or two of the words that all have; sets and blocks don't fit one product."""
     rng = random.Random(5)
