@@ -370,19 +370,45 @@ VISITOR_RETENTION_COHORTS = _DATED_VISITORS + (
     "FROM d JOIN f USING (user_id) JOIN c USING (first_date) GROUP BY 1, 2, 3"
 )
 
-USER_SESSIONS = _HOURLY + (
-    ", d AS (SELECT DISTINCT text, user_id, event_date, event_time, used, returned FROM v WHERE reason IS NULL "
+_IN_SESSIONS = _HOURLY + (
+    ", d AS (SELECT DISTINCT text, user_id, event_date, event_time, action_code, used, returned FROM v WHERE reason IS NULL "
     "AND user_id <> '' AND regexp_full_match(event_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') "
     "AND regexp_full_match(event_time, '([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]')), "
     "e AS (SELECT *, TRY_CAST(event_date || ' ' || event_time AS TIMESTAMP) AS moment FROM d), "
     "g AS (SELECT *, moment - lag(moment) OVER (PARTITION BY user_id ORDER BY moment) > INTERVAL 30 MINUTE AS late "
     "FROM e WHERE moment IS NOT NULL), "
     "s AS (SELECT *, count(*) FILTER (late) OVER (PARTITION BY user_id ORDER BY moment) AS session FROM g) "
+)
+
+USER_SESSIONS = _IN_SESSIONS + (
     "SELECT user_id, min(moment) AS session_start, max(moment) AS session_end, CAST(count(*) AS BIGINT) AS records, "
     "CAST(sum(used) AS BIGINT) AS total_used, CAST(sum(returned) AS BIGINT) AS total_returned "
     "FROM s GROUP BY user_id, session"
 )
 
+ACTION_TRANSITIONS = _IN_SESSIONS + (
+    ", p AS (SELECT user_id, action_code, lag(action_code) OVER (PARTITION BY user_id, session ORDER BY moment, text) AS from_code "
+    "FROM s WHERE regexp_full_match(action_code, '[0-9l-q]{4}')) "
+    "SELECT from_code, action_code AS to_code, CAST(count(*) AS BIGINT) AS n, CAST(count(DISTINCT user_id) AS BIGINT) AS users "
+    "FROM p WHERE from_code IS NOT NULL GROUP BY 1, 2"
+)
+
+USER_HISTORY_TABLE = _IN_SESSIONS + (
+    "SELECT user_id, row_number() OVER w AS position, moment AS event_time, action_code, used, returned, "
+    "CAST(epoch(moment) - epoch(lag(moment) OVER w) AS BIGINT) AS seconds_since_previous "
+    "FROM s WINDOW w AS (PARTITION BY user_id ORDER BY moment, text)"
+)
+
+VISITOR_PROFILE_UPSERT = _HOURLY + (
+    ", d AS (SELECT DISTINCT stored_name, line_no, piece, user_id, event_date, used, "
+    "TRY_CAST(event_date || ' ' || event_time AS TIMESTAMP) AS moment FROM v WHERE reason IS NULL AND user_id <> '' "
+    "AND regexp_full_match(event_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') "
+    "AND regexp_full_match(event_time, '([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]')) "
+    "SELECT user_id, min(moment) AS first_seen, max(moment) AS last_seen, CAST(count(*) AS BIGINT) AS records, "
+    "CAST(count(DISTINCT event_date) AS BIGINT) AS active_days, TRY_CAST(sum(used) AS BIGINT) AS total_used "
+    "FROM d WHERE moment IS NOT NULL GROUP BY 1"
+)
+
 APPROX_DAILY_UNIQUE_VISITORS = _validated("visitor") + (
     "SELECT event_date, CAST(count(DISTINCT user_id) AS DOUBLE) AS approx_visitors FROM v "
     "WHERE reason IS NULL GROUP BY 1"
@@ -475,6 +501,27 @@ FILE_QUALITY_REPORT = _HOURLY + (
     + " FROM v GROUP BY 1"
 )
 
+DAILY_SUMMARY_REFRESH = (
+    _validated("daily", p="d") + ", " + _validated("visitor", p="u", with_=False) + ", " + _validated("code_dated", p="c", with_=False)
+    + ", t AS (SELECT event_date, sum(used) AS used, sum(returned) AS returned FROM "
+    "(SELECT DISTINCT stored_name, line_no, piece, event_date, used, returned FROM dv WHERE reason IS NULL) GROUP BY 1), "
+    "u AS (SELECT event_date, count(DISTINCT user_id) AS users FROM uv WHERE reason IS NULL GROUP BY 1), "
+    "m AS (SELECT event_date, count(DISTINCT (stored_name, line_no, piece)) AS n FROM cv "
+    "WHERE reason IS NULL AND contains(action_code, '01') GROUP BY 1) "
+    "SELECT event_date, CAST(coalesce(users, 0) AS BIGINT) AS unique_visitors, CAST(coalesce(used, 0) AS BIGINT) AS total_used, "
+    "CAST(coalesce(returned, 0) AS BIGINT) AS total_returned, CAST(coalesce(n, 0) AS BIGINT) AS sequence_records "
+    "FROM t FULL JOIN u USING (event_date) FULL JOIN m USING (event_date)"
+)
+
+DAILY_TOTAL_REVISIONS = _validated("daily") + (
+    ", a AS (SELECT event_date, "
+    "CAST(to_timestamp(TRY_CAST(split_part(stored_name, '_', 1) AS BIGINT)) AT TIME ZONE 'UTC' AS DATE) AS as_of, "
+    "sum(used) AS used, sum(returned) AS returned FROM v WHERE reason IS NULL GROUP BY 1, 2) "
+    "SELECT event_date, as_of, CAST(used AS BIGINT) AS added_used, CAST(returned AS BIGINT) AS added_returned, "
+    "CAST(sum(used) OVER w AS BIGINT) AS total_used, CAST(sum(returned) OVER w AS BIGINT) AS total_returned "
+    "FROM a WINDOW w AS (PARTITION BY event_date ORDER BY as_of NULLS FIRST)"
+)
+
 UPLOAD_OUTCOMES_DAILY = (
     "SELECT CAST(timezone('UTC', uploaded_at) AS DATE) AS upload_date, client_host, "
     "CAST(count(*) AS BIGINT) AS attempts, CAST(count_if(status = 200) AS BIGINT) AS stored, "
@@ -495,6 +542,20 @@ PER_HOST_DAILY_TOTALS = _HOURLY + ", " + _HOSTS + (
     "WHERE v.reason IS NULL GROUP BY 1, 2"
 )
 
+HOST_QUALITY_REPORT = _HOURLY + ", " + _HOSTS + (
+    "SELECT h.client_host, CAST(count(DISTINCT v.stored_name) AS BIGINT) AS stored_files, CAST(count(*) AS BIGINT) AS records, "
+    "CAST(count_if(reason IS NULL) AS BIGINT) AS valid_records, "
+    + ", ".join(f"CAST(count_if(reason = '{n}') AS BIGINT) AS {n.lower()}" for n in _HOURLY_NAMES)
+    + " FROM v LEFT JOIN hosts h USING (stored_name) GROUP BY 1"
+)
+
+STREAM_UPLOAD_RECONCILIATION = "WITH " + _HOSTS + (
+    ", f AS (SELECT stored_name, count(DISTINCT line_no) AS lines FROM action_log GROUP BY 1) "
+    "SELECT stored_name, CASE WHEN lines IS NULL THEN 'missing_log' WHEN upload_id IS NULL THEN 'missing_upload' "
+    "ELSE 'matched' END AS outcome, upload_id, CAST(coalesce(lines, 0) AS BIGINT) AS lines "
+    "FROM hosts FULL JOIN f USING (stored_name)"
+)
+
 LOG_INGEST = "WITH " + _HOSTS + (
     ", k AS (SELECT stored_name, line_no, any_value(line) AS line, count(*) AS n FROM action_log GROUP BY 1, 2), "
     "f AS (SELECT stored_name, count(*) AS lines, sum(n) - count(*) AS repeated_rows, "
@@ -509,6 +570,15 @@ LANDING_MERGE = (
     "SELECT stored_name, line_no, any_value(line) AS line FROM action_log GROUP BY 1, 2"
 )
 
+_OWNER = _trim("regexp_replace(split_part(x, ',', 1), '^\\x{FEFF}', '')")
+
+USER_RECORD_ERASURE = (
+    f"WITH k AS ({LANDING_MERGE}), "
+    "r AS (SELECT *, regexp_extract_all(line, '[^\\r]*\\r|[^\\r]+') AS records FROM k), "
+    f"o AS (SELECT *, [x FOR x IN records IF {_OWNER} <> '530617'] AS others FROM r) "
+    "SELECT stored_name, line_no, array_to_string(others, '') AS line FROM o WHERE len(others) > 0 OR len(records) = 0"
+)
+
 STORED_FILE_COPIES = (
     "WITH k AS (SELECT DISTINCT stored_name, line_no, line FROM action_log), "
     "c AS (SELECT stored_name, list(line_no || ':' || line ORDER BY line_no) AS content, count(*) AS lines "
@@ -611,4 +681,12 @@ QUERIES = {
     "stream_daily_unique_visitors": STREAM_DAILY_UNIQUE_VISITORS,
     "stream_log_ingest": STREAM_LOG_INGEST,
     "stream_hourly_quality_counters": STREAM_HOURLY_QUALITY_COUNTERS,
+    "host_quality_report": HOST_QUALITY_REPORT,
+    "user_record_erasure": USER_RECORD_ERASURE,
+    "daily_summary_refresh": DAILY_SUMMARY_REFRESH,
+    "daily_total_revisions": DAILY_TOTAL_REVISIONS,
+    "action_transitions": ACTION_TRANSITIONS,
+    "user_history_table": USER_HISTORY_TABLE,
+    "visitor_profile_upsert": VISITOR_PROFILE_UPSERT,
+    "stream_upload_reconciliation": STREAM_UPLOAD_RECONCILIATION,
 }
