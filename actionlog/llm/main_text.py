@@ -1,9 +1,12 @@
 """Extracts the main text of web pages, with the help of the page nearest by URL.
 
 Markup tells article elements and known furniture (menus, forms, adverts) apart.
-A page without an article element is compared with the nearest page of the same
-host in order of URL: the lines that both have in the same order, by longest
-common subsequence, are the site's template and go.
+Every page is compared with the nearest page of the same host in order of URL:
+the lines that both have in the same order, by longest common subsequence, may be
+the site's template. Without an article element each such line goes. An article
+element goes if it has no other lines, like a teaser that the site repeats; one
+with lines of its own is text as a whole, and a phrase that two articles happen
+to share stays.
 """
 
 from __future__ import annotations
@@ -48,6 +51,7 @@ _INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark nobr q ruby rp rt s samp small span strike strong sub sup time tt u var wbr".split()
 )
 
+#: Zones of a page. ARTICLE is text of a main element; each article element has a higher number of its own.
 FURNITURE, PAGE, ARTICLE = 0, 1, 2
 
 
@@ -76,7 +80,7 @@ def text_blocks(page: str) -> list[tuple[str, int]]:
     blocks: list[tuple[str, int]] = []
     held: list[str] = []
     open_: list[tuple[str, int]] = []
-    zone, at = PAGE, 0
+    zone, at, articles = PAGE, 0, 0
 
     def end_block() -> None:
         if held:
@@ -113,10 +117,13 @@ def text_blocks(page: str) -> list[tuple[str, int]]:
         elif name not in _VOID:
             inner = zone
             if zone != FURNITURE:
-                if name in _FURNITURE or name == "header" and zone != ARTICLE or name not in ("html", "body") and tag[3] and is_furniture(name, tag[3]):
+                if name in _FURNITURE or name == "header" and zone < ARTICLE or name not in ("html", "body") and tag[3] and is_furniture(name, tag[3]):
                     inner = FURNITURE
-                elif name in ("article", "main"):
-                    inner = ARTICLE
+                elif name == "article":
+                    articles += 1
+                    inner = ARTICLE + articles
+                elif name == "main":
+                    inner = max(zone, ARTICLE)
             if inner != zone:
                 end_block()
             open_.append((name, zone))
@@ -168,10 +175,19 @@ def subsequence_rows(lines: list[int], other: list[int], keep: bool = False) ->
     return rows if keep else [row]
 
 
-def without_shared(blocks: list[str], other: list[int] | None) -> list[str]:
-    """The blocks that the nearest page doesn't share, or all if it is a copy or there is none."""
+def candidates(page: str) -> list[tuple[str, int]]:
+    """The blocks that may be text: those of its main and article elements, or all if it has none."""
+    blocks = text_blocks(page)
+    return [x for x in blocks if x[1] >= ARTICLE] or blocks
+
+
+def without_shared(blocks: list[str], zones: list[int], other: list[int] | None) -> list[str]:
+    """The candidates without what the nearest page shares, or all if it shares everything or there is none."""
     shared = set(common_subsequence([line_code(text) for text in blocks], other or []))
-    return blocks if len(shared) == len(blocks) else [text for i, text in enumerate(blocks) if i not in shared]
+    if len(shared) == len(blocks):
+        return blocks
+    own = {zone for i, zone in enumerate(zones) if i not in shared}
+    return [text for i, (text, zone) in enumerate(zip(blocks, zones, strict=True)) if i not in shared or zone == ARTICLE or zone > ARTICLE and zone in own]
 
 
 def line_code(text: str) -> int:
@@ -210,25 +226,31 @@ def main_text(pages: DataFrame) -> DataFrame:
     without id, URL or neighbour keeps all that markup doesn't exclude. Of rows
     that share an id, any one's lines stand for the id when another page is
     compared with it.
+
+    Pages are parsed once for the codes of their lines and once for their text,
+    which costs less than keeping all texts until the neighbours are known.
     """
 
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            codes = [[line_code(text) for text, _ in text_blocks(x or "")] for x in batch.column(2).to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(codes, pa.list_(pa.int64()))], names=["page_id", "url", "lines"])
+
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [text_blocks(x or "") for x in batch.column(2).to_pylist()]
-            articles = [[text for text, zone in x if zone == ARTICLE] for x in found]
-            blocks = [None if article else [text for text, _ in x] for article, x in zip(articles, found, strict=True)]
-            codes = [[line_code(text) for text, _ in x] for x in found]
-            columns = [pa.array(["\n".join(x) for x in articles], pa.string()), pa.array(blocks, pa.list_(pa.string())), pa.array(codes, pa.list_(pa.int64()))]
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *columns], names=["page_id", "url", "text", "blocks", "lines"])
+            found = [candidates(x or "") for x in batch.column(2).to_pylist()]
+            columns = [pa.array([[text for text, _ in x] for x in found], pa.list_(pa.string())), pa.array([[zone for _, zone in x] for x in found], pa.list_(pa.int32()))]
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *columns], names=["page_id", "url", "blocks", "zones"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = ["\n".join(without_shared(*x)) for x in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist(), strict=True)]
+            texts = ["\n".join(without_shared(*x)) for x in zip(*(batch.column(i).to_pylist() for i in (2, 3, 4)), strict=True)]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string())], names=["page_id", "url", "text"])
 
-    parsed = checkpointed(pages.select("page_id", "url", "html").mapInArrow(parse, "page_id bigint, url string, text string, blocks array<string>, lines array<bigint>"))
-    undecided = parsed.where("blocks is not null").select("page_id", "url", "blocks")
-    wanted = nearest_pages(parsed).join(undecided.select("page_id").distinct(), "page_id", "left_semi")
-    beside = wanted.join(parsed.select(F.col("page_id").alias("other_id"), "lines"), "other_id").groupBy(F.col("page_id").alias("_page_id")).agg(F.first("lines").alias("lines"))
-    compared = undecided.join(beside, F.col("page_id") == F.col("_page_id"), "left").select("page_id", "url", "blocks", "lines").mapInArrow(compare, "page_id bigint, url string, text string")
-    return parsed.where("blocks is null").select("page_id", "url", "text").union(compared)
+    pages = pages.select("page_id", "url", "html")
+    coded = checkpointed(pages.mapInArrow(encode, "page_id bigint, url string, lines array<bigint>"))
+    lines = coded.select(F.col("page_id").alias("other_id"), "lines")
+    beside = nearest_pages(coded).join(lines, "other_id").groupBy(F.col("page_id").alias("_page_id")).agg(F.first("lines").alias("lines"))
+    parsed = pages.mapInArrow(parse, "page_id bigint, url string, blocks array<string>, zones array<int>")
+    compared = parsed.join(beside, F.col("page_id") == F.col("_page_id"), "left").select("page_id", "url", "blocks", "zones", "lines")
+    return compared.mapInArrow(compare, "page_id bigint, url string, text string")

@@ -108,6 +108,15 @@ def test_template_lines_go_where_no_markup_tells(spark):
     assert got == {1: "first", 2: "second", 3: whole("alone"), 4: whole("copy"), 5: whole("copy"), None: whole("no id")}
 
 
+def test_articles_that_the_site_repeats_go(spark):
+    """A phrase that two articles share stays, as does the text of copies."""
+    page = lambda text: f"<article><p>{text}</p><p>And so on.</p></article><article><h2>Subscribers read more</h2><p>From our shop</p></article>"
+    rows = [(1, "http://a/1", page("first"), ""), (2, "http://a/2", page("second"), ""), (3, "http://b/1", page("copy"), ""), (4, "http://b/2", page("copy"), "")]
+    got = {r.page_id: r.text for r in main_text.main_text(spark.createDataFrame(rows, PAGES)).collect()}
+    whole = "copy\nAnd so on.\nSubscribers read more\nFrom our shop"
+    assert got == {1: "first\nAnd so on.", 2: "second\nAnd so on.", 3: whole, 4: whole}
+
+
 def test_nearest_vectors(spark):
     rng = np.random.default_rng(1)
     vectors = rng.normal(size=(600, 16))
