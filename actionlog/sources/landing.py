@@ -19,17 +19,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from actionlog.functions.text import java_trim
-from actionlog.operators.files import distinct_lines, upload_epoch
+from actionlog.operators.files import upload_epoch
 from actionlog.session import checkpointed
 
 KEY = ["stored_name", "line_no"]
+# Lines of a file that are handled and written together, so that a very large file is spread over tasks.
+PIECE_LINES = 1 << 16
 SCHEMA = "stored_name string, line_no bigint, line string, batch_epoch bigint"
 
 
 def landing_rows(log: DataFrame) -> DataFrame:
-    """One row per key with its ``batch_epoch``; rows landed twice collapse."""
-    lines = distinct_lines(log)
-    return lines.select(*KEY, "line", upload_epoch(F.col("stored_name")).alias("batch_epoch"))
+    """One row per key with its ``batch_epoch``; rows landed twice collapse.
+
+    The only shuffle keeps each piece of a file together and in the order in
+    which partitions are written, so the rows can be written as they are.
+    """
+    epoch, piece = upload_epoch(F.col("stored_name")), F.floor(F.col("line_no") / PIECE_LINES)
+    lines = log.select(*KEY, "line", epoch.alias("batch_epoch"), piece.alias("_piece")).repartition("batch_epoch", "stored_name", "_piece")
+    return lines.groupBy("batch_epoch", "stored_name", "_piece", "line_no").agg(F.first("line").alias("line")).select(*KEY, "line", "batch_epoch")
 
 
 def read_landing(spark: SparkSession, path: str, schema: str = SCHEMA) -> DataFrame | None:
@@ -46,13 +53,15 @@ def read_landing(spark: SparkSession, path: str, schema: str = SCHEMA) -> DataFr
         raise
 
 
-def write_partitions(df: DataFrame, path: str, mode: str = "overwrite", by: str = "batch_epoch") -> None:
+def write_partitions(df: DataFrame, path: str, mode: str = "overwrite", by: str = "batch_epoch", together: bool = False) -> None:
     """Write rows partitioned ``by`` a column, each partition in as many files as its size calls for.
 
-    Overwriting replaces only the partitions that have rows.
+    Rows of a partition that already lie ``together`` in few tasks are written
+    without a shuffle.  Overwriting replaces only the partitions that have rows,
+    and only once all are written, so the rows may come from the same table.
     """
     (
-        df.hint("rebalance", F.col(by))
+        (df if together else df.hint("rebalance", F.col(by)))
         .write.mode(mode)
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(by)
@@ -64,13 +73,14 @@ def touched_partitions(existing: DataFrame, incoming: DataFrame, by: str = "batc
     """Stored rows of the partitions that incoming rows belong to; NULL is a partition of its own.
 
     The smallest and largest value become literals, so only those partitions are listed and read.
+    There are no more values than folders of the table, so they are sent to every task.
     """
     values = incoming.select(F.col(by).alias("_value")).distinct()
     low, high, nameless = values.agg(F.min("_value"), F.max("_value"), F.max(F.col("_value").isNull())).first()
     wanted = F.lit(False) if low is None else F.col(by).between(low, high)
     if nameless:
         wanted = wanted | F.col(by).isNull()
-    return existing.where(wanted).join(values, F.col(by).eqNullSafe(F.col("_value")), "left_semi")
+    return existing.where(wanted).join(F.broadcast(values), F.col(by).eqNullSafe(F.col("_value")), "left_semi")
 
 
 def _replace(spark: SparkSession, log: DataFrame, path: str, by: list[str]) -> DataFrame:
@@ -85,7 +95,7 @@ def _replace(spark: SparkSession, log: DataFrame, path: str, by: list[str]) -> D
     if existing is not None:
         kept = touched_partitions(existing, merged).join(merged.select(*by).distinct(), by, "left_anti")
         merged = checkpointed(kept.select(*KEY, "line", "batch_epoch").unionByName(merged))
-    write_partitions(merged, path)
+    write_partitions(merged, path, together=existing is None)
     return read_landing(spark, path)
 
 
@@ -122,21 +132,19 @@ def erase_users(spark: SparkSession, path: str, users: list[str]) -> DataFrame |
     owner = lambda record: java_trim(F.regexp_replace(F.substring_index(record, ",", 1), "^\ufeff", ""))
     records = F.regexp_extract_all("line", F.lit("[^\r]*\r|[^\r]+"), F.lit(0))
     theirs = F.exists(records, lambda x: owner(x).isin(users))
-    hit = checkpointed(existing.where(theirs).select("batch_epoch").distinct())
+    others = F.filter(records, lambda x: ~owner(x).isin(users))
+    epochs = existing.select("batch_epoch", theirs.alias("_theirs"), (~theirs | (F.size(others) > 0)).alias("_stays"))
+    hit = checkpointed(epochs.groupBy("batch_epoch").agg(F.max("_theirs").alias("_hit"), F.max("_stays").alias("_stays")).where("_hit"))
     if hit.isEmpty():
         return existing
-    others = F.filter(records, lambda x: ~owner(x).isin(users))
     marked = touched_partitions(existing, hit).select(*KEY, "line", "batch_epoch", theirs.alias("_theirs"), others.alias("_others"))
     left = marked.where(~F.col("_theirs") | (F.size("_others") > 0)).select(
         *KEY, F.when(F.col("_theirs"), F.array_join("_others", "")).otherwise(F.col("line")).alias("line"), "batch_epoch"
     )
-    left = checkpointed(left)
-    # A partition is only overwritten if it gets a row, so an emptied one keeps a row without a line number.
-    full = left.select(F.col("batch_epoch").alias("_epoch")).distinct()
-    empty = hit.join(full, F.col("batch_epoch").eqNullSafe(F.col("_epoch")), "left_anti")
+    # A partition is only overwritten if it gets a row, so an emptied one gets a row without a line number.
     null = F.lit(None)
-    rows = left.union(empty.select(null.cast("string"), null.cast("bigint"), null.cast("string"), "batch_epoch"))
-    write_partitions(rows, path)
+    emptied = hit.where(~F.col("_stays")).select(null.cast("string"), null.cast("bigint"), null.cast("string"), "batch_epoch")
+    write_partitions(left.union(emptied), path, together=True)
     return read_landing(spark, path)
 
 

@@ -7,7 +7,7 @@ from actionlog.operators import aggregates as A
 from actionlog.operators import filters
 from actionlog.plans import profiles
 from actionlog.sources import landing
-from actionlog.sources.records import log_records
+from actionlog.sources.records import log_records, read_action_log
 from actionlog.streaming import jobs as S
 
 
@@ -179,3 +179,14 @@ def test_erased_users_leave_no_record(spark, data_dir, scratch):
     landing.erase_users(spark, path, ["530617"])
     assert files == {os.path.join(top, f) for top, _, names in os.walk(path) for f in names}
     assert rows(landing.merge_into_landing(spark, log, path).select("stored_name", "line_no", "line")) == before
+
+
+def test_erasing_keeps_no_second_copy_of_the_table(spark, data_dir, scratch, monkeypatch):
+    """Only the partitions to rewrite are noted, and landing and erasing take one shuffle of the lines in all."""
+    log = read_action_log(spark, f"{data_dir}/sf0.001")
+    path, kept = os.path.join(scratch, "landing"), []
+    assert landing.landing_rows(log)._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    lines = landing.merge_into_landing(spark, log, path).count()
+    monkeypatch.setattr(landing, "checkpointed", lambda df: kept.append(df.count()) or df.localCheckpoint())
+    assert landing.erase_users(spark, path, ["530617"]).count() < lines
+    assert kept and sum(kept) <= log.select("stored_name").distinct().count()
