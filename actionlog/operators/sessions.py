@@ -129,10 +129,12 @@ def user_history(records: DataFrame, piece_seconds: int = 3600) -> DataFrame:
     Columns: user_id, position (from 1), event_time, action_code, used,
     returned, seconds_since_previous (NULL at position 1).
     """
-    rows = _in_pieces(records, ("action_code", "used", "returned"), piece_seconds)
+    # With the same rows and columns on both sides of the join below, the log is parsed and shuffled once.
+    rows = _in_pieces(records, ("action_code", "used", "returned"), piece_seconds).where("user_id is not null and piece is not null")
+    last = F.max(F.struct("at", "text", "action_code", "used", "returned"))
+    pieces = rows.groupBy("user_id", "piece").agg(F.count(F.lit(1)).alias("n"), last.alias("last")).select("user_id", "piece", "n", F.col("last.at").alias("end"))
     order = Window.partitionBy("user_id", "piece").orderBy("at", "text")
     rows = rows.select("*", F.row_number().over(order).alias("place"), F.lag("at").over(order).alias("previous"))
-    pieces = rows.groupBy("user_id", "piece").agg(F.count(F.lit(1)).alias("n"), F.max("at").alias("end"))
     by_user = Window.partitionBy("user_id").orderBy("piece")
     earlier = F.coalesce(F.sum("n").over(by_user.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     pieces = pieces.select("user_id", "piece", earlier.alias("earlier"), F.lag("end").over(by_user).alias("before"))

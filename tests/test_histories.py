@@ -69,6 +69,13 @@ def test_history(recs, events, piece_seconds):
     assert sorted(tuple(r) for r in sessions.user_history(recs, piece_seconds).collect()) == sorted(want)
 
 
+def test_history_parses_the_log_once(spark, data_dir):
+    history = sessions.user_history(log_records(spark.read.parquet(f"{data_dir}/sf0.001/action_log.parquet")))
+    history.collect()
+    plan = history._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert "ReusedExchange" in plan
+
+
 def test_published_history_is_read_by_user(spark, recs, scratch):
     table = sinks.publish_user_history(spark, sessions.user_history(recs), "history_test", f"{scratch}/t", buckets=4)
     plan = lambda df: df._jdf.queryExecution().executedPlan().toString()
