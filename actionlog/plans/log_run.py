@@ -80,7 +80,8 @@ def summary_cells(records: DataFrame, jobs: Iterable[str], log_format: LogFormat
         visit = {"event_date": date, "_user": F.col("user_id")}
         seen = F.struct(*[visit.get(name, null).alias(name) for name in record])
         rows.append(F.when(F.col("visitor.reject_reason").isNull(), seen))
-    narrow = judged.select(F.explode(F.array_compact(F.array(*rows))).alias("_cell")).select("_cell.*")
+    # Dropping the nulls afterwards keeps this step compiled, which array_compact would not.
+    narrow = judged.select(F.explode(F.array(*rows)).alias("_cell")).where("_cell is not null").select("_cell.*")
     keys = ["event_date", "event_hour", *[f"_{name}" for name in profiles], "_matched"]
     amounts = [f"_{name}_{field}" for name in ("daily", "hourly") for field in ("used", "returned") if name in profiles]
     tallies = symbol_tallies(F.col("_code_text"), log_format.symbols) if codes else []
@@ -134,8 +135,8 @@ def _write_filters(lf_records: DataFrame, jobs: list[str], output: str, by_job:
         sums[job, "OUTPUT", "RECORDS"] = F.count_if(keeps[job])
     counted = Observation()
     seen = judged.observe(counted, *[c.alias(f"_c{i}") for i, c in enumerate(sums.values())])
-    kept = F.array_compact(F.array(*[F.when(keeps[job], F.lit(job)) for job in jobs]))
-    lines = seen.select(F.explode(kept).alias("job"), F.col("record").alias("line"))
+    kept = F.array(*[F.when(keeps[job], F.lit(job)) for job in jobs])
+    lines = seen.select(F.explode(kept).alias("job"), F.col("record").alias("line")).where("job is not null")
     writer = lines.write if by_job else lines.select("line").write
     (writer.partitionBy("job") if by_job else writer).mode("errorifexists").text(output)
     return [(*name, counted.get[f"_c{i}"]) for i, name in enumerate(sums)]

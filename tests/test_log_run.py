@@ -80,6 +80,13 @@ def test_the_log_is_scanned_once_for_each_line_end_rule(spark, data_dir):
     assert plan.count("FileScan") == 1 and "EvalPython" not in plan
 
 
+def test_no_step_is_interpreted(spark, data_dir):
+    """Spark doesn't compile steps that call a function for each element of an array."""
+    log = read_action_log(spark, f"{data_dir}/sf0.001")
+    plan = log_run.summary_cells(log_records(log), log_run.RESULTS)._jdf.queryExecution().executedPlan().toString()
+    assert "lambda" not in plan
+
+
 def test_command_line(spark, scratch, capsys):
     os.makedirs(f"{scratch}/in")
     with open(f"{scratch}/in/a.log", "wb") as f:
