@@ -1,6 +1,7 @@
 """All jobs in one run equal the jobs by themselves, in results, counters and reports."""
 
 import os
+import re
 
 import pytest
 
@@ -87,6 +88,18 @@ def test_no_step_is_interpreted(spark, data_dir):
     assert "lambda" not in plan
 
 
+def test_every_step_is_short_enough_for_the_jvm_to_compile(spark, data_dir, capsys):
+    log = read_action_log(spark, f"{data_dir}/sf0.001")
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # an adaptive plan shows its code only after it ran
+    try:
+        log_run.summary_cells(log_records(log), log_run.RESULTS).explain(mode="codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000
+
+
 def test_command_line(spark, scratch, capsys):
     os.makedirs(f"{scratch}/in")
     with open(f"{scratch}/in/a.log", "wb") as f:

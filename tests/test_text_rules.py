@@ -1,5 +1,7 @@
 """The log's text rules as Spark column expressions."""
 
+import itertools
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,7 +12,9 @@ from actionlog.functions.text import (
     is_valid_hour,
     java_split,
     java_trim,
+    trimmed_fields,
     utf16_length,
+    without_last_commas,
 )
 
 
@@ -68,3 +72,10 @@ def test_utf16_length(spark, value, want):
 ])
 def test_hour(spark, time, ok):
     assert one(spark, lambda c: is_valid_hour(hour_text(c)), time) is ok
+
+
+def test_fields_trimmed_at_once_equal_those_trimmed_one_by_one(spark):
+    texts = ["".join(x) for n in range(6) for x in itertools.product("a, \t", repeat=n)] + [None, "\x00é , \u00a0x\u00a0,\n,b c\r"]
+    rows = spark.createDataFrame([(x,) for x in texts], "x string")
+    got = rows.select(trimmed_fields(without_last_commas(F.col("x"))), F.transform(java_split(F.col("x")), java_trim)).collect()
+    assert len(got) == len(texts) and all(together == single for together, single in got)
