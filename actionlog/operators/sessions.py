action_transitions: find pairs and piece ends in one pass

Symptom: action_transitions wrote 6.2 times its input to shuffles and read even more back.
Evidence: On 0.11 GB it wrote 667 MB and read 944 MB. The shuffled records were read twice, once for the pairs and once for the ends of the pieces, and each piece took its record's text along.
Fix: One pass over the sorted records gives both the pairs and a narrow row for each piece. Copies are dropped in that order instead of by another aggregate, and the code is read from the text after the shuffle instead of moving beside it. user_history_table drops copies the same way.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1326 -> 1066 s, shuffle 6.85 -> 4.39 GB, spill 0.00 -> 0.00 GB, read 1.07 -> 1.07 GB, longest task 37 -> 30 s, peak JVM execution memory of a task 369 -> 436 MB; at 6 GB of input CPU 7263 -> 5578 s, shuffle 41.31 -> 28.41 GB, spill 0.00 -> 0.00 GB, read 6.47 -> 6.47 GB, longest task 41 -> 36 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 1219 -> 1046 s, shuffle 6.85 -> 4.39 GB, spill 0.00 -> 0.00 GB, read 1.07 -> 1.07 GB, longest task 31 -> 32 s, peak JVM execution memory of a task 369 -> 436 MB.

@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from actionlog.functions.amounts import exact_sum
-from actionlog.functions.log_format import STANDARD, LogFormat
-from actionlog.functions.text import symbol_count, utf16_length
+from actionlog.functions.log_format import FIELDS, STANDARD, LogFormat
+from actionlog.functions.text import field, java_split, symbol_count, utf16_length
 from actionlog.operators.aggregates import hourly_accepted
 from actionlog.operators.visitors import calendar_date, dated_visitors
 
@@ -76,7 +76,9 @@ def _in_pieces(records: DataFrame, keep: tuple[str, ...], piece_seconds: int) ->
     """
     seconds = F.unix_seconds(F.col("at").cast("timestamp"))
     rows = timed_records(records, keep).withColumn("piece", F.floor(seconds / piece_seconds)).repartition("user_id", "piece")
-    return rows.groupBy("user_id", "piece", "at", "text").agg(*[F.first(c).alias(c) for c in keep])
+    # Copies stand next to each other in the order that the callers' windows need anyway.
+    previous = F.lag("text").over(Window.partitionBy("user_id", "piece").orderBy("at", "text"))
+    return rows.withColumn("previous", previous).where("previous is null or previous != text").drop("previous")
 
 
 def action_transitions(records: DataFrame, gap_minutes: int = 30, piece_seconds: int = 600, log_format: LogFormat = STANDARD) -> DataFrame:
@@ -85,38 +87,47 @@ def action_transitions(records: DataFrame, gap_minutes: int = 30, piece_seconds:
     Sessions are those of ``user_sessions``; records with invalid codes count
     for them, but are passed over.  Records of the same second go by their
     text.  A user's time is cut into pieces that are scanned apart from each
-    other.  Of each piece only the first and last valid code go on, with the
-    number of session breaks before them, and these are put in order per user.
-    Columns: from_code, to_code, n, users.
+    other.  Each pair within a piece goes on as a row, and so does each piece,
+    with its first and last valid code and the session breaks before them; the
+    pieces are then put in order per user.  Columns: from_code, to_code, n, users.
     """
+    # The text holds the code, which is therefore read from it after the shuffle.
     code = F.col("action_code")
     valid = (utf16_length(code) == log_format.code_length) & (symbol_count(code, log_format.symbols) == log_format.code_length)
-    rows = _in_pieces(records, ("action_code",), piece_seconds).withColumn("code", F.when(valid, code))
+    rows = _in_pieces(records, (), piece_seconds).withColumn("action_code", field(java_split(F.col("text")), FIELDS.index("action_code")))
+    rows = rows.withColumn("code", F.when(valid, code))
     gap = F.make_dt_interval(mins=F.lit(gap_minutes))
     order = Window.partitionBy("user_id", "piece").orderBy("at", "text")
+    until = order.rowsBetween(Window.unboundedPreceding, 0)
     rows = rows.withColumn("breaks", F.when(F.col("at") > F.lag("at").over(order) + gap, 1).otherwise(0))
-    rows = rows.withColumn("breaks", F.sum("breaks").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    rows = rows.withColumn("breaks", F.sum("breaks").over(until))
     mark = F.when(F.col("code").isNotNull(), F.struct("code", "breaks"))
-    before = F.last(mark, ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, -1))
-    rows = rows.select("user_id", "piece", "at", "text", "breaks", "code", before.alias("before"))
-    # Either kind of row below comes from one aggregate, so that the records are put in order once.
-    follows = F.col("code").isNotNull() & (F.col("before.breaks") == F.col("breaks"))
-    moment = F.struct("at", "text", "code", "breaks")
-    pieces = rows.groupBy("user_id", "piece").agg(
-        F.min("at").alias("start"), F.max("at").alias("end"), F.max("breaks").alias("breaks"),
-        F.min(F.when(F.col("code").isNotNull(), moment)).alias("first"), F.max(F.when(F.col("code").isNotNull(), moment)).alias("last"),
+    rows = rows.select(
+        "user_id", "piece", "at", "breaks", "code", F.min("at").over(until).alias("start"), F.lead("at").over(order).isNull().alias("ends"),
+        F.first(mark, ignorenulls=True).over(until).alias("first"), F.last(mark, ignorenulls=True).over(until).alias("last"),
+        F.last(mark, ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, -1)).alias("before"),
     )
-    by_user = Window.partitionBy("user_id").orderBy("piece")
-    late = F.when(F.col("start") > F.lag("end").over(by_user) + gap, 1).otherwise(0)
-    pieces = pieces.withColumn("late", late)
-    until = by_user.rowsBetween(Window.unboundedPreceding, 0)
-    pieces = pieces.withColumn("earlier", F.sum(F.col("late") + F.col("breaks")).over(until) - F.col("breaks"))
-    end = F.when(F.col("last").isNotNull(), F.struct(F.col("last.code").alias("code"), (F.col("earlier") + F.col("last.breaks")).alias("breaks")))
-    joined = pieces.withColumn("before", F.last(end, ignorenulls=True).over(by_user.rowsBetween(Window.unboundedPreceding, -1)))
-    across = joined.where(F.col("before.breaks") == F.col("earlier") + F.col("first.breaks"))
-    pairs = rows.where(follows).select("user_id", F.col("before.code").alias("from_code"), F.col("code").alias("to_code")).union(
-        across.select("user_id", "before.code", "first.code")
+    follows = F.col("code").isNotNull() & (F.col("before.breaks") == F.col("breaks"))
+    pair = {"user_id": F.col("user_id"), "within": F.col("piece"), "from_code": F.col("before.code"), "to_code": F.col("code")}
+    # The last record of a piece has seen all of it, so it also stands for the piece.
+    piece = {
+        "user_id": F.col("user_id"), "within": F.lit(None), "from_code": F.lit(None), "to_code": F.col("first.code"), "to_breaks": F.col("first.breaks"),
+        "start": F.col("start"), "end": F.col("at"), "breaks": F.col("breaks"), "last_code": F.col("last.code"), "last_breaks": F.col("last.breaks"),
+    }
+    either = F.array(
+        F.when(follows, F.struct(*[pair.get(name, F.lit(None)).alias(name) for name in piece])),
+        F.when(F.col("ends"), F.struct(*[c.alias(name) for name, c in piece.items()])),
     )
+    steps = rows.select(F.explode(either).alias("step")).where("step is not null").select("step.*")
+    # Pairs have their piece in ``within`` and pieces have NULL, so only pieces meet others of their user.
+    by_user = Window.partitionBy("user_id", "within").orderBy("start")
+    steps = steps.withColumn("late", F.when(F.col("start") > F.lag("end").over(by_user) + gap, 1).otherwise(0))
+    earlier = F.sum(F.col("late") + F.col("breaks")).over(by_user.rowsBetween(Window.unboundedPreceding, 0)) - F.col("breaks")
+    steps = steps.withColumn("earlier", earlier)
+    end = F.when(F.col("last_code").isNotNull(), F.struct(F.col("last_code").alias("code"), (F.col("earlier") + F.col("last_breaks")).alias("breaks")))
+    steps = steps.withColumn("before", F.last(end, ignorenulls=True).over(by_user.rowsBetween(Window.unboundedPreceding, -1)))
+    across = F.when(F.col("before.breaks") == F.col("earlier") + F.col("to_breaks"), F.col("before.code"))
+    pairs = steps.select("user_id", F.coalesce("from_code", across).alias("from_code"), "to_code").where("from_code is not null")
     by_user_and_pair = pairs.groupBy("from_code", "to_code", "user_id").agg(F.count(F.lit(1)).alias("n"))
     return by_user_and_pair.groupBy("from_code", "to_code").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("users"))
 

@@ -60,6 +60,25 @@ def test_transitions(recs, events, piece_seconds):
     assert got == {pair: (n[pair], len(users[pair])) for pair in n}
 
 
+def test_transitions_move_records_once(recs):
+    transitions = sessions.action_transitions(recs)
+    transitions.collect()
+    plan = transitions._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert plan.count("REPARTITION_BY_COL") == 1 and "ReusedExchange" not in plan and "Union" not in plan
+
+
+def test_transitions_of_odd_rows(spark):
+    """Null lines and empty ones, copies, padded fields and codes of other lengths; made up for the test."""
+    lines = [
+        None, "", ",,,,,,", "1,2026-03-01,08:00:00,0101,5,True,2", "1,2026-03-01,08:00:00,0101,5,True,2", "1,2026-03-01,08:00:00,0101,5,True,2 ",
+        "1, 2026-03-01 ,08:00:01,\t01lm ,5,True,2", "1,2026-03-01,08:00:02,,5,True,2", "1,2026-03-01,08:00:03, ,5,True,2", "1,2026-03-01,08:09:59,01\U0001d7ce,5,True,2",
+        "1,2026-03-01,08:10:00,qqqq,5,True,2,,", " ,2026-03-01,08:10:00,qqqq,5,True,2", "1,,08:10:00,qqqq,5,True,2", "2,2026-03-01,08:10:00,qqqq,5,True,2",
+    ]
+    odd = log_records(spark.createDataFrame([(None if i % 2 else "f", i if i % 3 else None, x) for i, x in enumerate(lines)], LOG))
+    assert sorted(tuple(r) for r in sessions.action_transitions(odd).collect()) == [("0101", "01lm", 1, 1), ("01lm", "qqqq", 1, 1)]
+    assert sessions.action_transitions(odd.limit(0)).count() == 0
+
+
 @pytest.mark.parametrize("piece_seconds", [60, 10**8])
 def test_history(recs, events, piece_seconds):
     want = []
