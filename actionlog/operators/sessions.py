user_sessions: shuffle each record once

Symptom: user_sessions wrote more than seven times its input to shuffles.
Evidence: On 0.11 GB it was stopped at the disk limit after 740 MB written and 561 MB read. Nearly every record was shuffled four times: to drop copies, to sum the records of a second, to join an hour and to join a user's time.
Fix: Each record now goes straight to the task of its user and ten minutes. Copies are dropped and records joined into runs there, and only the runs are shuffled again. The amounts are read from the text after the shuffle instead of moving beside it.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1233 -> 1110 s, shuffle 8.39 -> 3.95 GB, spill 0.00 -> 0.00 GB, read 1.07 -> 1.07 GB, longest task 34 -> 34 s, peak JVM execution memory of a task 940 -> 872 MB; at 6 GB of input CPU 5322 -> 4749 s, shuffle 47.59 -> 22.64 GB, spill 0.48 -> 0.00 GB, read 6.47 -> 6.47 GB, longest task 48 -> 39 s, peak JVM execution memory of a task 772 -> 738 MB; with hot keys, at 1 GB of input CPU 1094 -> 964 s, shuffle 8.39 -> 3.95 GB, spill 0.00 -> 0.00 GB, read 1.07 -> 1.07 GB, longest task 32 -> 28 s, peak JVM execution memory of a task 940 -> 872 MB.

@@ -1,8 +1,8 @@
 """User sessions and visitor cohorts.
 
 One scripted user writes about a tenth of all records, so no window here runs
-over a user's records: they are first cut into runs within each hour, and only
-those few runs are put in order per user.
+over a user's records: they are first cut into runs within pieces of time, and
+only those runs are put in order per user.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from actionlog.functions.amounts import exact_sum
 from actionlog.functions.log_format import FIELDS, STANDARD, LogFormat
-from actionlog.functions.text import field, java_split, symbol_count, utf16_length
+from actionlog.functions.text import field, integer, java_split, symbol_count, utf16_length
 from actionlog.operators.aggregates import hourly_accepted
 from actionlog.operators.visitors import calendar_date, dated_visitors
 
@@ -36,21 +36,23 @@ def timed_records(records: DataFrame, keep: tuple[str, ...]) -> DataFrame:
     return v.where((F.col("user_id") != "") & F.col("at").isNotNull())
 
 
-def user_sessions(records: DataFrame, gap_minutes: int = 30) -> DataFrame:
+def user_sessions(records: DataFrame, gap_minutes: int = 30, piece_seconds: int = 600) -> DataFrame:
     """Sessions of each user, parted by more than ``gap_minutes`` without a record.
 
     Takes records that the hourly totals accept, with a user and a real date and
     time; copies of a record count once.  Columns: user_id, session_start,
     session_end, records, total_used, total_returned.
+
+    Records are joined within pieces of a user's time first, so that each is
+    shuffled once; what goes on to the user is a row for each run of them.
     """
-    once = timed_records(records, ("used", "returned")).groupBy("user_id", "at", "text").agg(
-        F.first("used").alias("used"), F.first("returned").alias("returned")
-    )
-    moments = once.groupBy("user_id", F.substring(F.col("at").cast("string"), 1, 13).alias("hour"), "at").agg(
-        F.count(F.lit(1)).alias("records"), exact_sum("used").alias("used"), exact_sum("returned").alias("returned")
+    # The text holds the amounts, which are therefore read from it after the shuffle.
+    amount = lambda name: integer(field(java_split(F.col("text")), FIELDS.index(name)))
+    moments = _in_pieces(records, (), piece_seconds).select(
+        "user_id", "piece", F.col("at").alias("start"), F.col("at").alias("end"), F.lit(1).alias("records"),
+        amount("used_text").alias("used"), amount("returned_text").alias("returned"),
     )
-    moments = moments.select("*", F.col("at").alias("start"), F.col("at").alias("end"))
-    runs = _joined(moments, ["user_id", "hour"], gap_minutes)
+    runs = _joined(moments, ["user_id", "piece"], gap_minutes).drop("piece", "run")
     return _joined(runs, ["user_id"], gap_minutes).select(
         "user_id", F.col("start").alias("session_start"), F.col("end").alias("session_end"),
         "records", F.col("used").try_cast("bigint").alias("total_used"), F.col("returned").try_cast("bigint").alias("total_returned"),

@@ -42,6 +42,40 @@ def by_user(events):
     return out
 
 
+@pytest.mark.parametrize("piece_seconds", [1, 700, 10**8])
+def test_sessions(recs, events, piece_seconds):
+    want = []
+    for user, history in by_user(events).items():
+        for i, (at, _) in enumerate(history):
+            if not i or at - history[i - 1][0] > timedelta(minutes=30):
+                want.append([user, at, at, 0])
+            want[-1][2:] = at, want[-1][3] + 1
+    got = [tuple(r) for r in sessions.user_sessions(recs, piece_seconds=piece_seconds).collect()]
+    assert sorted(got) == sorted((*session, 5 * session[3], 2 * session[3]) for session in want)
+
+
+def test_sessions_of_odd_rows(spark):
+    """Null lines and empty ones, copies, padded fields, wide digits and sums beyond 64 bits; made up for the test."""
+    lines = [
+        None, "", ",,,,,,", "1,2026-03-01,08:00:00,0101,5,True,2", "1,2026-03-01,08:00:00,0101,5,True,2", "1,2026-03-01,08:00:00,0101,5,True,2 ",
+        "1, 2026-03-01 ,08:30:00,,\t+7 ,, \uff13\uff14 ,,", "1,2026-03-01,08:30:00,0101,7,True,034", "1,2026-03-01,09:00:01,0101,1,True,1", "1,2026-03-01,09:00:02,0101,-1,True,1",
+        f"2,2026-03-01,23:59:59,0101,{2**63 - 1},True,1", "2,2026-03-02,00:00:00,0101,1,True,1", " ,2026-03-01,08:10:00,qqqq,5,True,2", "1,,08:10:00,qqqq,5,True,2",
+    ]
+    odd = log_records(spark.createDataFrame([(None if i % 2 else "f", i if i % 3 else None, x) for i, x in enumerate(lines)], LOG))
+    day = lambda *t: datetime(2026, 3, *t)
+    assert sorted(tuple(r) for r in sessions.user_sessions(odd).collect()) == [
+        ("1", day(1, 8), day(1, 8, 30), 3, 19, 70), ("1", day(1, 9, 0, 1), day(1, 9, 0, 1), 1, 1, 1), ("2", day(1, 23, 59, 59), day(2), 2, None, 2),
+    ]
+    assert sessions.user_sessions(odd.limit(0)).count() == 0
+
+
+def test_sessions_shuffle_records_once(recs):
+    found = sessions.user_sessions(recs)
+    found.collect()
+    plan = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert plan.count("Exchange hashpartitioning") == 2
+
+
 @pytest.mark.parametrize("piece_seconds", [1, 700, 10_000, 10**8])
 def test_transitions(recs, events, piece_seconds):
     n, users = Counter(), defaultdict(set)
