@@ -81,6 +81,24 @@ def test_the_log_is_scanned_once_for_each_line_end_rule(spark, data_dir):
     assert plan.count("FileScan") == 1 and "EvalPython" not in plan
 
 
+def test_both_totals_share_their_sums(spark, data_dir):
+    """Each user of a date has room for all sums in a task's memory, so there is one for used and one for returned amounts."""
+    log = read_action_log(spark, f"{data_dir}/sf0.001")
+    plan = log_run.summary_cells(log_records(log), log_run.RESULTS)._jdf.queryExecution().executedPlan().toString()
+    first = [x for x in plan.splitlines() if "Aggregate(" in x][-1]
+    assert first.count("as decimal(38,0)") == 2
+
+
+def test_amounts_that_only_one_total_accepts(spark, scratch):
+    """Flags and amounts in any combination, null lines, copies and empty dates; made up for the test."""
+    lines = [None, "", ",,,,,,"] + [
+        f"{user},{date},{time},01lm,{used},{flag},{returned}"
+        for user in ("1", "") for date in ("2026-03-01", "") for time in ("08:00:00", "8") for used in (5, -5, 2**63 - 1, "x") for flag in ("True", "no") for returned in (2, -2, "x", " ")
+    ]
+    log = spark.createDataFrame([(None if i % 5 == 1 else "f", i, x) for i, x in enumerate(lines + lines[:40])], "stored_name string, line_no bigint, line string")
+    compare(spark, log_records(log), log_records(log, LF), f"{scratch}/out")
+
+
 def test_no_step_is_interpreted(spark, data_dir):
     """Spark doesn't compile steps that call a function for each element of an array."""
     log = read_action_log(spark, f"{data_dir}/sf0.001")
